@@ -207,7 +207,7 @@ def prepare_stop_events(
     """
     df = keep_observed(lowercase_columns(raw))
     df = drop_unused(df)
-    df = normalize_strings(df, exclude=("source_file",))
+    df = normalize_strings(df, exclude=("source_file", "row_id"))
     df = derive_features(df, compat=compat, pi=pi, keep_raw="raw_delay_minutes" in set(keep))
     df = attach_batch_label(df, batch_files)
     extra = [c for c in keep if c not in FEATURES]

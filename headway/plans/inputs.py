@@ -8,8 +8,8 @@ from headway.operators.cleaning import prepare_stop_events
 from headway.sources.stop_events import read_batch_files, read_stop_events, table_path
 
 
-def raw_stop_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_stop_events(spark, table_path(base_dir, "stop_events"))
+def raw_stop_events(spark: SparkSession, base_dir: str, with_row_id: bool = False) -> DataFrame:
+    return read_stop_events(spark, table_path(base_dir, "stop_events"), with_row_id=with_row_id)
 
 
 def batch_files(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -20,6 +20,5 @@ def cleaned_stop_events(
     spark: SparkSession, base_dir: str, compat: bool = True, keep: tuple[str, ...] = ()
 ) -> DataFrame:
     """The feature table computed from the landed tables under ``base_dir``."""
-    return prepare_stop_events(
-        raw_stop_events(spark, base_dir), batch_files(spark, base_dir), compat=compat, keep=keep
-    )
+    raw = raw_stop_events(spark, base_dir, with_row_id="row_id" in keep)
+    return prepare_stop_events(raw, batch_files(spark, base_dir), compat=compat, keep=keep)

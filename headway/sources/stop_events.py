@@ -59,12 +59,27 @@ def conform(df: DataFrame, schema: T.StructType = LANDED_SCHEMA) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def read_stop_events(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+ROW_ID = "row_id"
+
+
+def stable_row_id() -> "F.Column":
+    """A row identity from the file name and the row's position in it.
+
+    It does not depend on how Spark splits or partitions the files, so hash
+    draws keyed on it (samples, splits, folds) are reproducible, and
+    identical copies of a row still get independent draws.
+    """
+    return F.concat_ws(":", F.col("_metadata.file_name"), F.col("_metadata.row_index").cast("string"))
+
+
+def read_stop_events(spark: SparkSession, path: str, fmt: str = "parquet",
+                     with_row_id: bool = False) -> DataFrame:
     """Reads landed stop records (25 declared columns plus ``source_file``).
 
     ``fmt='csv'`` reads headed CSV extracts; a cell that does not fit its
     declared type becomes NULL, and ``source_file`` is taken from the input
-    file name when the files do not carry it.
+    file name when the files do not carry it. ``with_row_id`` adds a stable
+    ``row_id`` (Parquet only).
     """
     if fmt == "csv":
         df = (
@@ -75,7 +90,11 @@ def read_stop_events(spark: SparkSession, path: str, fmt: str = "parquet") -> Da
             .withColumn("source_file", F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1))
         )
         return conform(df)
-    return conform(spark.read.parquet(path))
+    df = spark.read.parquet(path)
+    if with_row_id:
+        return conform(df.withColumn(ROW_ID, stable_row_id()),
+                       T.StructType(LANDED_SCHEMA.fields + [T.StructField(ROW_ID, T.StringType(), False)]))
+    return conform(df)
 
 
 def read_batch_files(spark: SparkSession, path: str) -> DataFrame:
