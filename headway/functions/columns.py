@@ -36,78 +36,152 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_service_date(text, fmt: str = "dd/MMM/yy") -> Column:
+def _q(name: str) -> str:
+    """A column name quoted for SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _sql_str(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+# The scalar functions below are written once as Spark SQL text and wrapped
+# as Columns with ``F.expr``: a whole expression then crosses to the JVM in
+# one call, which keeps plans built per query cheap.
+
+
+# English month abbreviations, January first, as service-day texts spell them.
+MONTH_ABBREVIATIONS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
+
+
+def parse_service_date_sql(x: str, fmt: str = "dd/MMM/yy") -> str:
+    """Service-day text to a date.
+
+    For the standard ``dd/MMM/yy`` form the day, month and year are cut out
+    and checked with ``make_timestamp`` (years 2000-2099, month names in any
+    case, impossible dates NULL), which is cheaper per row than a formatter;
+    other formats use ``try_to_date``.
+    """
+    if fmt != "dd/MMM/yy":
+        return f"try_to_date({x}, {_sql_str(fmt)})"
+    months = ", ".join(_sql_str(m) for m in MONTH_ABBREVIATIONS)
+    return (
+        f"CAST(CASE WHEN {x} RLIKE {_sql_str(SERVICE_DAY_PATTERN)} THEN try_make_timestamp("
+        f"2000 + CAST(substr({x}, 8, 2) AS INT), array_position(array({months}), lower(substr({x}, 4, 3))), "
+        f"CAST(substr({x}, 1, 2) AS INT), 0, 0, 0) END AS DATE)"
+    )
+
+
+def strict_clock_sql(x: str) -> str:
+    return f"CASE WHEN {x} RLIKE {_sql_str(STRICT_CLOCK)} THEN {x} END"
+
+
+def clock_minutes_sql(clock: str) -> str:
+    """Minutes after midnight of a strict ``HH:mm`` clock text, else NULL."""
+    return (f"CASE WHEN {clock} RLIKE {_sql_str(STRICT_CLOCK)} THEN "
+            f"CAST(substr({clock}, 1, 2) AS INT) * 60 + CAST(substr({clock}, 4, 2) AS INT) END")
+
+
+def date_at_minutes_sql(date: str, minutes: str) -> str:
+    """The date at a minute of the day, as a wall-clock timestamp (NULL if either is NULL)."""
+    return (f"try_make_timestamp(year({date}), month({date}), day({date}), "
+            f"{minutes} DIV 60, {minutes} % 60, 0)")
+
+
+def combine_date_time_sql(date: str, clock: str) -> str:
+    """The service date at a strict ``HH:mm`` clock time, as a wall-clock timestamp."""
+    return (
+        f"CASE WHEN {clock} RLIKE {_sql_str(STRICT_CLOCK)} THEN try_make_timestamp("
+        f"year({date}), month({date}), day({date}), CAST(substr({clock}, 1, 2) AS INT), "
+        f"CAST(substr({clock}, 4, 2) AS INT), 0) END"
+    )
+
+
+def delay_minutes_sql(actual: str, scheduled: str, rollover: bool = False) -> str:
+    raw = f"(CAST(timestampdiff(SECOND, {scheduled}, {actual}) AS DOUBLE) / 60.0)"
+    if not rollover:
+        return raw
+    return f"(CASE WHEN {raw} > 720 THEN {raw} - 1440 WHEN {raw} < -720 THEN {raw} + 1440 ELSE {raw} END)"
+
+
+def clamp_sql(x: str, lo: float = -60.0, hi: float = 60.0) -> str:
+    return f"(CASE WHEN {x} < {float(lo)!r} THEN {float(lo)!r} WHEN {x} > {float(hi)!r} THEN {float(hi)!r} ELSE {x} END)"
+
+
+def delay_bucket_sql(x: str, edges=DELAY_EDGES, labels=DELAY_LABELS, unknown=UNKNOWN_LABEL) -> str:
+    parts = [f"CASE WHEN {x} IS NULL THEN {_sql_str(unknown)}"]
+    for edge, label in zip(edges, labels):
+        parts.append(f"WHEN {x} <= {edge} THEN {_sql_str(label)}")
+    parts.append(f"ELSE {_sql_str(labels[len(edges)])} END")
+    return " ".join(parts)
+
+
+def day_of_week_sql(date: str, week_start: str = "sunday") -> str:
+    if week_start == "sunday":
+        return f"(dayofweek({date}) - 1)"
+    if week_start == "monday":
+        return f"weekday({date})"
+    raise ValueError(f"week_start must be 'sunday' or 'monday', not {week_start!r}")
+
+
+def weekend_flag_sql(dow: str, days=(5, 6)) -> str:
+    return f"CASE WHEN {dow} IN ({', '.join(str(d) for d in days)}) THEN 1 ELSE 0 END"
+
+
+def cyclical_encode_sql(x: str, period: float, pi: float = LEGACY_PI) -> tuple[str, str]:
+    angle = f"({2.0 * pi!r} * CAST({x} AS DOUBLE) / {float(period)!r})"
+    return f"sin{angle}", f"cos{angle}"
+
+
+def parse_service_date(text: str, fmt: str = "dd/MMM/yy") -> Column:
     """Service day text to a date; month names in any case; anything else NULL."""
-    return F.try_to_date(_col(text), fmt)
+    return F.expr(parse_service_date_sql(_q(text), fmt))
 
 
-def strict_clock(text) -> Column:
+def strict_clock(text: str) -> Column:
     """The clock text if it is a strict ``HH:mm`` time, else NULL."""
-    t = _col(text)
-    return F.when(t.rlike(STRICT_CLOCK), t)
+    return F.expr(strict_clock_sql(_q(text)))
 
 
-def combine_date_time(date, clock) -> Column:
+def combine_date_time(date: str, clock: str) -> Column:
     """Service date plus a strict ``HH:mm`` clock text as a timestamp (NULL if either fails)."""
-    d = _col(date)
-    c = strict_clock(clock)
-    return F.try_to_timestamp(
-        F.concat(F.date_format(d, "yyyy-MM-dd"), F.lit(" "), c),
-        F.lit("yyyy-MM-dd HH:mm"),
-    )
+    return F.expr(combine_date_time_sql(_q(date), _q(clock)))
 
 
-def raw_delay_minutes(actual, scheduled) -> Column:
+def raw_delay_minutes(actual: str, scheduled: str) -> Column:
     """Signed minutes from scheduled to actual; positive is late."""
-    return F.timestamp_diff("SECOND", _col(scheduled), _col(actual)).cast("double") / 60.0
+    return F.expr(delay_minutes_sql(_q(actual), _q(scheduled)))
 
 
-def delay_minutes(actual, scheduled, rollover: bool = False) -> Column:
+def delay_minutes(actual: str, scheduled: str, rollover: bool = False) -> Column:
     """Delay in minutes; with ``rollover`` a gap beyond 12 hours is taken across midnight."""
-    raw = raw_delay_minutes(actual, scheduled)
-    if not rollover:
-        return raw
-    return (
-        F.when(raw > 720, raw - 1440)
-        .when(raw < -720, raw + 1440)
-        .otherwise(raw)
-    )
+    return F.expr(delay_minutes_sql(_q(actual), _q(scheduled), rollover))
 
 
-def clamp(c, lo: float = -60.0, hi: float = 60.0) -> Column:
+def clamp(c: str, lo: float = -60.0, hi: float = 60.0) -> Column:
     """Caps a value to [lo, hi]; NULL stays NULL."""
-    x = _col(c)
-    return F.when(x < lo, F.lit(float(lo))).when(x > hi, F.lit(float(hi))).otherwise(x)
+    return F.expr(clamp_sql(_q(c), lo, hi))
 
 
-def delay_bucket(c, edges=DELAY_EDGES, labels=DELAY_LABELS, unknown=UNKNOWN_LABEL) -> Column:
+def delay_bucket(c: str, edges=DELAY_EDGES, labels=DELAY_LABELS, unknown=UNKNOWN_LABEL) -> Column:
     """Right-closed delay classes; NULL delay is ``Unknown``."""
-    x = _col(c)
-    expr = F.when(x.isNull(), F.lit(unknown))
-    for edge, label in zip(edges, labels):
-        expr = expr.when(x <= edge, F.lit(label))
-    return expr.otherwise(F.lit(labels[len(edges)]))
+    return F.expr(delay_bucket_sql(_q(c), edges, labels, unknown))
 
 
-def day_of_week(date, week_start: str = "sunday") -> Column:
+def day_of_week(date: str, week_start: str = "sunday") -> Column:
     """Day index 0-6 starting on Sunday (the published features) or Monday."""
-    d = _col(date)
-    if week_start == "sunday":
-        return F.dayofweek(d) - 1
-    if week_start == "monday":
-        return F.weekday(d)
-    raise ValueError(f"week_start must be 'sunday' or 'monday', not {week_start!r}")
+    return F.expr(day_of_week_sql(_q(date), week_start))
 
 
-def weekend_flag(dow, days=(5, 6)) -> Column:
+def weekend_flag(dow: str, days=(5, 6)) -> Column:
     """1 when the day index is in ``days``, else 0 (NULL included)."""
-    return F.when(_col(dow).isin(*days), F.lit(1)).otherwise(F.lit(0))
+    return F.expr(weekend_flag_sql(_q(dow), days))
 
 
-def cyclical_encode(c, period: float, pi: float = LEGACY_PI) -> tuple[Column, Column]:
+def cyclical_encode(c: str, period: float, pi: float = LEGACY_PI) -> tuple[Column, Column]:
     """sin and cos of 2·pi·x/period; NULL in, NULL out."""
-    angle = F.lit(2.0 * pi) * _col(c).cast("double") / F.lit(float(period))
-    return F.sin(angle), F.cos(angle)
+    s, co = cyclical_encode_sql(_q(c), period, pi)
+    return F.expr(s), F.expr(co)
 
 
 def seconds_since_midnight(ts) -> Column:

@@ -157,36 +157,51 @@ def derive_features(
     ±1440 before capping) and the day index starts on Sunday, which makes the
     weekend flag mark Friday and Saturday. ``compat=False`` takes gaps beyond
     twelve hours across midnight and starts the week on Monday.
+
+    Written as three SQL projections, so building the plan costs a handful
+    of calls into the JVM however many features there are.
     """
-    date = C.parse_service_date(F.col("calendar_date"), date_format)
-    df = df.withColumn("calendar_date", date)
-    df = df.withColumns({
-        "timetable_time": C.combine_date_time("calendar_date", "timetable_time"),
-        "actual_time": C.combine_date_time("calendar_date", "actual_time"),
-    })
-    raw = C.delay_minutes("actual_time", "timetable_time", rollover=not compat)
-    dow = C.day_of_week("calendar_date", "sunday" if compat else "monday")
-    df = df.withColumns({
-        "raw_delay_minutes": raw,
-        "day_of_week": dow,
-        "timetable_hr": F.hour("timetable_time"),
-        "timetable_min": F.minute("timetable_time"),
-    })
-    hr_sin, hr_cos = C.cyclical_encode("timetable_hr", 24, pi)
-    mi_sin, mi_cos = C.cyclical_encode("timetable_min", 60, pi)
-    dw_sin, dw_cos = C.cyclical_encode("day_of_week", 7, pi)
-    lateness = C.clamp("raw_delay_minutes", *cap)
-    df = df.withColumns({
-        "lateness_minutes": lateness,
-        "is_weekend": C.weekend_flag("day_of_week"),
-        "timetable_hr_sin": hr_sin,
-        "timetable_hr_cos": hr_cos,
-        "timetable_min_sin": mi_sin,
-        "timetable_min_cos": mi_cos,
-        "day_of_week_sin": dw_sin,
-        "day_of_week_cos": dw_cos,
-    })
-    df = df.withColumn("lateness_bucket", C.delay_bucket("lateness_minutes"))
+    date = C.parse_service_date_sql("calendar_date", date_format)
+    rest = [f"`{c}`" for c in df.columns if c not in ("calendar_date", "timetable_time", "actual_time")]
+    df = df.selectExpr(
+        *rest,
+        f"{date} AS calendar_date",
+        f"{C.clock_minutes_sql('timetable_time')} AS _tm",
+        f"{C.clock_minutes_sql('actual_time')} AS _am",
+    )
+    # Both clock times sit on the service day, so the delay is the difference
+    # of their minutes of the day; with rollover a gap beyond 12 hours is
+    # taken across midnight.
+    raw = "CAST(_am - _tm AS DOUBLE)"
+    if not compat:
+        raw = f"(CASE WHEN {raw} > 720 THEN {raw} - 1440 WHEN {raw} < -720 THEN {raw} + 1440 ELSE {raw} END)"
+    dow = C.day_of_week_sql("calendar_date", "sunday" if compat else "monday")
+    df = df.selectExpr(
+        *rest,
+        "calendar_date",
+        f"{C.date_at_minutes_sql('calendar_date', '_tm')} AS timetable_time",
+        f"{C.date_at_minutes_sql('calendar_date', '_am')} AS actual_time",
+        f"CASE WHEN calendar_date IS NOT NULL THEN {raw} END AS raw_delay_minutes",
+        f"{dow} AS day_of_week",
+        "CASE WHEN calendar_date IS NOT NULL THEN _tm DIV 60 END AS _hr",
+        "CASE WHEN calendar_date IS NOT NULL THEN _tm % 60 END AS _min",
+    )
+    hr_sin, hr_cos = C.cyclical_encode_sql("_hr", 24, pi)
+    mi_sin, mi_cos = C.cyclical_encode_sql("_min", 60, pi)
+    dw_sin, dw_cos = C.cyclical_encode_sql("day_of_week", 7, pi)
+    lateness = C.clamp_sql("raw_delay_minutes", *cap)
+    df = df.selectExpr(
+        "*",
+        f"{C.weekend_flag_sql('day_of_week')} AS is_weekend",
+        f"{hr_sin} AS timetable_hr_sin",
+        f"{hr_cos} AS timetable_hr_cos",
+        f"{mi_sin} AS timetable_min_sin",
+        f"{mi_cos} AS timetable_min_cos",
+        f"{dw_sin} AS day_of_week_sin",
+        f"{dw_cos} AS day_of_week_cos",
+        f"{lateness} AS lateness_minutes",
+        f"{C.delay_bucket_sql(lateness)} AS lateness_bucket",
+    ).drop("_hr", "_min")
     return df if keep_raw else df.drop("raw_delay_minutes")
 
 
@@ -196,6 +211,7 @@ def prepare_stop_events(
     compat: bool = True,
     pi: float = C.LEGACY_PI,
     keep: Iterable[str] = (),
+    date_format: str = "dd/MMM/yy",
 ) -> DataFrame:
     """Raw landed stop records to the 24-column feature table.
 
@@ -203,12 +219,26 @@ def prepare_stop_events(
     strict ``HH:mm`` clock times, derives the capped delay, its class and the
     calendar features, and labels each row with its extract file's batch.
     Repeated raw rows stay repeated. ``keep`` names extra columns (such as
-    ``actual_time`` or ``raw_delay_minutes``) to carry after the 24.
+    ``row_id`` or ``raw_delay_minutes``) to carry after the 24.
+
+    The same steps as the separate operators, fused into a few projections
+    so the plan stays small; none of them shuffles.
     """
-    df = keep_observed(lowercase_columns(raw))
-    df = drop_unused(df)
-    df = normalize_strings(df, exclude=("source_file", "row_id"))
-    df = derive_features(df, compat=compat, pi=pi, keep_raw="raw_delay_minutes" in set(keep))
+    keep = list(keep)
+    unused = set(UNUSED_COLUMNS)
+    passthrough = {"source_file", "row_id"}
+    exprs = []
+    for f in raw.schema.fields:
+        name = f.name.lower()
+        if name in unused:
+            continue
+        if isinstance(f.dataType, T.StringType) and name not in passthrough:
+            exprs.append(f"lower(trim(`{f.name}`)) AS {name}")
+        else:
+            exprs.append(f"`{f.name}` AS {name}")
+    df = raw.filter("ACTUAL_TIME IS NOT NULL").selectExpr(*exprs)
+    df = derive_features(df, compat=compat, pi=pi, date_format=date_format,
+                         keep_raw="raw_delay_minutes" in keep)
     df = attach_batch_label(df, batch_files)
     extra = [c for c in keep if c not in FEATURES]
     return df.select(*FEATURES, *extra)

@@ -1,8 +1,10 @@
 """Joins against small lookup tables with a checked size.
 
-A lookup side is broadcast only after counting it against a bound; past the
-bound the join falls back to a shuffled join, so a register that grows with
-the data never overwhelms executor memory.
+A lookup side is broadcast only when the optimizer's size estimate of it
+(file sizes for a scan, an upper bound after filters and aggregations) is
+within a byte bound; past the bound the join stays a shuffled join, so a
+register that grows with the data never overwhelms executor memory. The
+check reads plan statistics only and runs no job.
 """
 
 from __future__ import annotations
@@ -10,13 +12,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 200_000
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Marks ``df`` for broadcast when it holds at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of a DataFrame in bytes, or None where the plan is not reachable."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES,
+                       max_rows: int = 1_000_000) -> DataFrame:
+    """Marks ``df`` for broadcast when its estimated size is within ``max_bytes``.
+
+    Without a size estimate, the rows are counted (up to ``max_rows`` + 1) instead.
+    """
+    size = estimated_bytes(df)
+    if size is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+    else:
+        small = size <= max_bytes
+    return F.broadcast(df) if small else df
 
 
 def lookup_join(
@@ -24,7 +42,7 @@ def lookup_join(
     small: DataFrame,
     on: Column | str | list,
     how: str = "left",
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
     """Joins a lookup table, broadcasting it when its size is within the bound."""
-    return big.join(broadcast_if_small(small, max_rows), on=on, how=how)
+    return big.join(broadcast_if_small(small, max_bytes), on=on, how=how)

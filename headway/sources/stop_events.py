@@ -90,16 +90,15 @@ def read_stop_events(spark: SparkSession, path: str, fmt: str = "parquet",
             .withColumn("source_file", F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1))
         )
         return conform(df)
-    df = spark.read.parquet(path)
+    df = spark.read.schema(LANDED_SCHEMA).parquet(path)
     if with_row_id:
-        return conform(df.withColumn(ROW_ID, stable_row_id()),
-                       T.StructType(LANDED_SCHEMA.fields + [T.StructField(ROW_ID, T.StringType(), False)]))
-    return conform(df)
+        return df.withColumn(ROW_ID, stable_row_id())
+    return df
 
 
 def read_batch_files(spark: SparkSession, path: str) -> DataFrame:
     """Reads the register of extract files: name, batch label, week and landing time."""
-    return conform(spark.read.parquet(path), BATCH_FILES_SCHEMA)
+    return spark.read.schema(BATCH_FILES_SCHEMA).parquet(path)
 
 
 def table_path(base_dir: str, name: str) -> str:
