@@ -6,6 +6,29 @@ from headway.plans.reports_sql import FEATURE_COLUMNS_SQL, with_cleaned
 
 PREPARE_STOP_EVENTS = with_cleaned(f"SELECT {FEATURE_COLUMNS_SQL} FROM cleaned")
 
+STREAM_BUCKET_COUNTS = with_cleaned(
+    "SELECT dataset, lateness_bucket, count(*) AS row_count FROM cleaned GROUP BY 1, 2"
+)
+
+STREAM_ROUTE_DELAY_WINDOWS = with_cleaned("""
+SELECT route, date_trunc('hour', timetable_time) + to_minutes(CAST(floor(minute(timetable_time) / 15) * 15 AS BIGINT)) AS window_start,
+       count(*) AS rows, count(lateness_minutes) AS delay_rows, avg(lateness_minutes) AS mean_delay
+FROM cleaned WHERE timetable_time IS NOT NULL GROUP BY 1, 2
+""")
+
+INGEST_NEW_BATCH_FILES = """
+SELECT b.file_name AS source_file, b.label, count(s.source_file) AS rows_in,
+       count(s.ACTUAL_TIME) AS rows_out
+FROM batch_files b LEFT JOIN stop_events s ON s.source_file = b.file_name
+GROUP BY 1, 2
+"""
+
 
 def all_sql() -> dict[str, str]:
-    return {"prepare_stop_events": PREPARE_STOP_EVENTS}
+    return {
+        "prepare_stop_events": PREPARE_STOP_EVENTS,
+        "stream_prepare_stop_events": PREPARE_STOP_EVENTS,
+        "stream_bucket_counts": STREAM_BUCKET_COUNTS,
+        "stream_route_delay_windows": STREAM_ROUTE_DELAY_WINDOWS,
+        "ingest_new_batch_files": INGEST_NEW_BATCH_FILES,
+    }
