@@ -62,9 +62,9 @@ FROM scored GROUP BY model
 """
 
 QUANTILE_LOSS_BY_LEVEL = _SCORED + """
-SELECT model, 0.1 AS level, 2 * sum(p10) / nullif(sum(absy), 0) AS loss FROM scored GROUP BY model
-UNION ALL SELECT model, 0.5, 2 * sum(p50) / nullif(sum(absy), 0) FROM scored GROUP BY model
-UNION ALL SELECT model, 0.9, 2 * sum(p90) / nullif(sum(absy), 0) FROM scored GROUP BY model
+SELECT model, CAST(0.1 AS DOUBLE) AS level, 2 * sum(p10) / nullif(sum(absy), 0) AS loss FROM scored GROUP BY model
+UNION ALL SELECT model, CAST(0.5 AS DOUBLE), 2 * sum(p50) / nullif(sum(absy), 0) FROM scored GROUP BY model
+UNION ALL SELECT model, CAST(0.9 AS DOUBLE), 2 * sum(p90) / nullif(sum(absy), 0) FROM scored GROUP BY model
 """
 
 FORECAST_QUALITY_CHECKS = r"""
