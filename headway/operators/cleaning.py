@@ -103,8 +103,40 @@ def keep_observed(df: DataFrame, col: str = "actual_time") -> DataFrame:
     return df.filter(F.col(col).isNotNull())
 
 
+# When a derived feature is NULL: it follows the column named here (None: never NULL).
+NULL_BASIS = {
+    "is_weekend": None,
+    "lateness_bucket": None,
+    "timetable_hr_sin": "timetable_time",
+    "timetable_hr_cos": "timetable_time",
+    "timetable_min_sin": "timetable_time",
+    "timetable_min_cos": "timetable_time",
+    "day_of_week_sin": "calendar_date",
+    "day_of_week_cos": "calendar_date",
+}
+# A filled delay implies a filled scheduled time, which implies a filled date.
+IMPLIED_BY = {"lateness_minutes": ("timetable_time", "calendar_date"), "timetable_time": ("calendar_date",)}
+
+
+def null_checks(cols: Iterable[str]) -> list[str]:
+    """The fewest feature-table columns whose NULL checks equal checking all of ``cols``.
+
+    Filters on derived features are pushed below the projections that
+    compute them, where each check re-evaluates its whole derivation; naming
+    the columns they follow keeps such a filter to a few cheap checks.
+    """
+    need = []
+    for c in cols:
+        base = NULL_BASIS.get(c, c)
+        if base is not None and base not in need:
+            need.append(base)
+    implied = {i for c in need for i in IMPLIED_BY.get(c, ())}
+    return [c for c in need if c not in implied]
+
+
 def complete_cases(df: DataFrame, cols: Iterable[str] | None = None) -> DataFrame:
-    return df.dropna(how="any", subset=list(cols) if cols is not None else None)
+    """Rows of the feature table with no NULL in ``cols`` (all columns by default)."""
+    return df.dropna(how="any", subset=null_checks(cols if cols is not None else df.columns))
 
 
 def normalize_strings(df: DataFrame, exclude: Iterable[str] = ()) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headway.functions.columns import tail_values
+from headway.operators.cleaning import complete_cases
 
 BIN_MINUTES = 15
 FREQ = "15min"
@@ -51,7 +52,7 @@ def add_minutes(ts: Column | str, minutes: Column) -> Column:
 
 def series_rows(cleaned: DataFrame) -> DataFrame:
     """Rows usable for series, keyed by ``item_id = route_variant || '_' || suburb``."""
-    rows = cleaned.dropna(subset=SERIES_REQUIRED)
+    rows = complete_cases(cleaned, SERIES_REQUIRED)
     return rows.select(
         F.concat(F.col("route_variant"), F.lit("_"), F.col("suburb")).alias("item_id"),
         "timetable_time",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from headway.operators import sampling
-from headway.operators.cleaning import FEATURE_COLUMNS, FEATURES, SCALED_COLUMNS
+from headway.operators.cleaning import FEATURE_COLUMNS, FEATURES, SCALED_COLUMNS, complete_cases
 from headway.plans.inputs import cleaned_stop_events
 from headway.plans.workspace import output_path
 
@@ -68,7 +68,7 @@ def export_stratified_samples(spark: SparkSession, base_dir: str, sizes=SAMPLE_S
 
 def model_rows(spark: SparkSession, base_dir: str, keep=("row_id",)) -> DataFrame:
     """Cleaned rows usable for regression: every number and the label filled."""
-    return cleaned_stop_events(spark, base_dir, keep=keep).dropna(subset=MODEL_REQUIRED)
+    return complete_cases(cleaned_stop_events(spark, base_dir, keep=keep), MODEL_REQUIRED)
 
 
 def train_test_split(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
