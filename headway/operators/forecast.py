@@ -62,19 +62,26 @@ def _mean(arr: Column) -> Column:
 
 def baseline_forecast(contexts: DataFrame, horizon: int = HORIZON, levels: Sequence[float] = LEVELS,
                       context_col: str = "context") -> DataFrame:
-    """Adds ``forecast``: an array of (step, q10, q50, q90, mean) for steps 1..horizon."""
-    ctx = F.col(context_col)
-    last = _last_value(ctx)
+    """Adds ``forecast``: an array of (step, q10, q50, q90, mean) for steps 1..horizon.
 
-    def step(h: Column) -> Column:
-        changes = _sorted_changes(ctx, h)
-        fields = [h.alias("step")]
+    The sorted changes of every step are built once, in their own
+    projection, and the quantiles are then read from them.
+    """
+    ctx = F.col(context_col)
+    staged = contexts.withColumns({
+        "_last": _last_value(ctx),
+        "_changes": F.transform(F.sequence(F.lit(1), F.lit(horizon)), lambda h: _sorted_changes(ctx, h)),
+    })
+    last = F.col("_last")
+
+    def step(changes: Column, i: Column) -> Column:
+        fields = [(i + 1).alias("step")]
         for q in levels:
             fields.append(F.coalesce(last + _quantile(changes, q), last).alias(f"q{int(round(q * 100))}"))
         fields.append(F.coalesce(last + _mean(changes), last).alias("mean"))
         return F.struct(*fields)
 
-    return contexts.withColumn("forecast", F.transform(F.sequence(F.lit(1), F.lit(horizon)), step))
+    return staged.withColumn("forecast", F.transform("_changes", step)).drop("_last", "_changes")
 
 
 def forecast_rows(forecasts: DataFrame, keys: Sequence[str] = ("item_id",)) -> DataFrame:
