@@ -107,7 +107,7 @@ def fine_tune_forecaster(spark: SparkSession, base_dir: str) -> DataFrame:
     model = FC.fit_autoregression(windows)
     path = output_path(spark, "forecasters", "autoregression")
     model.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).orderBy("step")
 
 
 def compare_forecasters(spark: SparkSession, base_dir: str) -> DataFrame:
