@@ -202,11 +202,26 @@ def bin_label(bin_index, minutes: int = 15) -> Column:
     return F.concat(hh, F.lit(":"), mm)
 
 
+# Full English weekday names in the order of Spark's dayofweek (1 = Sunday).
+WEEKDAY_NAMES = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
+
+
 def day_name(date) -> Column:
     """Full English weekday name."""
     return F.date_format(_col(date), "EEEE")
 
 
+def weekday_number(date) -> Column:
+    """Spark's day of week, 1 (Sunday) to 7 (Saturday): a cheap grouping key for weekday reports."""
+    return F.dayofweek(_col(date))
+
+
+def weekday_name(number) -> Column:
+    """The weekday name of a ``weekday_number``, resolved after grouping."""
+    names = F.array(*[F.lit(n) for n in WEEKDAY_NAMES])
+    return F.element_at(names, _col(number))
+
+
 def fractional_hour(ts) -> Column:
     t = _col(ts)
     return F.hour(t) + F.minute(t) / F.lit(60.0)

@@ -115,11 +115,11 @@ def bucket_pivot(df: DataFrame, index: str = "bus_configuration") -> DataFrame:
 def delay_by_weekday(df: DataFrame) -> DataFrame:
     """Mean delay per weekday name with a normal 95% interval."""
     rows = df.filter(F.col("calendar_date").isNotNull() & F.col(DELAY).isNotNull())
-    out = rows.groupBy(C.day_name("calendar_date").alias("day_name")).agg(
+    out = rows.groupBy(C.weekday_number("calendar_date").alias("_dow")).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(DELAY).alias("mean_delay"),
         F.stddev_samp(DELAY).alias("sd"),
-    )
+    ).withColumn("day_name", C.weekday_name("_dow"))
     half = F.lit(1.96) * F.col("sd") / F.sqrt(F.col("n"))
     return out.withColumns({
         "sd": F.when(F.col("n") > 1, F.col("sd")),
@@ -134,13 +134,13 @@ def delay_profile(df: DataFrame) -> DataFrame:
         F.col("calendar_date").isNotNull() & F.col("timetable_time").isNotNull() & F.col(DELAY).isNotNull()
     )
     out = rows.groupBy(
-        C.day_name("calendar_date").alias("day_name"),
+        C.weekday_number("calendar_date").alias("_dow"),
         C.fractional_hour("timetable_time").alias("hour_of_day"),
     ).agg(
         F.count(F.lit(1)).alias("n"),
         F.median(DELAY).alias("median_delay"),
         F.stddev_samp(DELAY).alias("sd"),
-    )
+    ).withColumn("day_name", C.weekday_name("_dow"))
     return out.withColumn("sd", F.when(F.col("n") > 1, F.col("sd"))).select(
         "day_name", "hour_of_day", "n", "median_delay", "sd"
     )
@@ -170,12 +170,14 @@ def delay_by_route_variant_hour(df: DataFrame) -> DataFrame:
 def delay_by_weekday_batch(df: DataFrame) -> DataFrame:
     rows = df.filter(F.col("calendar_date").isNotNull() & F.col(DELAY).isNotNull())
     d = F.col(DELAY)
-    return rows.groupBy("dataset", C.day_name("calendar_date").alias("day_name")).agg(
+    out = rows.groupBy("dataset", C.weekday_number("calendar_date").alias("_dow")).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(d).alias("mean_delay"),
         (F.count_if(d > 1) / F.count(F.lit(1))).alias("share_late"),
         (F.count_if(d > 30) / F.count(F.lit(1))).alias("share_over_30"),
     )
+    return out.select("dataset", C.weekday_name("_dow").alias("day_name"), "n", "mean_delay", "share_late",
+                      "share_over_30")
 
 
 def batch_bucket_share(df: DataFrame) -> DataFrame:
