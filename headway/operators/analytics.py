@@ -66,10 +66,9 @@ def worst_by_mean_delay(df: DataFrame, key: str, k: int = 20) -> DataFrame:
 
 
 def delay_by_time_bin(df: DataFrame, minutes: int = 15) -> DataFrame:
-    rows = df.filter(F.col("timetable_time").isNotNull()).withColumn(
-        "bin", C.time_of_day_bin("timetable_time", minutes)
-    )
-    out = mean_delay_by(rows, ["bin"]).withColumn("bin_label", C.bin_label("bin", minutes))
+    out = df.groupBy(C.time_of_day_bin("timetable_time", minutes).alias("bin")).agg(
+        *_delay_measures(), F.count("timetable_time").alias("_timed")
+    ).filter(F.col("_timed") > 0).withColumn("bin_label", C.bin_label("bin", minutes))
     return out.select("bin", "bin_label", "mean_delay", "delay_rows", "rows")
 
 
@@ -114,12 +113,14 @@ def bucket_pivot(df: DataFrame, index: str = "bus_configuration") -> DataFrame:
 
 def delay_by_weekday(df: DataFrame) -> DataFrame:
     """Mean delay per weekday name with a normal 95% interval."""
-    rows = df.filter(F.col("calendar_date").isNotNull() & F.col(DELAY).isNotNull())
-    out = rows.groupBy(C.weekday_number("calendar_date").alias("_dow")).agg(
-        F.count(F.lit(1)).alias("n"),
+    # Rows without a delay drop out of every aggregate, and a filled delay
+    # implies a filled date, so groups left empty are removed after grouping
+    # (a row filter on derived columns would be evaluated below the cleaning).
+    out = df.groupBy(C.weekday_number("calendar_date").alias("_dow")).agg(
+        F.count(DELAY).alias("n"),
         F.avg(DELAY).alias("mean_delay"),
         F.stddev_samp(DELAY).alias("sd"),
-    ).withColumn("day_name", C.weekday_name("_dow"))
+    ).filter(F.col("n") > 0).withColumn("day_name", C.weekday_name("_dow"))
     half = F.lit(1.96) * F.col("sd") / F.sqrt(F.col("n"))
     return out.withColumns({
         "sd": F.when(F.col("n") > 1, F.col("sd")),
@@ -130,17 +131,14 @@ def delay_by_weekday(df: DataFrame) -> DataFrame:
 
 def delay_profile(df: DataFrame) -> DataFrame:
     """Median and sample sd of delay per weekday name and fractional scheduled hour."""
-    rows = df.filter(
-        F.col("calendar_date").isNotNull() & F.col("timetable_time").isNotNull() & F.col(DELAY).isNotNull()
-    )
-    out = rows.groupBy(
+    out = df.groupBy(
         C.weekday_number("calendar_date").alias("_dow"),
         C.fractional_hour("timetable_time").alias("hour_of_day"),
     ).agg(
-        F.count(F.lit(1)).alias("n"),
+        F.count(DELAY).alias("n"),
         F.median(DELAY).alias("median_delay"),
         F.stddev_samp(DELAY).alias("sd"),
-    ).withColumn("day_name", C.weekday_name("_dow"))
+    ).filter(F.col("n") > 0).withColumn("day_name", C.weekday_name("_dow"))
     return out.withColumn("sd", F.when(F.col("n") > 1, F.col("sd"))).select(
         "day_name", "hour_of_day", "n", "median_delay", "sd"
     )
@@ -153,13 +151,12 @@ def delay_by_route_variant_hour(df: DataFrame) -> DataFrame:
     over the (small) aggregated result, so the stop records are scanned and
     shuffled once.
     """
-    rows = df.filter(F.col("timetable_time").isNotNull())
-    per_hour = rows.groupBy("route_variant", F.hour("timetable_time").alias("hour")).agg(
-        F.count(F.lit(1)).alias("rows"),
+    per_hour = df.groupBy("route_variant", F.hour("timetable_time").alias("hour")).agg(
+        F.count("timetable_time").alias("rows"),
         F.count(DELAY).alias("delay_rows"),
         F.sum(DELAY).alias("_sum"),
         F.avg(DELAY).alias("mean_delay"),
-    )
+    ).filter(F.col("rows") > 0)
     w = Window.partitionBy("route_variant")
     variant_mean = F.try_divide(F.sum("_sum").over(w), F.sum("delay_rows").over(w).cast("double"))
     return per_hour.withColumn("excess", F.col("mean_delay") - variant_mean).select(
@@ -168,14 +165,13 @@ def delay_by_route_variant_hour(df: DataFrame) -> DataFrame:
 
 
 def delay_by_weekday_batch(df: DataFrame) -> DataFrame:
-    rows = df.filter(F.col("calendar_date").isNotNull() & F.col(DELAY).isNotNull())
     d = F.col(DELAY)
-    out = rows.groupBy("dataset", C.weekday_number("calendar_date").alias("_dow")).agg(
-        F.count(F.lit(1)).alias("n"),
+    out = df.groupBy("dataset", C.weekday_number("calendar_date").alias("_dow")).agg(
+        F.count(d).alias("n"),
         F.avg(d).alias("mean_delay"),
-        (F.count_if(d > 1) / F.count(F.lit(1))).alias("share_late"),
-        (F.count_if(d > 30) / F.count(F.lit(1))).alias("share_over_30"),
-    )
+        (F.count_if(d > 1) / F.count(d)).alias("share_late"),
+        (F.count_if(d > 30) / F.count(d)).alias("share_over_30"),
+    ).filter(F.col("n") > 0)
     return out.select("dataset", C.weekday_name("_dow").alias("day_name"), "n", "mean_delay", "share_late",
                       "share_over_30")
 
@@ -191,10 +187,9 @@ def batch_bucket_share(df: DataFrame) -> DataFrame:
 
 
 def bucket_mix_by_time_bin(df: DataFrame, minutes: int = 15) -> DataFrame:
-    rows = df.filter(F.col("timetable_time").isNotNull())
-    per = rows.groupBy(
+    per = df.groupBy(
         C.time_of_day_bin("timetable_time", minutes).alias("bin"), "lateness_bucket"
-    ).agg(F.count(F.lit(1)).alias("rows"))
+    ).agg(F.count("timetable_time").alias("rows")).filter(F.col("rows") > 0)
     w = Window.partitionBy("bin")
     return per.withColumn("share", F.col("rows") / F.sum("rows").over(w))
 
@@ -229,33 +224,34 @@ def unknown_delay_rows(df: DataFrame) -> DataFrame:
     Needs the ``actual_time`` column carried from cleaning only to tell the
     scheduled and actual failures apart; a missing scheduled time is checked first.
     """
-    rows = df.filter(F.col("lateness_bucket") == C.UNKNOWN_LABEL)
     reason = (
         F.when(F.col("calendar_date").isNull(), F.lit("date"))
         .when(F.col("timetable_time").isNull(), F.lit("scheduled"))
         .otherwise(F.lit("actual"))
     )
-    return rows.groupBy("dataset", reason.alias("reason")).agg(F.count(F.lit(1)).alias("rows"))
+    unknown = F.col("lateness_bucket") == C.UNKNOWN_LABEL
+    return df.groupBy("dataset", reason.alias("reason")).agg(F.count_if(unknown).alias("rows")).filter(
+        F.col("rows") > 0
+    )
 
 
 def midnight_crossing_report(df: DataFrame, raw: str = "raw_delay_minutes") -> DataFrame:
-    rows = df.filter(F.col(raw).isNotNull())
     r = F.col(raw)
     crossing = F.abs(r) > 720
     shifted = F.when(r > 0, r - 1440).otherwise(r + 1440)
-    return rows.groupBy("dataset").agg(
-        F.count(F.lit(1)).alias("rows"),
+    return df.groupBy("dataset").agg(
+        F.count(r).alias("rows"),
         F.count_if(crossing).alias("crossing"),
         F.count_if(crossing & (shifted >= -60) & (shifted <= 60)).alias("rescued"),
         F.count_if(r < -60).alias("capped_low"),
         F.count_if(r > 60).alias("capped_high"),
-    )
+    ).filter(F.col("rows") > 0)
 
 
 def outlier_profile(df: DataFrame, raw: str = "raw_delay_minutes", lo: float = -60, hi: float = 60) -> DataFrame:
     r = F.col(raw)
-    stats = df.filter(r.isNotNull()).agg(
-        F.count(F.lit(1)).alias("rows"),
+    stats = df.agg(
+        F.count(r).alias("rows"),
         F.min(r).alias("min_raw"),
         F.max(r).alias("max_raw"),
         F.avg(r).alias("mean_raw"),
@@ -288,13 +284,12 @@ def temporal_coverage(df: DataFrame, by: str = "route") -> DataFrame:
 
 
 def peak_offpeak_delay(df: DataFrame, peak_hours: Sequence[int] = (15, 16, 17)) -> DataFrame:
-    rows = df.filter(F.col("timetable_time").isNotNull())
     period = F.when(F.hour("timetable_time").isin(*peak_hours), F.lit("peak")).otherwise(F.lit("off_peak"))
-    return rows.groupBy("dataset", period.alias("period")).agg(
-        F.count(F.lit(1)).alias("rows"),
+    return df.groupBy("dataset", period.alias("period")).agg(
+        F.count("timetable_time").alias("rows"),
         F.avg(DELAY).alias("mean_delay"),
         _share(F.col(DELAY) > 1).alias("share_late"),
-    )
+    ).filter(F.col("rows") > 0)
 
 
 def delay_by_capacity_bucket(df: DataFrame) -> DataFrame:
@@ -312,15 +307,15 @@ def delay_by_capacity_bucket(df: DataFrame) -> DataFrame:
 def reliability(df: DataFrame, by: Sequence[str]) -> DataFrame:
     """Delay level, spread and lateness shares per group, over rows with a delay."""
     d = F.col(DELAY)
-    n = F.count(F.lit(1))
-    out = df.filter(d.isNotNull()).groupBy(*by).agg(
+    n = F.count(d)
+    out = df.groupBy(*by).agg(
         n.alias("n"),
         F.avg(d).alias("mean_delay"),
         F.stddev_samp(d).alias("sd_delay"),
         (F.count_if(d > 1) / n).alias("share_late"),
         (F.count_if(d > 5) / n).alias("share_over_5"),
         (F.count_if(d > 30) / n).alias("share_over_30"),
-    )
+    ).filter(F.col("n") > 0)
     return out.withColumn("sd_delay", F.when(F.col("n") > 1, F.col("sd_delay")))
 
 
@@ -351,7 +346,7 @@ def approx_delay_quantiles(df: DataFrame, by: str = "route", accuracy: int = 100
     """Approximate 10th, 50th and 90th delay percentiles per group (rank error about 1/accuracy)."""
     d = F.col(DELAY)
     q = F.percentile_approx(d, [0.1, 0.5, 0.9], accuracy)
-    out = df.filter(d.isNotNull()).groupBy(by).agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
+    out = df.groupBy(by).agg(F.count(d).alias("n"), q.alias("_q")).filter(F.col("n") > 0)
     return out.select(
         by, "n",
         F.col("_q")[0].alias("p10"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p90"),
