@@ -51,8 +51,14 @@ def add_minutes(ts: Column | str, minutes: Column) -> Column:
 
 
 def series_rows(cleaned: DataFrame) -> DataFrame:
-    """Rows usable for series, keyed by ``item_id = route_variant || '_' || suburb``."""
-    rows = complete_cases(cleaned, SERIES_REQUIRED)
+    """Rows for series, keyed by ``item_id = route_variant || '_' || suburb``.
+
+    Rows need all of ``SERIES_REQUIRED``; the plain columns are checked here,
+    and rows without a delay (and so without a scheduled time) are left out
+    by ``resample_mean``'s aggregates, which avoids a row filter that would
+    re-evaluate the delay's derivation below the cleaning.
+    """
+    rows = complete_cases(cleaned, [c for c in SERIES_REQUIRED if c not in ("timetable_time", "lateness_minutes")])
     return rows.select(
         F.concat(F.col("route_variant"), F.lit("_"), F.col("suburb")).alias("item_id"),
         "timetable_time",
@@ -63,8 +69,8 @@ def series_rows(cleaned: DataFrame) -> DataFrame:
 def resample_mean(rows: DataFrame, minutes: int = BIN_MINUTES) -> DataFrame:
     """Mean delay per series and non-empty bin (left-closed, labelled by its start)."""
     return rows.groupBy("item_id", bin_start("timetable_time", minutes).alias("bin_start")).agg(
-        F.count(F.lit(1)).alias("rows"), F.avg("lateness_minutes").alias("mean_delay")
-    )
+        F.count("lateness_minutes").alias("rows"), F.avg("lateness_minutes").alias("mean_delay")
+    ).filter(F.col("rows") > 0)
 
 
 def with_runs(binned: DataFrame, minutes: int = BIN_MINUTES) -> DataFrame:
