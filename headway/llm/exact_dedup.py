@@ -28,8 +28,9 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", c
                        body.alias("body"), F.octet_length(body).alias("size"),
                        F.xxhash64(F.substring(body, 1, HEAD_CHARS)).alias("head"))
     outlines = written(rows.select("size", "head"), "outlines")
-    lengths = outlines.groupBy("size").agg(F.count("*").alias("n")).where("n > 1").select("size")
-    heads = outlines.join(lengths, "size", "left_semi").groupBy("size", "head").agg(F.count("*").alias("n"))
+    heads = outlines.groupBy("size", "head").agg(F.count("*").alias("n"))
+    lengths = heads.groupBy("size").agg(F.sum("n").alias("of_size")).where("of_size > 1").select("size")
+    heads = heads.join(lengths, "size", "left_semi")
     shared = sized(written(heads.where("n > 1").select("size", "head", F.lit(True).alias("shared")), "heads"))
     # rows with a length and beginning of their own get a hash of their key, which no group has
     digest = F.when(F.col("shared"), F.sha2("body", 256)).otherwise(F.hex(F.xxhash64("key")))
