@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headway.llm.grams import count_grams, evidence, log_odds
+from headway.llm.grams import BUCKETS, count_grams, evidence, log_odds
 from headway.llm.text_batches import slices
 
 UNKNOWN = "und"
@@ -39,7 +39,7 @@ class LanguageModel:
     def __init__(self, counts: dict[str, np.ndarray]):
         self.names = list(counts)
         self.code = codewords(len(counts))
-        tables = np.array([c / max(c.sum(), 1) for c in counts.values()]).reshape(len(counts), -1) * 1e6
+        tables = np.array([c / max(c.sum(), 1) for c in counts.values()]).reshape(len(counts), BUCKETS) * 1e6
         self.weights = [log_odds(tables[bit > 0].sum(axis=0), tables[bit < 0].sum(axis=0)) for bit in self.code.T]
 
     def losses(self, texts: pa.Array) -> np.ndarray:
