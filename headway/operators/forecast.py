@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 LEVELS = (0.1, 0.5, 0.9)
 HORIZON = 12
-LAGS = 12
+LAGS = 96  # the whole training context
 
 
 def _last_value(ctx: Column) -> Column:
@@ -89,17 +89,13 @@ def forecast_rows(forecasts: DataFrame, keys: Sequence[str] = ("item_id",)) -> D
     return forecasts.select(*keys, F.inline("forecast")).withColumn("step", F.col("step").cast("int"))
 
 
-def lag_features(ctx: Column, lags: int = LAGS) -> list[Column]:
-    """The last ``lags`` values (most recent first) and the context mean, NULLs filled with the mean."""
-    present = F.filter(ctx, lambda x: x.isNotNull())
-    mean = F.coalesce(_mean(present), F.lit(0.0))
-    n = F.size(ctx)
-    out = []
-    for j in range(1, lags + 1):
-        v = F.when(n >= j, F.element_at(ctx, -j))
-        out.append(F.coalesce(v, mean).alias(f"lag{j}"))
-    out.append(mean.alias("ctx_mean"))
-    return out
+def lag_features(ctx: Column, lags: int = LAGS) -> Column:
+    """The last ``lags`` values, most recent first, as an array; gaps and times before the context take its mean."""
+    mean = F.coalesce(_mean(F.filter(ctx, lambda x: x.isNotNull())), F.lit(0.0))
+    recent = F.reverse(F.slice(ctx, F.greatest(F.size(ctx) - lags + 1, F.lit(1)), F.lit(lags)))
+    padded = F.concat(recent, F.array_repeat(F.lit(None).cast("double"), F.lit(lags) - F.size(recent)))
+    # the mean is bound once instead of being worked out for every value
+    return F.flatten(F.transform(F.array(mean), lambda m: F.transform(padded, lambda x: F.coalesce(x, m))))
 
 
 def fit_autoregression(
@@ -114,12 +110,9 @@ def fit_autoregression(
     the forecast quantiles.
     """
     spark: SparkSession = windows.sparkSession
-    feats = windows.select(*lag_features(F.col("context"), lags), _last_value(F.col("context")).alias("_last"),
-                           F.col("label"))
-    names = [f"lag{j}" for j in range(1, lags + 1)] + ["ctx_mean"]
-    assembled = VectorAssembler(inputCols=names, outputCol="features").transform(
-        feats.filter(F.col("_last").isNotNull())
-    ).persist()
+    feats = windows.select(array_to_vector(lag_features(F.col("context"), lags)).alias("features"),
+                           _last_value(F.col("context")).alias("_last"), F.col("label"))
+    assembled = feats.filter(F.col("_last").isNotNull()).persist()
     rows = []
     for h in range(1, horizon + 1):
         data = assembled.select(
@@ -148,58 +141,17 @@ def autoregression_forecast(contexts: DataFrame, model: DataFrame, lags: int = L
     """Adds ``forecast`` from a fitted autoregression table (broadcast: one row per step)."""
     steps = model.orderBy("step").collect()
     ctx = F.col(context_col)
-    feats = lag_features(ctx, lags)
-    last = _last_value(ctx)
+    staged = contexts.withColumns({"_lags": lag_features(ctx, lags), "_last": _last_value(ctx)})
+    last = F.col("_last")
     structs = []
     for r in steps:
-        pred = F.lit(r["intercept"])
-        for coef, f in zip(r["coefficients"], feats):
-            pred = pred + F.lit(coef) * f
+        weights = F.lit([float(c) for c in r["coefficients"]])
+        pred = F.aggregate(F.zip_with("_lags", weights, lambda x, w: x * w), F.lit(r["intercept"]), lambda a, x: a + x)
         mean = last + pred
         fields = [F.lit(r["step"]).alias("step")]
         for q, rq in zip(levels, r["residual_quantiles"]):
             fields.append((mean + F.lit(rq)).alias(f"q{int(round(q * 100))}"))
         fields.append(mean.alias("mean"))
         structs.append(F.struct(*fields))
-    return contexts.withColumn("forecast", F.array(*structs))
-
-
-def score_backtest(forecasts: DataFrame, season: int = 96) -> DataFrame:
-    """MASE and weighted quantile loss of forecasts against backtest actuals, per model.
-
-    ``forecasts`` holds ``model``, ``history``, ``actuals`` and the
-    ``forecast`` array; a forecast whose history has no usable seasonal pair
-    gets no MASE and is counted in ``zero_scale``.
-    """
-    hist = F.col("history")
-    k = F.size(hist)
-    m = F.when(k > season, F.lit(season)).otherwise(F.lit(1))
-    diffs = F.when(k > m, F.filter(
-        F.zip_with(F.slice(hist, m + 1, k - m), F.slice(hist, F.lit(1), k - m), lambda a, b: F.abs(a - b)),
-        lambda x: x.isNotNull()),
-    ).otherwise(F.array().cast("array<double>"))
-    y = F.col("actuals")
-    fc = F.col("forecast")
-
-    def total(arr):
-        return F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + F.coalesce(x, F.lit(0.0)))
-
-    def pin(field, tau):
-        return total(F.zip_with(F.transform(fc, lambda s: s[field]), y,
-                                lambda q, a: F.greatest(F.lit(tau) * (a - q), F.lit(tau - 1.0) * (a - q))))
-
-    per = forecasts.select(
-        "model",
-        F.when(F.size(diffs) > 0, total(diffs) / F.size(diffs)).alias("scale"),
-        (total(F.zip_with(F.transform(fc, lambda s: s["q50"]), y, lambda q, a: F.abs(q - a))) / F.size(y)).alias("mae"),
-        pin("q10", 0.1).alias("p10"), pin("q50", 0.5).alias("p50"), pin("q90", 0.9).alias("p90"),
-        total(F.transform(y, lambda a: F.abs(a))).alias("absy"),
-    ).withColumn("mase", F.when(F.col("scale") > 0, F.col("mae") / F.col("scale")))
-    agg = per.groupBy("model").agg(
-        F.avg("mase").alias("mase"), F.sum("p10").alias("p10"), F.sum("p50").alias("p50"),
-        F.sum("p90").alias("p90"), F.sum("absy").alias("absy"), F.count(F.lit(1)).alias("forecasts"),
-        F.count_if(F.col("mase").isNull()).alias("zero_scale"),
-    )
-    wql = sum(F.when(F.col("absy") != 0, F.lit(2.0) * F.col(p) / F.col("absy")) for p in ("p10", "p50", "p90")) / 3.0
-    return agg.select("model", "mase", wql.alias("wql"), "forecasts", "zero_scale")
+    return staged.withColumn("forecast", F.array(*structs)).drop("_lags", "_last")
 

@@ -22,7 +22,7 @@ QUANTILE_COLS = [c for c, _ in LEVELS]
 def evaluation_series(packed: DataFrame) -> DataFrame:
     """Series that forecasts are scored against: rows with a start, exact repeats once,
     item ids with differing rows left out."""
-    d = packed.filter(F.col("start").isNotNull()).select("item_id", "start", "target").distinct()
+    d = packed.filter(F.col("start").isNotNull()).select("item_id", "start", "target", "freq").distinct()
     per = d.groupBy("item_id").agg(F.count(F.lit(1)).alias("_v"), F.first(F.struct("start", "target")).alias("_s"))
     return per.filter(F.col("_v") == 1).select(
         "item_id",
@@ -73,11 +73,20 @@ def scored_forecasts(series: DataFrame, forecasts: DataFrame, horizon: int = HOR
     ).withColumn("_k", (F.col("_off") / minutes).cast("int"))
     joined = joined.filter(F.col("_k") + horizon <= F.size("target"))
     joined = joined.withColumn("_y", F.slice("target", F.col("_k") + 1, F.lit(horizon)))
-    counted = joined.filter(F.size(F.filter("_y", lambda x: x.isNull())) == 0)
+    return score_windows(joined.withColumn("history", F.slice("target", F.lit(1), F.col("_k"))), horizon, season)
 
-    k = F.col("_k")
+
+def score_windows(windows: DataFrame, horizon: int = HORIZON, season: int = SEASON) -> DataFrame:
+    """The errors of forecasts whose actuals are all known.
+
+    ``windows`` holds ``item_id``, ``model``, ``forecast_start``, the
+    ``history`` before the forecast, its quantiles ``_q`` by step and the
+    actual values ``_y``.
+    """
+    counted = windows.filter(F.size(F.filter("_y", lambda x: x.isNull())) == 0)
+    history = F.col("history")
+    k = F.size(history)
     m = F.when(k > season, F.lit(season)).otherwise(F.lit(1))
-    history = F.slice("target", F.lit(1), k)
     diffs = F.when(
         k > m,
         F.filter(

@@ -189,29 +189,24 @@ def load_packed(packed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 # A number in a series text list: optional sign, digits with optional fraction
 # (or a leading-dot fraction), optional exponent; or nan in any case.
-_NUMBER = r"(?:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|[nN][aA][nN])"
-SERIES_TEXT = rf"^\[\s*(?:{_NUMBER}(?:\s*,\s*{_NUMBER})*)?\s*\]$"
+SERIES_NUMBER = r"^\s*(?:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|[nN][aA][nN])\s*$"
 
 
 def parse_series_text(df: DataFrame, col: str = "target") -> DataFrame:
-    """Parses bracketed number lists into ``array<double>`` plus a ``valid`` flag.
+    """Parses bracketed number lists of any length into ``array<double>`` plus a ``valid`` flag.
 
-    The whole text must match the list grammar; ``nan`` becomes a NULL
-    element and ``[]`` an empty array. Invalid texts give a NULL array.
+    A text is valid when it is bracketed and every part between commas is a
+    number; ``nan`` becomes a NULL element and ``[]`` an empty array. Invalid
+    texts give a NULL array.
     """
-    text = F.trim(F.regexp_replace(F.col(col), r"^\s+|\s+$", ""))
-    valid = F.coalesce(text.rlike(SERIES_TEXT), F.lit(False))
-    inner = F.trim(F.regexp_replace(text, r"^\[|\]$", ""))
+    text = F.regexp_replace(F.col(col), r"^\s+|\s+$", "")
+    inner = F.substring(text, F.lit(2), F.length(text) - 2)
+    empty = inner.rlike(r"^\s*$")
     parts = F.split(inner, ",")
-    values = F.transform(
-        parts,
-        lambda x: F.when(F.lower(F.trim(x)) == "nan", F.lit(None).cast("double")).otherwise(
-            F.trim(x).cast("double")
-        ),
-    )
-    parsed = F.when(~valid, F.lit(None).cast("array<double>")).when(
-        F.regexp_replace(inner, r"\s", "") == "", F.array().cast("array<double>")
-    ).otherwise(values)
+    bracketed = text.startswith("[") & text.endswith("]") & (F.length(text) >= 2)
+    valid = F.coalesce(bracketed & (empty | F.forall(parts, lambda x: x.rlike(SERIES_NUMBER))), F.lit(False))
+    number = lambda x: F.when(F.lower(F.trim(x)) != "nan", F.regexp_replace(x, r"\s", "").try_cast("double"))
+    parsed = F.when(valid, F.when(empty, F.array().cast("array<double>")).otherwise(F.transform(parts, number)))
     return df.withColumn("valid", valid).withColumn(col, parsed)
 
 

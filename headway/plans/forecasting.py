@@ -124,4 +124,7 @@ def compare_forecasters(spark: SparkSession, base_dir: str) -> DataFrame:
     base = FC.baseline_forecast(windows.withColumn("context", tail_values("history", 48)))
     ar = FC.autoregression_forecast(windows.withColumn("context", tail_values("history", 96)), model)
     both = base.withColumn("model", F.lit("baseline")).unionByName(ar.withColumn("model", F.lit("autoregression")))
-    return FC.score_backtest(both)
+    scored = FE.score_windows(both.select(
+        "item_id", "model", F.col("cutoff").alias("forecast_start"), "history", F.col("forecast").alias("_q"),
+        F.col("actuals").alias("_y")))
+    return FE.evaluate(scored)

@@ -15,11 +15,10 @@ from headway.plans.etl import FEATURE_SCHEMA
 from headway.plans.inputs import batch_files, raw_stop_events
 from headway.plans.workspace import output_path
 from headway.operators.cleaning import FEATURES
+from headway.sources.stop_events import stop_events_path
 from headway.streaming import ingest
 from headway.streaming import stop_events as stream
 
-STOP_EVENTS_FILES = "stop_events*.parquet"
-
 
 def _state_dir(spark: SparkSession, job: str, base_dir: str) -> str:
     key = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
@@ -29,7 +28,7 @@ def _state_dir(spark: SparkSession, job: str, base_dir: str) -> str:
 def stream_prepare_stop_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cleans stop records arriving in the landing folder into the feature table, exactly once."""
     root = _state_dir(spark, "stream_prepare_stop_events", base_dir)
-    source = stream.read_stop_event_stream(spark, base_dir, STOP_EVENTS_FILES)
+    source = stream.read_stop_event_stream(spark, stop_events_path(base_dir))
     query = stream.start_feature_stream(source, batch_files(spark, base_dir), f"{root}/table", f"{root}/checkpoint")
     query.awaitTermination()
     return spark.read.schema(FEATURE_SCHEMA).parquet(f"{root}/table").select(*FEATURES)
@@ -38,7 +37,7 @@ def stream_prepare_stop_events(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_bucket_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running counts of cleaned records per batch and delay class."""
     root = _state_dir(spark, "stream_bucket_counts", base_dir)
-    source = stream.read_stop_event_stream(spark, base_dir, STOP_EVENTS_FILES)
+    source = stream.read_stop_event_stream(spark, stop_events_path(base_dir))
     query = stream.start_bucket_counts(source, batch_files(spark, base_dir), f"{root}/result", f"{root}/checkpoint")
     query.awaitTermination()
     return spark.read.schema("dataset string, lateness_bucket string, row_count bigint").parquet(f"{root}/result")
@@ -47,7 +46,7 @@ def stream_bucket_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_route_delay_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean delay per route and 15-minute scheduled-time window, late records included."""
     root = _state_dir(spark, "stream_route_delay_windows", base_dir)
-    source = stream.read_stop_event_stream(spark, base_dir, STOP_EVENTS_FILES)
+    source = stream.read_stop_event_stream(spark, stop_events_path(base_dir))
     query = stream.start_route_delay_windows(
         source, batch_files(spark, base_dir), f"{root}/result", f"{root}/checkpoint"
     )

@@ -5,27 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from headway.operators.cleaning import prepare_stop_events
-from headway.sources.stop_events import read_batch_files, read_stop_events, table_path
-
-
-def spread_input(df: DataFrame) -> DataFrame:
-    """Spreads a scan that arrives in fewer splits than the session has cores.
-
-    A landed extract written as one large row group is read by one task;
-    cleaning is CPU-bound, so such input is dealt round-robin to all cores
-    first. Inputs that already split into enough tasks (any real landing
-    folder at scale) are left as they are, with no shuffle.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+from headway.sources.stop_events import read_batch_files, read_stop_events, stop_events_path, table_path
 
 
 def raw_stop_events(spark: SparkSession, base_dir: str, with_row_id: bool = False) -> DataFrame:
-    return spread_input(read_stop_events(spark, table_path(base_dir, "stop_events"), with_row_id=with_row_id))
+    return read_stop_events(spark, stop_events_path(base_dir), with_row_id=with_row_id)
 
 
 def batch_files(spark: SparkSession, base_dir: str) -> DataFrame:

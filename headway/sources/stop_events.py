@@ -62,14 +62,21 @@ def conform(df: DataFrame, schema: T.StructType = LANDED_SCHEMA) -> DataFrame:
 ROW_ID = "row_id"
 
 
-def stable_row_id() -> "F.Column":
-    """A row identity from the file name and the row's position in it.
+def number_rows(df: DataFrame, block: int = 10_000) -> DataFrame:
+    """Adds ``row_id``: a hash of the row's content and its number among equal rows.
 
-    It does not depend on how Spark splits or partitions the files, so hash
-    draws keyed on it (samples, splits, folds) are reproducible, and
-    identical copies of a row still get independent draws.
+    Equal rows are counted first and then numbered, so the ids do not depend
+    on how the rows are laid out in files, and copies still get ids of their
+    own. Rows with very many copies are numbered in blocks by several tasks.
     """
-    return F.concat_ws(":", F.col("_metadata.file_name"), F.col("_metadata.row_index").cast("string"))
+    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    blocks = groups.withColumn("_first", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_copies") - 1, F.lit(block).cast("long"))))
+    few = blocks.where(F.col("_copies") <= block)
+    many = blocks.where(F.col("_copies") > block).repartition("_first", *df.columns)
+    last = F.least(F.col("_first") + block, F.col("_copies")) - 1
+    rows = few.unionByName(many).withColumn("_copy", F.explode(F.sequence(F.col("_first"), last)))
+    identity = F.concat_ws(":", F.hex(F.xxhash64(*df.columns)), F.hex(F.xxhash64(F.lit("second"), *df.columns)), F.col("_copy").cast("string"))
+    return rows.select(*df.columns, identity.alias(ROW_ID))
 
 
 def read_stop_events(spark: SparkSession, path: str, fmt: str = "parquet",
@@ -78,8 +85,8 @@ def read_stop_events(spark: SparkSession, path: str, fmt: str = "parquet",
 
     ``fmt='csv'`` reads headed CSV extracts; a cell that does not fit its
     declared type becomes NULL, and ``source_file`` is taken from the input
-    file name when the files do not carry it. ``with_row_id`` adds a stable
-    ``row_id`` (Parquet only).
+    file name when the files do not carry it. ``with_row_id`` adds a
+    ``row_id`` that depends on the rows alone (see ``number_rows``).
     """
     if fmt == "csv":
         df = (
@@ -89,11 +96,10 @@ def read_stop_events(spark: SparkSession, path: str, fmt: str = "parquet",
             .csv(path)
             .withColumn("source_file", F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1))
         )
-        return conform(df)
-    df = spark.read.schema(LANDED_SCHEMA).parquet(path)
-    if with_row_id:
-        return df.withColumn(ROW_ID, stable_row_id())
-    return df
+        df = conform(df)
+    else:
+        df = spark.read.schema(LANDED_SCHEMA).parquet(path)
+    return number_rows(df) if with_row_id else df
 
 
 def read_batch_files(spark: SparkSession, path: str) -> DataFrame:
@@ -101,6 +107,11 @@ def read_batch_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(BATCH_FILES_SCHEMA).parquet(path)
 
 
+def stop_events_path(base_dir: str) -> str:
+    """All landed stop-record files of a folder: ``stop_events*.parquet``, each a file or a folder of files."""
+    return f"{base_dir.rstrip('/')}/stop_events*.parquet"
+
+
 def table_path(base_dir: str, name: str) -> str:
     """Location of a named table under a folder of ``<name>.parquet`` tables."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"

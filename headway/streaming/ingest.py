@@ -1,23 +1,22 @@
 """Incremental ingestion of newly landed extract files, each exactly once.
 
 A ledger table records every file already written. A run takes the
-registered files in landing order, skips those in the ledger, and writes
-each new file's cleaned rows into its own partition of the feature table
+registered files that are not in the ledger, writes the cleaned rows of each
+into its own partition of the feature table
 (``dataset=<label>/source_file=<name>``) with dynamic partition overwrite,
-then appends the file to the ledger. A run stopped midway leaves at most
-one file written but not recorded; the next run rewrites that partition in
-place, so no file is lost or doubled.
+then appends the files to the ledger. A run stopped midway leaves files
+written but not recorded; the next run rewrites their partitions in place, so
+no file is lost or doubled.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from headway.operators.cleaning import FEATURES, prepare_stop_events
+from headway.operators.lookup import broadcast_if_small
 
 LEDGER_SCHEMA = "source_file string, label string, rows_in bigint, rows_out bigint, processed_at timestamp"
 
@@ -34,44 +33,40 @@ def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
     )
 
 
-def pending_files(spark: SparkSession, batch_files: DataFrame, ledger_path: str) -> list[tuple[str, str]]:
-    """Registered files not yet in the ledger, in landing order (the register is small)."""
-    done = read_ledger(spark, ledger_path).select("source_file")
-    todo = batch_files.join(done, batch_files["file_name"] == done["source_file"], "left_anti")
-    return [(r["file_name"], r["label"]) for r in todo.orderBy("landed_at", "file_name").collect()]
-
-
-def ingest_file(
-    spark: SparkSession, raw: DataFrame, batch_files: DataFrame, name: str, label: str,
-    table_path: str, ledger_path: str,
-) -> tuple[int, int]:
-    """Cleans and writes one extract file, then records it in the ledger."""
-    rows = raw.filter(F.col("source_file") == name)
-    cleaned = prepare_stop_events(rows, batch_files).select(*FEATURES, F.lit(name).alias("source_file"))
-    (
-        cleaned.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("dataset", "source_file")
-        .parquet(table_path)
-    )
-    counts = rows.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("ACTUAL_TIME").isNotNull()).alias("kept")).first()
-    rows_in, rows_out = int(counts["n"]), int(counts["kept"])
-    entry = spark.createDataFrame(
-        [(name, label, rows_in, rows_out, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))], LEDGER_SCHEMA
-    )
-    entry.write.mode("append").parquet(ledger_path)
-    return rows_in, rows_out
+def pending_files(spark: SparkSession, batch_files: DataFrame, ledger_path: str) -> DataFrame:
+    """The register's rows of files not yet in the ledger."""
+    done = read_ledger(spark, ledger_path).select(F.col("source_file").alias("file_name"))
+    return batch_files.join(done, "file_name", "left_anti")
 
 
 def ingest_new_files(
     spark: SparkSession, raw: DataFrame, batch_files: DataFrame, table_path: str, ledger_path: str,
     max_files: int | None = None,
 ) -> DataFrame:
-    """Ingests every registered file not yet in the ledger; returns the ledger."""
-    for i, (name, label) in enumerate(pending_files(spark, batch_files, ledger_path)):
-        if max_files is not None and i >= max_files:
-            break
-        ingest_file(spark, raw, batch_files, name, label, table_path, ledger_path)
+    """Ingests every registered file not yet in the ledger, or the ``max_files`` that landed first; returns the ledger.
+
+    All pending files share one write and one count, however many they are.
+    """
+    pending = pending_files(spark, batch_files, ledger_path)
+    if max_files is not None:
+        pending = pending.orderBy("landed_at", "file_name").limit(max_files)
+    pending = pending.select(F.col("file_name").alias("source_file"), "label").persist()
+    if not pending.isEmpty():
+        rows = raw.join(broadcast_if_small(pending), "source_file", "left_semi")
+        (
+            prepare_stop_events(rows, batch_files, keep=("source_file",))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("dataset", "source_file")
+            .parquet(table_path)
+        )
+        counts = rows.groupBy("source_file").agg(
+            F.count(F.lit(1)).alias("rows_in"), F.count("ACTUAL_TIME").alias("rows_out"))
+        entries = pending.join(counts, "source_file", "left").select(
+            "source_file", "label", F.coalesce("rows_in", F.lit(0)).cast("long").alias("rows_in"),
+            F.coalesce("rows_out", F.lit(0)).cast("long").alias("rows_out"), F.current_timestamp().alias("processed_at"))
+        entries.write.mode("append").parquet(ledger_path)
+    pending.unpersist()
     return read_ledger(spark, ledger_path).select("source_file", "label", "rows_in", "rows_out")
 
 

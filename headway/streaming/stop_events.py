@@ -16,14 +16,12 @@ from headway.operators.cleaning import FEATURES, prepare_stop_events
 from headway.sources.stop_events import LANDED_SCHEMA
 
 
-def read_stop_event_stream(
-    spark: SparkSession, folder: str, pattern: str = "*.parquet", max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """A stream of landed stop records from the Parquet files in ``folder`` matching ``pattern``."""
-    reader = spark.readStream.schema(LANDED_SCHEMA).option("pathGlobFilter", pattern)
+def read_stop_event_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of landed stop records from the Parquet files that ``path``, a folder or pattern, covers."""
+    reader = spark.readStream.schema(LANDED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def start_feature_stream(

@@ -106,7 +106,7 @@ def test_ingestion_resumes_without_loss_or_duplication(spark, small_dir):
     first = ingest.ingest_new_files(spark, raw, register, table, ledger, max_files=1)
     assert first.count() == 1
     # A stop after writing a file but before recording it: the rerun rewrites that file in place.
-    name, label = ingest.pending_files(spark, register, ledger)[0]
+    name = ingest.pending_files(spark, register, ledger).first()["file_name"]
     prepare_stop_events(raw.filter(F.col("source_file") == name), register).select(
         *FEATURES, F.lit(name).alias("source_file")
     ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
