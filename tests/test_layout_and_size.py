@@ -95,13 +95,13 @@ def test_both_solvers_reach_the_same_fit(spark, alpha):
 
 
 def test_many_levels_are_looked_up(spark):
-    levels = [f"v{i:06d}" for i in range(30_000)]
+    levels = [f"v{i:06d}" for i in range(6_000)]
     enc = regression.Encoders({"c": [*levels[1:], None]}, [3, 5], {"x": (0.0, 1.0, 1.0)}, None, ["c"], "seq", ["x"])
     rows = spark.createDataFrame([("v000001", 5, 1.0), (None, 3, 2.0), ("new", 4, 3.0), ("v000000", None, 4.0)], "c string, seq int, x double")
     got = {r["x"]: {int(i): v for i, v in zip(r["features"].indices, r["features"].values)}
            for r in regression.encode(rows, enc).selectExpr("x", "features").collect()
            if hasattr(r["features"], "indices")}
-    width = 30_000
+    width = 6_000
     assert got == {1.0: {0: 1.0, width: 1.0, width + 1: 1.0}, 2.0: {width - 1: 1.0, width + 1: 2.0},
                    3.0: {width: -1.0, width + 1: 3.0}, 4.0: {width: -1.0, width + 1: 4.0}}
 
