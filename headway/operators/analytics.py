@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headway.functions import columns as C
+from headway.operators.cleaning import complete_cases
 
 DELAY = "lateness_minutes"
 
@@ -404,3 +405,59 @@ def latest_n(df: DataFrame, n: int = 96) -> DataFrame:
     return latest.withColumn("position", F.row_number().over(Window.orderBy(*asc)).cast("int")).select(
         "position", "timetable_time", "route_variant", "suburb", DELAY
     )
+
+
+def delay_by_depot(df: DataFrame) -> DataFrame:
+    """Mean delay and lateness shares per batch and depot."""
+    d = F.col(DELAY)
+    return df.groupBy("dataset", "depot").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(d).alias("delay_rows"),
+        F.avg(d).alias("mean_delay"),
+        _share(d > 1).alias("share_late"),
+        _share(d > 30).alias("share_over_30"),
+    )
+
+
+def stop_delay_hotspots(df: DataFrame, min_rows: int = 10) -> DataFrame:
+    """Stops with a higher mean delay than their route variant, worst first.
+
+    The variant's mean comes from the per-stop sums, so the records are
+    grouped once. Stops with fewer than ``min_rows`` delays are not judged,
+    but count in the variant's mean, as do records without a stop.
+    """
+    stops = df.groupBy("route_variant", "transit_stop").agg(
+        F.count(DELAY).alias("delay_rows"), F.sum(DELAY).alias("_delay"))
+    of = Window.partitionBy("route_variant")
+    variant_mean = F.try_divide(F.sum("_delay").over(of), F.sum("delay_rows").over(of))
+    judged = stops.withColumns({
+        "mean_delay": F.try_divide(F.col("_delay"), F.col("delay_rows")), "variant_mean": variant_mean,
+    }).filter(F.col("route_variant").isNotNull() & F.col("transit_stop").isNotNull()
+              & (F.col("delay_rows") >= min_rows) & (F.col("mean_delay") > F.col("variant_mean")))
+    return judged.select(
+        "route_variant", "transit_stop", "delay_rows", "mean_delay", "variant_mean",
+        (F.col("mean_delay") - F.col("variant_mean")).alias("excess"),
+    ).orderBy(F.desc("excess"), "route_variant", "transit_stop")
+
+
+def segment_delay_gain(df: DataFrame) -> DataFrame:
+    """Mean change in delay from one stop of a trip to the next, per route variant and stop pair.
+
+    Needs ``trip_code``. Repeated records count once. Records of one position
+    are gathered and set against those of the next position of the same trip;
+    where a position is missing, no pair is made.
+    """
+    trip = ["calendar_date", "route_variant", "trip_code"]
+    stop, position = "transit_stop", "transit_stop_sequence"
+    records = complete_cases(df.select(*trip, stop, position, DELAY)).distinct()
+    visits = records.repartition(*trip).groupBy(*trip, position).agg(
+        F.collect_list(F.struct(F.col(stop), F.col(DELAY))).alias("here"))
+    along = Window.partitionBy(*trip).orderBy(position)
+    follows = F.lead(position).over(along) == F.col(position).cast("bigint") + 1
+    pairs = visits.withColumn("next", F.when(follows, F.lead("here").over(along))).select(
+        "route_variant", F.explode("here").alias("a"), "next",
+    ).select("route_variant", "a", F.explode("next").alias("b"))
+    gain = F.col(f"b.{DELAY}") - F.col(f"a.{DELAY}")
+    return pairs.groupBy("route_variant", F.col(f"a.{stop}").alias("from_stop"), F.col(f"b.{stop}").alias("to_stop")).agg(
+        F.count(F.lit(1)).alias("passages"), F.avg(gain).alias("mean_gain"),
+        (F.count_if(gain > 0) / F.count(F.lit(1))).alias("share_losing"))

@@ -174,6 +174,18 @@ def attach_batch_label(df: DataFrame, batch_files: DataFrame, col: str = "datase
     return lookup_join(df, register, F.col("source_file") == F.col("_file_name")).drop("_file_name")
 
 
+def attach_service_week(df: DataFrame, batch_files: DataFrame, col: str = "dataset") -> DataFrame:
+    """Labels each row with the batch whose week holds its ``calendar_date``, whatever file it came in."""
+    days = service_days(batch_files).select(F.col("day").alias("_day"), F.col("label").alias(col))
+    return lookup_join(df, days, F.col("calendar_date") == F.col("_day")).drop("_day")
+
+
+def service_days(batch_files: DataFrame) -> DataFrame:
+    """One row per service day of the register's weeks, with the ``label`` of its batch."""
+    days = batch_files.select(F.explode(F.sequence("week_start", "week_end")).alias("day"), "label")
+    return days.groupBy("day").agg(F.min("label").alias("label"))
+
+
 def derive_features(
     df: DataFrame,
     compat: bool = True,
@@ -251,13 +263,31 @@ def prepare_stop_events(
     strict ``HH:mm`` clock times, derives the capped delay, its class and the
     calendar features, and labels each row with its extract file's batch.
     Repeated raw rows stay repeated. ``keep`` names extra columns (such as
-    ``row_id`` or ``raw_delay_minutes``) to carry after the 24.
+    ``row_id``, ``raw_delay_minutes`` or ``trip_code``) to carry after the 24.
 
     The same steps as the separate operators, fused into a few projections
     so the plan stays small; none of them shuffles.
     """
     keep = list(keep)
-    unused = set(UNUSED_COLUMNS)
+    df = attach_batch_label(_clean(raw, compat, pi, keep, date_format), batch_files)
+    return df.select(*FEATURES, *[c for c in keep if c not in FEATURES])
+
+
+def consolidate_records(raw: DataFrame, batch_files: DataFrame) -> DataFrame:
+    """The feature table with each record once, labelled with the week that it belongs to.
+
+    Rows equal in all source columns are one record, whichever files hold
+    them. ``dataset`` is NULL for records without a date or outside every
+    registered week. Equal rows fold inside each task before the shuffle.
+    """
+    records = raw.drop("source_file").distinct()
+    return attach_service_week(_clean(records), batch_files).select(*FEATURES)
+
+
+def _clean(raw: DataFrame, compat: bool = True, pi: float = C.LEGACY_PI, keep: Iterable[str] = (),
+           date_format: str = "dd/MMM/yy") -> DataFrame:
+    """Observed records with normalised text and derived features, before a batch label is attached."""
+    unused = set(UNUSED_COLUMNS) - set(keep)
     passthrough = {"source_file", "row_id"}
     exprs = []
     for f in raw.schema.fields:
@@ -269,17 +299,12 @@ def prepare_stop_events(
         else:
             exprs.append(f"`{f.name}` AS {name}")
     df = raw.filter("ACTUAL_TIME IS NOT NULL").selectExpr(*exprs)
-    df = derive_features(df, compat=compat, pi=pi, date_format=date_format,
-                         keep_raw="raw_delay_minutes" in keep)
-    df = attach_batch_label(df, batch_files)
-    extra = [c for c in keep if c not in FEATURES]
-    return df.select(*FEATURES, *extra)
-
-
-def combine_batches(batches: Iterable[DataFrame]) -> DataFrame:
-    """UNION ALL of prepared batches by column name; duplicates stay."""
-    it = iter(batches)
-    out = next(it)
-    for b in it:
-        out = out.unionByName(b)
-    return out
+    return derive_features(df, compat=compat, pi=pi, date_format=date_format, keep_raw="raw_delay_minutes" in keep)
+
+
+def label_raw_records(raw: DataFrame, batch_files: DataFrame, date_format: str = "dd/MMM/yy") -> DataFrame:
+    """Raw records under lower-case names with a parsed ``calendar_date`` and their file's batch; nothing else changes."""
+    date = C.parse_service_date_sql("lower(trim(CALENDAR_DATE))", date_format)
+    columns = [c for c in raw.columns if c not in ("CALENDAR_DATE", "source_file")]
+    labelled = attach_batch_label(raw, batch_files)
+    return labelled.selectExpr(f"{date} AS calendar_date", *[f"`{c}` AS {c.lower()}" for c in columns], "dataset")

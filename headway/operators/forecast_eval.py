@@ -8,6 +8,8 @@ row, so scoring is a single join plus two small aggregations.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,12 +78,12 @@ def scored_forecasts(series: DataFrame, forecasts: DataFrame, horizon: int = HOR
     return score_windows(joined.withColumn("history", F.slice("target", F.lit(1), F.col("_k"))), horizon, season)
 
 
-def score_windows(windows: DataFrame, horizon: int = HORIZON, season: int = SEASON) -> DataFrame:
+def score_windows(windows: DataFrame, horizon: int = HORIZON, season: int = SEASON,
+                  keys: Sequence[str] = ("item_id", "model", "forecast_start")) -> DataFrame:
     """The errors of forecasts whose actuals are all known.
 
-    ``windows`` holds ``item_id``, ``model``, ``forecast_start``, the
-    ``history`` before the forecast, its quantiles ``_q`` by step and the
-    actual values ``_y``.
+    ``windows`` holds the ``keys`` of a forecast, the ``history`` before it,
+    its quantiles ``_q`` by step and the actual values ``_y``.
     """
     counted = windows.filter(F.size(F.filter("_y", lambda x: x.isNull())) == 0)
     history = F.col("history")
@@ -100,7 +102,7 @@ def score_windows(windows: DataFrame, horizon: int = HORIZON, season: int = SEAS
     q = {c: F.transform("_q", _field(c)) for c in QUANTILE_COLS}
     mae = _sum(F.zip_with(q["q50"], F.col("_y"), lambda a, b: F.abs(a - b))) / F.lit(float(horizon))
     out = counted.select(
-        "item_id", "model", "forecast_start",
+        *keys,
         mae.alias("mae"),
         scale.alias("scale"),
         *[_sum(F.zip_with(q[c], F.col("_y"), _pinball(tau))).alias(f"pinball_{c}") for c, tau in LEVELS],
@@ -183,3 +185,38 @@ def quality_checks(forecasts: DataFrame, known_items: DataFrame, horizon: int =
         "_incomplete", "_unknown"
     )
     return report, failing
+
+
+def rolling_backtest(series: DataFrame, rolls: int = 4, horizon: int = HORIZON, season: int = SEASON) -> DataFrame:
+    """Scores of two naive forecasters over ``rolls`` successive origins per series, one row per model and roll.
+
+    ``last_value`` repeats the last value known, ``day_before`` takes the
+    value one season before each actual. The last origin leaves ``horizon``
+    values as actuals, each earlier one lies ``horizon`` values before the
+    next. An origin counts where a whole season lies before it and neither
+    the actuals nor the two forecasts hold a NULL.
+    """
+    cut = F.size("target") - horizon * (rolls + 1 - F.col("roll"))
+    windows = series.select("item_id", "target", F.explode(F.sequence(F.lit(1), F.lit(rolls))).alias("roll"))
+    windows = windows.withColumn("cut", cut).filter(F.col("cut") >= season).select(
+        "item_id", "roll",
+        F.slice("target", F.lit(1), F.col("cut")).alias("history"),
+        F.slice("target", F.col("cut") + 1, F.lit(horizon)).alias("_y"),
+    )
+    models = {
+        "last_value": F.array_repeat(F.element_at("history", -1), horizon),
+        "day_before": F.slice("history", F.size("history") - season + 1, F.lit(horizon)),
+    }
+    known = [F.forall(values, lambda x: x.isNotNull()) for values in models.values()]
+    made = F.array(*[F.struct(F.lit(m).alias("model"), values.alias("values")) for m, values in models.items()])
+    forecasts = windows.filter(known[0] & known[1]).select("*", F.explode(made).alias("f")).select(
+        "roll", "history", "_y", "f.model",
+        F.transform("f.values", lambda v: F.struct(*[v.alias(c) for c in QUANTILE_COLS])).alias("_q"))
+    scored = score_windows(forecasts, horizon, season, keys=("model", "roll"))
+    found = scored.groupBy("model", "roll").agg(
+        F.count(F.lit(1)).alias("windows"),
+        F.avg("mase").alias("mase"),
+        F.count_if(F.col("mase").isNull()).alias("zero_scale"),
+        F.try_divide(F.sum("mae") * horizon, F.sum("abs_actual")).alias("wql"),
+    )
+    return found.select("model", "roll", "windows", "zero_scale", "mase", "wql")

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headway.functions.columns import STRICT_CLOCK
+from headway.operators.cleaning import service_days
 from headway.operators.lookup import broadcast_if_small
 
 
@@ -82,9 +83,7 @@ def late_rows_report(raw: DataFrame, batch_files: DataFrame, date_format: str =
     the week of a date is an equi-join against a small, size-checked table.
     """
     files = batch_files.select(F.col("file_name"), F.col("label").alias("file_label"))
-    days = batch_files.select(
-        F.explode(F.sequence("week_start", "week_end")).alias("_day"), F.col("label").alias("_week_label")
-    ).groupBy("_day").agg(F.min("_week_label").alias("_week_label"))
+    days = service_days(batch_files).select(F.col("day").alias("_day"), F.col("label").alias("_week_label"))
     rows = raw.select("source_file", "CALENDAR_DATE").join(
         broadcast_if_small(files), F.col("source_file") == F.col("file_name"), "inner"
     )
@@ -100,3 +99,35 @@ def late_rows_report(raw: DataFrame, batch_files: DataFrame, date_format: str =
     )
     late = (F.col("service_week") != F.col("_own")) & ~F.col("service_week").isin("none", "unparsed")
     return out.select("source_file", "service_week", "rows", late.alias("late"))
+
+
+# The attributes against which missing actual times are tested.
+MISSINGNESS_ATTRIBUTES = [
+    "route", "direction", "timetable_hour_band", "trip_point", "suburb", "depot", "bus_configuration",
+    "capacity_bucket", "source_file",
+]
+
+
+def missing_actuals_test(raw: DataFrame, attributes: list[str] = MISSINGNESS_ATTRIBUTES) -> DataFrame:
+    """Whether records without an actual time spread evenly over each attribute's levels.
+
+    Pearson's chi-squared statistic of levels against observed or not, and
+    Cramér's V. Levels are trimmed and lower-cased; NULL is a level. All
+    attributes share one pass: each record gives a row per attribute, which
+    tasks fold to one row per level before the shuffle.
+    """
+    level = [(a, [F.lower(F.trim(F.col(a)))]) for a in attributes]
+    counts = raw.select("ACTUAL_TIME", _stack(level, ["attribute", "level"])).groupBy("attribute", "level").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("ACTUAL_TIME").isNull()).alias("u"))
+    of = Window.partitionBy("attribute")
+    share = F.sum("u").over(of) / F.sum("n").over(of)
+    cell = F.try_divide(F.pow(F.col("u") - F.col("n") * F.col("share"), F.lit(2)),
+                        F.col("n") * F.col("share") * (1 - F.col("share")))
+    found = counts.withColumn("share", share).groupBy("attribute").agg(
+        F.count(F.lit(1)).alias("levels"), F.sum("n").alias("rows"), F.sum("u").alias("unobserved"),
+        F.sum(cell).alias("chi2"))
+    every = raw.sparkSession.createDataFrame([(a,) for a in attributes], "attribute string")
+    zero = [F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in ("levels", "rows", "unobserved")]
+    chi2 = F.when(F.col("levels") > 1, F.col("chi2"))
+    return every.join(found, "attribute", "left").select(
+        "attribute", *zero, chi2.alias("chi2"), F.sqrt(chi2 / F.col("rows")).alias("cramers_v"))

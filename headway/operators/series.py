@@ -118,6 +118,30 @@ def pack_series(binned: DataFrame, min_bins: int = 10, minutes: int = BIN_MINUTE
     )
 
 
+def pack_segments(binned: DataFrame, max_gap: int = 96, min_bins: int = 10, minutes: int = BIN_MINUTES,
+                  freq: str = FREQ) -> DataFrame:
+    """Packed series that fill at most ``max_gap`` empty bins in a row; a longer gap starts a new series.
+
+    Adds ``observed`` bins and the ``longest_gap`` that was filled. Segments
+    with fewer than ``min_bins`` observed bins are dropped.
+    """
+    along = Window.partitionBy("item_id").orderBy("bin_start")
+    starts = F.coalesce(F.col("_idx") - F.lag("_idx").over(along) > max_gap + 1, F.lit(True))
+    runs = with_runs(binned, minutes).withColumn("_starts", starts.cast("int")).withColumns({
+        "_segment": F.sum("_starts").over(along),
+        "run": F.when(F.col("run") <= max_gap + 1, F.col("run")).otherwise(F.lit(1)),
+    })
+    packed = runs.groupBy("item_id", "_segment").agg(
+        F.count(F.lit(1)).alias("observed"),
+        F.min("bin_start").alias("_first"),
+        (F.max("run") - 1).cast("bigint").alias("longest_gap"),
+        F.sort_array(F.collect_list(F.struct("bin_start", "mean_delay", "run"))).alias("_runs"),
+    ).filter(F.col("observed") >= min_bins)
+    target = F.flatten(F.transform("_runs", lambda r: F.array_repeat(r["mean_delay"], r["run"])))
+    return packed.select("item_id", F.date_format("_first", START_FORMAT).alias("start"), target.alias("target"),
+                         F.lit(freq).alias("freq"), "observed", "longest_gap")
+
+
 def fill_profile(binned: DataFrame, min_bins: int = 10, minutes: int = BIN_MINUTES) -> DataFrame:
     """Per qualifying series: span, filled bins and their share, longest gap and number of gaps."""
     runs = with_runs(binned, minutes).withColumn("_gap", F.col("run") - 1)

@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from headway.operators import sampling
-from headway.operators.cleaning import FEATURE_COLUMNS, FEATURES, SCALED_COLUMNS, complete_cases
-from headway.plans.inputs import cleaned_stop_events
+from headway.operators.cleaning import (
+    FEATURE_COLUMNS, FEATURES, SCALED_COLUMNS, SERIES_INPUT_COLUMNS, complete_cases, consolidate_records,
+    label_raw_records,
+)
+from headway.plans.inputs import batch_files, cleaned_stop_events, raw_stop_events
 from headway.plans.workspace import output_path
+from headway.sources.csv_format import CSV_READ, CSV_WRITE
 
 _TYPES = {
     "date": T.DateType(), "timestamp": T.TimestampType(), "string": T.StringType(),
@@ -81,3 +85,40 @@ def assign_folds(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFram
     split = sampling.train_test_split(model_rows(spark, base_dir), 0.3, seed)
     train = split.filter(F.col("split") == "train")
     return sampling.assign_folds(train, 5, seed).select(*FEATURES, "fold")
+
+
+def consolidate_batches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The corrected feature table: each record once, in the week that it belongs to.
+
+    One write gives both outputs: records of a registered week under
+    ``in_week=true``, partitioned by batch, and the others, for inspection,
+    under ``in_week=false``.
+    """
+    path = output_path(spark, "consolidated")
+    records = consolidate_records(raw_stop_events(spark, base_dir), batch_files(spark, base_dir))
+    in_week = F.col("dataset").isNotNull()
+    records.withColumn("in_week", in_week).write.mode("overwrite").partitionBy("in_week", "dataset").parquet(path)
+    written = spark.read.schema(T.StructType([*FEATURE_SCHEMA.fields, T.StructField("in_week", T.BooleanType())])).parquet(path)
+    return written.filter("in_week").select(*FEATURES)
+
+
+def load_csv_extracts(extracts: DataFrame, batch_files: DataFrame) -> DataFrame:
+    """Raw stop records of several CSV extracts as one typed, batch-labelled table.
+
+    ``extracts`` comes from ``headway.sources.stop_events.read_csv_extracts``.
+    """
+    return label_raw_records(extracts, batch_files)
+
+
+def series_input_via_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes the feature table as headed CSV and reads back the columns that series are built from.
+
+    Scheduled times are written as wall-clock times without a zone. Only
+    complete rows are returned.
+    """
+    path = output_path(spark, "feature_table_csv")
+    clock = F.col("timetable_time").cast("timestamp_ntz")
+    cleaned_stop_events(spark, base_dir).withColumn("timetable_time", clock).write.mode("overwrite").options(**CSV_WRITE).csv(path)
+    schema = ", ".join(f"{n} {'timestamp_ntz' if t == 'timestamp' else t}" for n, t in FEATURE_COLUMNS)
+    written = spark.read.options(**CSV_READ).schema(schema).csv(path)
+    return written.select(*SERIES_INPUT_COLUMNS).dropna().withColumn("timetable_time", F.col("timetable_time").cast("timestamp"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from headway.plans.reports_sql import FEATURE_COLUMNS_SQL, with_cleaned
+from headway.plans.reports_sql import CLEANED_STOP_EVENTS, FEATURE_COLUMNS_SQL, with_cleaned
 
 PREPARE_STOP_EVENTS = with_cleaned(f"SELECT {FEATURE_COLUMNS_SQL} FROM cleaned")
 
@@ -24,9 +24,25 @@ GROUP BY 1, 2
 """
 
 
+CONSOLIDATE_BATCHES = f"""
+WITH records AS (SELECT DISTINCT * REPLACE (NULL AS source_file) FROM stop_events),
+{CLEANED_STOP_EVENTS.replace("FROM stop_events", "FROM records").strip()},
+placed AS (SELECT c.* REPLACE (w.label AS dataset) FROM cleaned c JOIN batch_files w ON c.calendar_date BETWEEN w.week_start AND w.week_end)
+SELECT {FEATURE_COLUMNS_SQL} FROM placed
+"""
+
+SERIES_INPUT_VIA_CSV = with_cleaned("""
+SELECT route_variant, suburb, timetable_time, lateness_minutes, standing_capacity, seated_capacity FROM cleaned
+WHERE route_variant IS NOT NULL AND suburb IS NOT NULL AND timetable_time IS NOT NULL
+  AND lateness_minutes IS NOT NULL AND standing_capacity IS NOT NULL AND seated_capacity IS NOT NULL
+""")
+
+
 def all_sql() -> dict[str, str]:
     return {
         "prepare_stop_events": PREPARE_STOP_EVENTS,
+        "consolidate_batches": CONSOLIDATE_BATCHES,
+        "series_input_via_csv": SERIES_INPUT_VIA_CSV,
         "stream_prepare_stop_events": PREPARE_STOP_EVENTS,
         "stream_bucket_counts": STREAM_BUCKET_COUNTS,
         "stream_route_delay_windows": STREAM_ROUTE_DELAY_WINDOWS,

@@ -48,6 +48,12 @@ def forecast_quality_checks(spark: SparkSession, base_dir: str) -> DataFrame:
     return report
 
 
+def rolling_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Naive forecasts over four successive origins per series: the yardstick for any trained forecaster."""
+    loaded, _ = TS.load_packed(read_series_packed(spark, table_path(base_dir, "series_packed")))
+    return FE.rolling_backtest(loaded)
+
+
 def _split_series(spark: SparkSession, base_dir: str) -> DataFrame:
     loaded, _ = TS.load_packed(read_series_packed(spark, table_path(base_dir, "series_packed")))
     return TS.split_by_start(loaded)

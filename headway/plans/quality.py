@@ -33,3 +33,8 @@ def duplicate_rows_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def late_rows_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows delivered in a file whose week does not contain their service date."""
     return Q.late_rows_report(raw_stop_events(spark, base_dir), batch_files(spark, base_dir))
+
+
+def missing_actuals_test(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether stop records lack an actual time at random, before cleaning drops them."""
+    return Q.missing_actuals_test(raw_stop_events(spark, base_dir))

@@ -56,9 +56,30 @@ FROM w GROUP BY 1, 2
 """
 
 
+_ATTRIBUTES = ["route", "direction", "timetable_hour_band", "trip_point", "suburb", "depot", "bus_configuration",
+               "capacity_bucket", "source_file"]
+
+MISSING_ACTUALS_TEST = """
+WITH l AS (
+""" + "\nUNION ALL ".join(
+    f"SELECT '{a}' AS attribute, lower(trim({a}, ' ')) AS level, count(*) AS n, "
+    f"count(*) FILTER (WHERE ACTUAL_TIME IS NULL) AS u FROM stop_events GROUP BY 2" for a in _ATTRIBUTES
+) + """
+), t AS (SELECT count(*) AS n, count(*) FILTER (WHERE ACTUAL_TIME IS NULL) AS u FROM stop_events),
+e AS (SELECT l.*, l.n * (t.u / t.n) AS eu, l.n * ((t.n - t.u) / t.n) AS eo, t.n AS total, t.u AS missing FROM l, t),
+x AS (SELECT attribute, count(*) AS levels, any_value(total) AS rows, any_value(missing) AS unobserved,
+             sum((u - eu) * (u - eu) / nullif(eu, 0) + (n - u - eo) * (n - u - eo) / nullif(eo, 0)) AS chi2
+      FROM e GROUP BY attribute)
+SELECT attribute, levels, rows, unobserved, CASE WHEN levels > 1 THEN chi2 END AS chi2,
+       CASE WHEN levels > 1 THEN sqrt(chi2 / rows) END AS cramers_v
+FROM x
+"""
+
+
 def all_sql() -> dict[str, str]:
     return {
         "validate_raw_stop_events": VALIDATE_RAW_STOP_EVENTS,
         "duplicate_rows_report": DUPLICATE_ROWS_REPORT,
         "late_rows_report": LATE_ROWS_REPORT,
+        "missing_actuals_test": MISSING_ACTUALS_TEST,
     }

@@ -205,3 +205,18 @@ def zscore_delay(spark: SparkSession, base_dir: str) -> DataFrame:
     z = S.zscore(df, "lateness_minutes", "z")
     return z.select("timetable_time", "route_variant", "suburb", "lateness_minutes", "z")
 
+
+
+def delay_by_depot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean delay and lateness shares per operating depot and batch."""
+    return A.delay_by_depot(cleaned_stop_events(spark, base_dir))
+
+
+def stop_delay_hotspots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stops whose mean delay exceeds their route variant's by the most."""
+    return A.stop_delay_hotspots(cleaned_stop_events(spark, base_dir))
+
+
+def segment_delay_gain(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where buses lose time: change in delay between neighbouring stops of a trip."""
+    return A.segment_delay_gain(cleaned_stop_events(spark, base_dir, keep=("trip_code",)))

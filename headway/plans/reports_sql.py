@@ -16,6 +16,7 @@ base AS (
     lower(trim(ROUTE, ' ')) AS route,
     lower(trim(ROUTE_VARIANT, ' ')) AS route_variant,
     lower(trim(DIRECTION, ' ')) AS direction,
+    lower(trim(TRIP_CODE, ' ')) AS trip_code,
     TRANSIT_STOP AS transit_stop,
     TRANSIT_STOP_SEQUENCE AS transit_stop_sequence,
     lower(trim(TIMETABLE_TIME, ' ')) AS sched_txt,
@@ -400,6 +401,35 @@ def _column_profile_sql() -> str:
     return with_cleaned("\nUNION ALL ".join(parts))
 
 
+DELAY_BY_DEPOT = with_cleaned("""
+SELECT dataset, depot, count(*) AS rows, count(lateness_minutes) AS delay_rows, avg(lateness_minutes) AS mean_delay,
+       count(*) FILTER (WHERE lateness_minutes > 1) / nullif(count(lateness_minutes), 0) AS share_late,
+       count(*) FILTER (WHERE lateness_minutes > 30) / nullif(count(lateness_minutes), 0) AS share_over_30
+FROM cleaned GROUP BY dataset, depot
+""")
+
+STOP_DELAY_HOTSPOTS = with_cleaned("""
+SELECT s.route_variant, s.transit_stop, s.delay_rows, s.mean_delay, v.variant_mean, s.mean_delay - v.variant_mean AS excess
+FROM (SELECT route_variant, transit_stop, count(*) AS delay_rows, avg(lateness_minutes) AS mean_delay
+      FROM known WHERE transit_stop IS NOT NULL GROUP BY 1, 2) s
+JOIN (SELECT route_variant, avg(lateness_minutes) AS variant_mean FROM known GROUP BY 1) v USING (route_variant)
+WHERE s.delay_rows >= 10 AND s.mean_delay > v.variant_mean
+""", "known AS (SELECT * FROM cleaned WHERE route_variant IS NOT NULL AND lateness_minutes IS NOT NULL)")
+
+SEGMENT_DELAY_GAIN = with_cleaned("""
+SELECT a.route_variant, a.transit_stop AS from_stop, b.transit_stop AS to_stop, count(*) AS passages,
+       avg(b.lateness_minutes - a.lateness_minutes) AS mean_gain,
+       count(*) FILTER (WHERE b.lateness_minutes > a.lateness_minutes) / count(*) AS share_losing
+FROM visits a JOIN visits b ON a.calendar_date = b.calendar_date AND a.route_variant = b.route_variant
+  AND a.trip_code = b.trip_code AND b.transit_stop_sequence = a.transit_stop_sequence + 1
+GROUP BY 1, 2, 3
+""", """visits AS (
+  SELECT DISTINCT calendar_date, route_variant, trip_code, transit_stop, transit_stop_sequence, lateness_minutes FROM capped
+  WHERE calendar_date IS NOT NULL AND route_variant IS NOT NULL AND trip_code IS NOT NULL AND transit_stop IS NOT NULL
+    AND transit_stop_sequence IS NOT NULL AND lateness_minutes IS NOT NULL
+)""")
+
+
 def all_sql() -> dict[str, str]:
     """Query name to DuckDB SQL for every report stated in SQL."""
     return {
@@ -436,4 +466,7 @@ def all_sql() -> dict[str, str]:
         "delay_histogram": _histogram_sql(40),
         "delay_kernel_density": _kde_sql(200),
         "zscore_delay": ZSCORE_DELAY,
+        "delay_by_depot": DELAY_BY_DEPOT,
+        "stop_delay_hotspots": STOP_DELAY_HOTSPOTS,
+        "segment_delay_gain": SEGMENT_DELAY_GAIN,
     }

@@ -64,6 +64,27 @@ FROM packed p
   FROM filled GROUP BY item_id
 )""")
 
+BUILD_SEGMENTED_SERIES = with_cleaned("""
+SELECT item_id, strftime(first_bin, '%Y-%m-%d %H:%M:%S') AS start, list(value ORDER BY bin_start) AS target, '15min' AS freq,
+       any_value(observed) AS observed, any_value(longest_gap) AS longest_gap
+FROM dense GROUP BY item_id, first_bin
+""", _ROWS, _BINS, """gaps AS (
+  SELECT *, date_diff('minute', lag(bin_start) OVER (PARTITION BY item_id ORDER BY bin_start), bin_start) // 15 - 1 AS gap FROM bins
+), numbered AS (
+  SELECT *, sum(CASE WHEN gap <= 96 THEN 0 ELSE 1 END) OVER (PARTITION BY item_id ORDER BY bin_start) AS segment FROM gaps
+), segments AS (
+  SELECT item_id, segment, min(bin_start) AS first_bin, max(bin_start) AS last_bin, count(*) AS observed,
+         coalesce(max(gap) FILTER (WHERE gap <= 96), 0) AS longest_gap
+  FROM numbered GROUP BY item_id, segment HAVING count(*) >= 10
+), places AS (
+  SELECT s.*, g.bin_start
+  FROM segments s, LATERAL (SELECT unnest(generate_series(s.first_bin, s.last_bin, INTERVAL 15 MINUTE)) AS bin_start) g
+), dense AS (
+  SELECT p.*, last_value(b.mean_delay IGNORE NULLS) OVER (PARTITION BY p.item_id, p.segment ORDER BY p.bin_start
+                                                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS value
+  FROM places p LEFT JOIN bins b ON b.item_id = p.item_id AND b.bin_start = p.bin_start
+)""")
+
 _LOADED = """dist AS (SELECT DISTINCT item_id, start, target, freq FROM series_packed),
 per AS (SELECT item_id, count(*) AS versions, any_value(start) AS start, any_value(target) AS target, any_value(freq) AS freq
         FROM dist GROUP BY item_id),
@@ -106,6 +127,25 @@ SELECT item_id, CAST(c AS INTEGER) AS cut, start_time + to_minutes(CAST(15 * c A
 FROM (SELECT *, unnest(generate_series(length - 12, 60, -12)) AS c FROM loaded WHERE length - 12 >= 60)
 """)
 
+ROLLING_BACKTEST = "WITH " + _LOADED + """
+, w AS (
+  SELECT target, CAST(roll AS INTEGER) AS roll, length - 60 + 12 * roll AS c, CASE WHEN length - 60 + 12 * roll > 96 THEN 96 ELSE 1 END AS m
+  FROM loaded, range(1, 5) r(roll) WHERE length - 60 + 12 * roll >= 96
+), known AS (
+  SELECT *, list_avg(list_transform(range(m + 1, c + 1), lambda i: abs(target[i] - target[i - m]))) AS scale FROM w
+  WHERE target[c] IS NOT NULL AND list_count(target[c + 1:c + 12]) = 12 AND list_count(target[c - 95:c - 84]) = 12
+), scored AS (
+  SELECT 'last_value' AS model, roll, scale, list_sum(list_transform(range(1, 13), lambda i: abs(target[c] - target[c + i]))) AS err,
+         list_sum(list_transform(target[c + 1:c + 12], lambda x: abs(x))) AS size FROM known
+  UNION ALL
+  SELECT 'day_before', roll, scale, list_sum(list_transform(range(1, 13), lambda i: abs(target[c + i - 96] - target[c + i]))),
+         list_sum(list_transform(target[c + 1:c + 12], lambda x: abs(x))) FROM known
+)
+SELECT model, roll, count(*) AS windows, count(*) FILTER (WHERE NOT coalesce(scale > 0, false)) AS zero_scale,
+       avg(CASE WHEN scale > 0 THEN err / 12 / scale END) AS mase, sum(err) / nullif(sum(size), 0) AS wql
+FROM scored GROUP BY model, roll
+"""
+
 PARSE_SERIES_TEXT = r"""
 WITH t AS (
   SELECT item_id, start, freq, trim(target, ' ' || chr(9) || chr(10) || chr(13)) AS txt FROM series_export
@@ -130,6 +170,8 @@ def all_sql() -> dict[str, str]:
         "series_inventory": SERIES_INVENTORY,
         "series_fill_profile": SERIES_FILL_PROFILE,
         "build_forecast_series": BUILD_FORECAST_SERIES,
+        "build_segmented_series": BUILD_SEGMENTED_SERIES,
+        "rolling_backtest": ROLLING_BACKTEST,
         "read_packed_series": READ_PACKED_SERIES,
         "split_series_by_start": SPLIT_SERIES_BY_START,
         "tail_context": TAIL_CONTEXT,

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from headway.sources.csv_format import CSV_READ
+
 # The 25 declared columns of a weekly extract, in file order.
 RAW_COLUMNS: list[tuple[str, T.DataType]] = [
     ("CALENDAR_DATE", T.StringType()),
@@ -79,29 +81,32 @@ def number_rows(df: DataFrame, block: int = 10_000) -> DataFrame:
     return rows.select(*df.columns, identity.alias(ROW_ID))
 
 
-def read_stop_events(spark: SparkSession, path: str, fmt: str = "parquet",
-                     with_row_id: bool = False) -> DataFrame:
+def read_stop_events(spark: SparkSession, path: str, with_row_id: bool = False) -> DataFrame:
     """Reads landed stop records (25 declared columns plus ``source_file``).
 
-    ``fmt='csv'`` reads headed CSV extracts; a cell that does not fit its
-    declared type becomes NULL, and ``source_file`` is taken from the input
-    file name when the files do not carry it. ``with_row_id`` adds a
-    ``row_id`` that depends on the rows alone (see ``number_rows``).
+    ``with_row_id`` adds a ``row_id`` that depends on the rows alone (see
+    ``number_rows``).
     """
-    if fmt == "csv":
-        df = (
-            spark.read.schema(RAW_SCHEMA)
-            .option("header", True)
-            .option("mode", "PERMISSIVE")
-            .csv(path)
-            .withColumn("source_file", F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1))
-        )
-        df = conform(df)
-    else:
-        df = spark.read.schema(LANDED_SCHEMA).parquet(path)
+    df = spark.read.schema(LANDED_SCHEMA).parquet(path)
     return number_rows(df) if with_row_id else df
 
 
+def read_csv_extracts(spark: SparkSession, path: str | list[str], in_folders: bool = False) -> DataFrame:
+    """Reads headed CSV extracts as landed stop records, all files together.
+
+    Cells are read against the declared types: one that does not fit becomes
+    NULL and the rest of its row stays. Extracts whose header names other
+    columns, or the same in another order, stop the read with an error.
+    ``source_file`` is each file's name, or, with ``in_folders``, the name in
+    its folder ``source_file=<name>`` where an extract has several part files.
+    """
+    reader = spark.read.options(**CSV_READ, enforceSchema=False)
+    if in_folders:
+        return conform(reader.schema(LANDED_SCHEMA).csv(path))
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))  # Spark gives it encoded
+    return conform(reader.schema(RAW_SCHEMA).csv(path).withColumn("source_file", name))
+
+
 def read_batch_files(spark: SparkSession, path: str) -> DataFrame:
     """Reads the register of extract files: name, batch label, week and landing time."""
     return spark.read.schema(BATCH_FILES_SCHEMA).parquet(path)
