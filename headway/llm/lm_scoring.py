@@ -1,20 +1,26 @@
 """Cross-entropy difference of documents under a target and a background language model.
 
-Both models are trigram models over one vocabulary of 128 symbols (printable
-ASCII, white space, and the bytes of other characters folded together), with
-the same smoothing, and the background counts are scaled to the size of the
-target text. A document whose symbols cost less under the target model than
-under the background model reads like the target documents.
+Both are word bigram models over one vocabulary, that of all documents, with
+the same smoothing: a word pair falls back to the word, and the word to its
+spelling, for which there are trigram models over 128 symbols. Background
+counts are scaled to the size of the target text. A document whose words cost
+less under the target model than under the background model reads like the
+target documents.
+
+Vocabulary and pair counts grow with the corpus and never leave Spark tables.
+Documents are cut into frames of bounded size, each with a list of its word
+pairs; the losses of these pairs come back to the frame by a join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headway.llm.shared_tables import sized, written
@@ -28,6 +34,12 @@ SMOOTHING = 10.0
 SYMBOL = np.array([0 if c in (9, 10, 13, 32) else 1 if c < 32 or c == 127 else c - 31 if c < 127 else 97 + c % 31 for c in range(256)],
                   np.int32)
 
+IN_WORD = np.array([c >= 128 or chr(c).isalnum() for c in range(256)])
+FRAME_BYTES = 16 << 20
+BASE = np.uint64(0x9E3779B97F4A7C15)
+UNBASE = np.uint64(pow(int(BASE), -1, 1 << 64))
+U32 = np.uint64(32)
+
 
 def trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """One trigram for each byte of each text, ending there; where each text's begin, and how many it has."""
@@ -48,13 +60,18 @@ def losses(counts: np.ndarray) -> np.ndarray:
     return -np.log2(p3).astype(np.float32).reshape(-1)
 
 
+def _with_target(docs: DataFrame, target: DataFrame, key: str, text: str) -> DataFrame:
+    """``key``, ``text`` and ``chosen``, which is 1 for target documents and else NULL."""
+    keys = sized(written(target.select(F.col(key).alias("key")).distinct(), "target"))
+    return docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(keys.withColumn("chosen", F.lit(1)), "key", "left")
+
+
 def count_trigrams(docs: DataFrame, target: DataFrame, key: str, text: str) -> tuple[np.ndarray, np.ndarray]:
     """Trigram counts of all documents and of those whose key is in ``target``, over whole texts.
 
     Tasks add up their own rows first; at most ``TRIGRAMS`` sums reach the driver.
     """
-    keys = sized(written(target.select(F.col(key).alias("key")).distinct(), "target"))
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(keys.withColumn("chosen", F.lit(1)), "key", "left")
+    rows = _with_target(docs, target, key, text)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((2, TRIGRAMS), np.int64)
@@ -78,34 +95,172 @@ def count_trigrams(docs: DataFrame, target: DataFrame, key: str, text: str) -> t
     return tables[0], tables[1]
 
 
+def word_pairs(texts: pa.Array, spelling: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The words of all texts end to end, as hashes, with the word before each (0 at the start of a text).
+
+    A word is a run of letters, digits and characters beyond ASCII with what
+    stands before it; what ends a text is a word, too. Also returns the loss
+    of each word's spelling under each table of ``spelling``, and how many
+    words each text has.
+    """
+    padded = pc.binary_join_element_wise(START, pc.fill_null(texts, ""), "")
+    body, offsets = utf8_view(padded)
+    in_word, begins = IN_WORD[body], np.zeros(len(body), bool)
+    begins[1:] = in_word[:-1] & ~in_word[1:]
+    begins[offsets[:-1]] = False
+    begins[offsets[:-1][np.diff(offsets) > len(START)] + len(START)] = True
+    start = np.flatnonzero(begins)
+    text = np.searchsorted(offsets, start, side="right") - 1
+    end = np.minimum(np.append(start[1:], len(body)), offsets[text + 1])[: len(start)]
+
+    powers = np.full((2, len(body) + 1), [[BASE], [UNBASE]], np.uint64)  # odd numbers have inverses modulo 2^64
+    np.multiply.accumulate(powers, axis=1, out=powers)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((body + np.uint64(1)) * powers[0, :-1], dtype=np.uint64)])
+    word = (sums[end] - sums[start]) * powers[1, start]
+    word = (word ^ word >> U32) * BASE
+    word ^= word >> U32
+    before = np.concatenate([np.zeros(1, np.uint64), word])[: len(word)]
+    before[np.flatnonzero(np.diff(text, prepend=-1))] = 0
+
+    symbols = SYMBOL[body]
+    codes = (symbols[:-2] * SYMBOLS + symbols[1:-1]) * SYMBOLS + symbols[2:]
+    spelt = np.empty((len(spelling), len(start)))
+    for row, table in zip(spelt, spelling):
+        total = np.concatenate([np.zeros(1), np.cumsum(table[codes], dtype=np.float64)])
+        row[:] = total[end - len(START)] - total[start - len(START)]
+    return before, word, spelt, np.bincount(text, minlength=len(texts))
+
+
+def _frames(spelling):
+    """Cuts documents into frames: a row for each distinct word pair of a frame, and one for each document."""
+
+    def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            for part in slices(batch, "text", FRAME_BYTES):
+                found = [word_pairs(piece.column("text"), spelling.value) for piece in slices(part, "text")]
+                before, word, spelt, sizes = (np.concatenate(x, axis=-1) for x in zip(*found))
+                chosen = part.column("chosen").is_valid().to_numpy(zero_copy_only=False)
+                _, first, codes = np.unique(before * UNBASE + word, return_index=True, return_inverse=True)
+                n, of_target = np.bincount(codes), np.bincount(codes, np.repeat(chosen, sizes)).astype(np.int64)
+                pairs = {"pair": np.arange(len(first), dtype=np.int32), "before": before[first].view(np.int64),
+                         "word": word[first].view(np.int64), "n": n, "of_target": of_target,
+                         "spelt_target": spelt[0, first], "spelt_background": spelt[1, first]}
+                data, ends = codes.astype(np.uint32).tobytes(), 4 * np.cumsum(sizes)
+                docs = {"key": part.column("key"), "chosen": chosen,
+                        "words": [data[a:b] for a, b in zip((ends - 4 * sizes).tolist(), ends.tolist())]}
+                for rows, size in ((pairs, len(first)), (docs, len(part))):
+                    fields = [(name, t or part.column(name).type) for name, t in FRAME_FIELDS]
+                    columns = [pa.array(rows[name], t) if name in rows else pa.nulls(size, t) for name, t in fields[1:]]
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(size, number)), *columns], schema=pa.schema(fields))
+                number += 1
+
+    return frames
+
+
+FRAME_FIELDS = [
+    ("frame", pa.int64()), ("pair", pa.int32()), ("before", pa.int64()), ("word", pa.int64()), ("n", pa.int64()),
+    ("of_target", pa.int64()), ("spelt_target", pa.float64()), ("spelt_background", pa.float64()),
+    ("key", None), ("chosen", pa.bool_()), ("words", pa.binary()),
+]
+FRAME = ("frame long, pair int, before long, word long, n long, of_target long, spelt_target double, "
+         "spelt_background double, key {}, chosen boolean, words binary")
+
+
+def _loss(pair: Column, context: Column, word: Column, total: float, spelt: Column) -> Column:
+    """The loss in bits of a word after another, from the counts of the pair, its first word, the word and all words."""
+
+    def smoothed(count: Column, of: Column, weight: float, fallback: Column) -> Column:
+        unseen = fallback - F.log2(weight / (of + weight))  # exact where 2^-fallback is too small for a double
+        return F.when(count > 0, -F.log2((count + weight * F.pow(F.lit(2.0), -fallback)) / (of + weight))).otherwise(unseen)
+
+    return smoothed(pair, context, SMOOTHING, smoothed(word, F.lit(float(total)), SMOOTHING, spelt))
+
+
+def pair_losses(used: DataFrame) -> DataFrame:
+    """The losses of each word pair, from its counts in all frames.
+
+    Every word is predicted from all others: its own occurrence does not
+    count. ``own_loss`` is the target model's loss in target documents,
+    ``target_loss`` that in all others.
+    """
+    pairs = written(used.groupBy("before", "word").agg(
+        F.sum("n").alias("n"), F.sum("of_target").alias("t"),
+        F.min("spelt_target").alias("spelt_target"), F.min("spelt_background").alias("spelt_background")), "pairs")
+    sums = pairs.agg(F.sum("n"), F.sum("t")).first()
+    total, of_target = (float(x or 0) for x in sums)
+    for column, name in (("before", "b"), ("word", "w")):
+        counts = pairs.groupBy(column).agg(F.sum("n").alias(f"{name}n"), F.sum("t").alias(f"{name}t"))
+        pairs = pairs.join(sized(written(counts, "words")), column)
+    scale = of_target / max(total, 1.0)
+    target = [F.col(c).cast("double") for c in ("t", "bt", "wt")]
+    own = [F.greatest(c - 1, F.lit(0.0)) for c in target]
+    background = [(F.col(c) - 1) * scale for c in ("n", "bn", "wn")]
+    return pairs.select(
+        "before", "word", _loss(*target, of_target, F.col("spelt_target")).alias("target_loss"),
+        _loss(*own, of_target, F.col("spelt_target")).alias("own_loss"),
+        _loss(*background, of_target, F.col("spelt_background")).alias("background_loss"))
+
+
+LOSSES = ("target_loss", "own_loss", "background_loss")
+
+
+def _score(key: str):
+    """Scores the documents of whole frames; each frame's pairs come first, in order."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, tables = None, []
+        for batch in batches:
+            frame = batch.column("frame").to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(frame)) + 1).tolist(), len(frame)]
+            for a, b in zip(cuts, cuts[1:]):
+                if a == b:
+                    continue
+                run = batch.slice(a, b - a)
+                if frame[a] != current:
+                    current, tables = frame[a], [np.zeros((len(LOSSES), 0))]
+                pairs = len(run) - run.column("pair").null_count
+                tables.append(np.stack([run.column(c).slice(0, pairs).to_numpy(zero_copy_only=False) for c in LOSSES]))
+                docs = run.slice(pairs)
+                if not len(docs):
+                    continue
+                tables = [np.concatenate(tables, axis=1)]
+                words = docs.column("words").to_pylist()
+                sizes = np.array([len(w) // 4 for w in words])
+                codes, ends = np.frombuffer(b"".join(words), np.uint32), np.cumsum(sizes)
+                sums = np.concatenate([np.zeros((len(LOSSES), 1)), np.cumsum(tables[0][:, codes], axis=1)], axis=1)
+                target, own, background = (sums[:, ends] - sums[:, ends - sizes]) / np.maximum(sizes, 1)
+                target = np.where(docs.column("chosen").to_numpy(zero_copy_only=False), own, target)
+                means = [pa.array(m, mask=sizes == 0) for m in (target, background, target - background)]
+                yield pa.RecordBatch.from_arrays([docs.column("key"), pa.array(sizes), *means],
+                                                 names=[key, "n_tokens", "target_loss", "background_loss", "difference"])
+
+    return score
+
+
 def score_documents(docs: DataFrame, target: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """How much closer each whole document is to the target documents than to the corpus.
 
     ``target`` lists the keys of the target documents in its column ``key``.
-    Returns one row per input row: the key, ``n_tokens`` (symbols, one a UTF-8
-    byte), ``target_loss`` and ``background_loss`` (mean bits a symbol) and
-    ``difference`` (target minus background; lower is closer to the target).
-    Empty and NULL texts have no tokens and NULL losses. Without any target
-    text the target model knows nothing and gives every symbol the same loss.
+    Returns one row per input row: the key, ``n_tokens`` (words, see
+    ``word_pairs``), ``target_loss`` and ``background_loss`` (mean bits a
+    word) and ``difference`` (target minus background; lower is closer to the
+    target). Empty and NULL texts have no words and NULL losses. Without any
+    target text both models know only spelling, the target model not even
+    that. Other columns are not read.
     """
-    background, chosen = count_trigrams(docs, target, key, text)
-    scale = chosen.sum() / max(background.sum(), 1)
-    models = docs.sparkSession.sparkContext.broadcast(np.stack([losses(chosen), losses(background * scale)]))
+    everywhere, chosen = count_trigrams(docs, target, key, text)
+    scale = chosen.sum() / max(everywhere.sum(), 1)
+    spelling = docs.sparkSession.sparkContext.broadcast(np.stack([losses(chosen), losses(everywhere * scale)]))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                codes, begin, sizes = trigrams(part.column("text"))
-                means = []
-                for table in models.value:
-                    ends = np.concatenate([[0.0], np.cumsum(table[codes], dtype=np.float64)])
-                    means.append((ends[begin + sizes] - ends[begin]) / np.maximum(sizes, 1))
-                empty = sizes == 0
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("key"), pa.array(sizes), *(pa.array(m, mask=empty) for m in (*means, means[0] - means[1]))],
-                    names=[key, "n_tokens", "target_loss", "background_loss", "difference"])
-
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    rows = _with_target(docs, target, key, text)
     kind = rows.schema["key"].dataType.simpleString()
-    return rows.mapInArrow(
-        score, f"`{key}` {kind}, n_tokens long, target_loss double, background_loss double, difference double")
+    frames = rows.mapInArrow(_frames(spelling), FRAME.format(kind))
+    frames = written(frames, "frames")
+    used = frames.where("pair is not null").select("frame", "pair", "before", "word", "n", "of_target", "spelt_target", "spelt_background")
+    known = used.select("frame", "pair", "before", "word").join(pair_losses(used), ["before", "word"])
+    together = known.select("frame", "pair", *LOSSES).unionByName(
+        frames.where("pair is null").select("frame", "key", "chosen", "words"), allowMissingColumns=True)
+    ordered = together.repartition("frame").sortWithinPartitions("frame", F.asc_nulls_last("pair"))
+    return ordered.mapInArrow(_score(key), f"`{key}` {kind}, n_tokens long, target_loss double, "
+                                           "background_loss double, difference double")
