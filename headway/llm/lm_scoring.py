@@ -1,15 +1,14 @@
 """Cross-entropy difference of documents under a target and a background language model.
 
-Both are word bigram models over one vocabulary, that of all documents, with
-the same smoothing: a word pair falls back to the word, and the word to its
-spelling, for which there are trigram models over 128 symbols. Background
-counts are scaled to the size of the target text. A document whose words cost
-less under the target model than under the background model reads like the
-target documents.
-
-Vocabulary and pair counts grow with the corpus and never leave Spark tables.
-Documents are cut into frames of bounded size, each with a list of its word
-pairs; the losses of these pairs come back to the frame by a join.
+Both are word models over one vocabulary, that of all documents, with the same
+smoothing: a word falls back to its spelling, for which there are trigram
+models over 128 symbols. Background counts are scaled to the size of the
+target text. A document whose words cost less under the target model than
+under the background model reads like the target documents.
+
+Vocabulary and word counts grow with the corpus and never leave Spark tables.
+Documents are cut into frames of bounded size, each with a list of its
+distinct words; the losses of these words come back to the frame by a join.
 """
 
 from __future__ import annotations
@@ -95,8 +94,8 @@ def count_trigrams(docs: DataFrame, target: DataFrame, key: str, text: str) -> t
     return tables[0], tables[1]
 
 
-def word_pairs(texts: pa.Array, spelling: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The words of all texts end to end, as hashes, with the word before each (0 at the start of a text).
+def text_words(texts: pa.Array, spelling: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words of all texts end to end, as hashes.
 
     A word is a run of letters, digits and characters beyond ASCII with what
     stands before it; what ends a text is a word, too. Also returns the loss
@@ -119,8 +118,6 @@ def word_pairs(texts: pa.Array, spelling: Sequence[np.ndarray]) -> tuple[np.ndar
     word = (sums[end] - sums[start]) * powers[1, start]
     word = (word ^ word >> U32) * BASE
     word ^= word >> U32
-    before = np.concatenate([np.zeros(1, np.uint64), word])[: len(word)]
-    before[np.flatnonzero(np.diff(text, prepend=-1))] = 0
 
     symbols = SYMBOL[body]
     codes = (symbols[:-2] * SYMBOLS + symbols[1:-1]) * SYMBOLS + symbols[2:]
@@ -128,28 +125,27 @@ def word_pairs(texts: pa.Array, spelling: Sequence[np.ndarray]) -> tuple[np.ndar
     for row, table in zip(spelt, spelling):
         total = np.concatenate([np.zeros(1), np.cumsum(table[codes], dtype=np.float64)])
         row[:] = total[end - len(START)] - total[start - len(START)]
-    return before, word, spelt, np.bincount(text, minlength=len(texts))
+    return word, spelt, np.bincount(text, minlength=len(texts))
 
 
 def _frames(spelling):
-    """Cuts documents into frames: a row for each distinct word pair of a frame, and one for each document."""
+    """Cuts documents into frames: a row for each distinct word of a frame, and one for each document."""
 
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
             for part in slices(batch, "text", FRAME_BYTES):
-                found = [word_pairs(piece.column("text"), spelling.value) for piece in slices(part, "text")]
-                before, word, spelt, sizes = (np.concatenate(x, axis=-1) for x in zip(*found))
+                found = [text_words(piece.column("text"), spelling.value) for piece in slices(part, "text")]
+                word, spelt, sizes = (np.concatenate(x, axis=-1) for x in zip(*found))
                 chosen = part.column("chosen").is_valid().to_numpy(zero_copy_only=False)
-                _, first, codes = np.unique(before * UNBASE + word, return_index=True, return_inverse=True)
-                n, of_target = np.bincount(codes), np.bincount(codes, np.repeat(chosen, sizes)).astype(np.int64)
-                pairs = {"pair": np.arange(len(first), dtype=np.int32), "before": before[first].view(np.int64),
-                         "word": word[first].view(np.int64), "n": n, "of_target": of_target,
-                         "spelt_target": spelt[0, first], "spelt_background": spelt[1, first]}
+                distinct, codes = np.unique(word, return_inverse=True)
+                entries = {"entry": np.arange(len(distinct), dtype=np.int32), "word": distinct.view(np.int64), "n": np.bincount(codes),
+                           "of_target": np.bincount(codes, np.repeat(chosen, sizes)).astype(np.int64),
+                           "spelt_target": np.bincount(codes, spelt[0]), "spelt_background": np.bincount(codes, spelt[1])}
                 data, ends = codes.astype(np.uint32).tobytes(), 4 * np.cumsum(sizes)
                 docs = {"key": part.column("key"), "chosen": chosen,
                         "words": [data[a:b] for a, b in zip((ends - 4 * sizes).tolist(), ends.tolist())]}
-                for rows, size in ((pairs, len(first)), (docs, len(part))):
+                for rows, size in ((entries, len(distinct)), (docs, len(part))):
                     fields = [(name, t or part.column(name).type) for name, t in FRAME_FIELDS]
                     columns = [pa.array(rows[name], t) if name in rows else pa.nulls(size, t) for name, t in fields[1:]]
                     yield pa.RecordBatch.from_arrays([pa.array(np.full(size, number)), *columns], schema=pa.schema(fields))
@@ -159,54 +155,43 @@ def _frames(spelling):
 
 
 FRAME_FIELDS = [
-    ("frame", pa.int64()), ("pair", pa.int32()), ("before", pa.int64()), ("word", pa.int64()), ("n", pa.int64()),
+    ("frame", pa.int64()), ("entry", pa.int32()), ("word", pa.int64()), ("n", pa.int64()),
     ("of_target", pa.int64()), ("spelt_target", pa.float64()), ("spelt_background", pa.float64()),
     ("key", None), ("chosen", pa.bool_()), ("words", pa.binary()),
 ]
-FRAME = ("frame long, pair int, before long, word long, n long, of_target long, spelt_target double, "
+FRAME = ("frame long, entry int, word long, n long, of_target long, spelt_target double, "
          "spelt_background double, key {}, chosen boolean, words binary")
 
 
-def _loss(pair: Column, context: Column, word: Column, total: float, spelt: Column) -> Column:
-    """The loss in bits of a word after another, from the counts of the pair, its first word, the word and all words."""
+def _loss(count: Column, total: float, spelt: Column) -> Column:
+    """The loss in bits of a word that occurs ``count`` times among ``total`` words, smoothed by its spelling's."""
+    unseen = spelt - F.log2(F.lit(SMOOTHING / (total + SMOOTHING)))  # 2^-spelt may be too small for a double
+    return F.when(count > 0, -F.log2((count + SMOOTHING * F.pow(F.lit(2.0), -spelt)) / (total + SMOOTHING))).otherwise(unseen)
 
-    def smoothed(count: Column, of: Column, weight: float, fallback: Column) -> Column:
-        unseen = fallback - F.log2(weight / (of + weight))  # exact where 2^-fallback is too small for a double
-        return F.when(count > 0, -F.log2((count + weight * F.pow(F.lit(2.0), -fallback)) / (of + weight))).otherwise(unseen)
 
-    return smoothed(pair, context, SMOOTHING, smoothed(word, F.lit(float(total)), SMOOTHING, spelt))
-
-
-def pair_losses(used: DataFrame) -> DataFrame:
-    """The losses of each word pair, from its counts in all frames.
+def word_losses(used: DataFrame) -> DataFrame:
+    """The losses of each word, from its counts in all frames.
 
     Every word is predicted from all others: its own occurrence does not
     count. ``own_loss`` is the target model's loss in target documents,
-    ``target_loss`` that in all others.
+    ``target_loss`` that in all others. A word's spelling costs what it does
+    on average where the word occurs.
     """
-    pairs = written(used.groupBy("before", "word").agg(
-        F.sum("n").alias("n"), F.sum("of_target").alias("t"),
-        F.min("spelt_target").alias("spelt_target"), F.min("spelt_background").alias("spelt_background")), "pairs")
-    sums = pairs.agg(F.sum("n"), F.sum("t")).first()
-    total, of_target = (float(x or 0) for x in sums)
-    for column, name in (("before", "b"), ("word", "w")):
-        counts = pairs.groupBy(column).agg(F.sum("n").alias(f"{name}n"), F.sum("t").alias(f"{name}t"))
-        pairs = pairs.join(sized(written(counts, "words")), column)
+    words = written(used.groupBy("word").agg(*[F.sum(c).alias(c) for c in ("n", "of_target", "spelt_target", "spelt_background")]), "words")
+    total, of_target = (float(x or 0) for x in words.agg(F.sum("n"), F.sum("of_target")).first())
     scale = of_target / max(total, 1.0)
-    target = [F.col(c).cast("double") for c in ("t", "bt", "wt")]
-    own = [F.greatest(c - 1, F.lit(0.0)) for c in target]
-    background = [(F.col(c) - 1) * scale for c in ("n", "bn", "wn")]
-    return pairs.select(
-        "before", "word", _loss(*target, of_target, F.col("spelt_target")).alias("target_loss"),
-        _loss(*own, of_target, F.col("spelt_target")).alias("own_loss"),
-        _loss(*background, of_target, F.col("spelt_background")).alias("background_loss"))
+    spelt = [F.col(c) / F.col("n") for c in ("spelt_target", "spelt_background")]
+    return words.select(
+        "word", _loss(F.col("of_target"), of_target, spelt[0]).alias("target_loss"),
+        _loss(F.col("of_target") - 1, of_target, spelt[0]).alias("own_loss"),
+        _loss((F.col("n") - 1) * scale, of_target, spelt[1]).alias("background_loss"))
 
 
 LOSSES = ("target_loss", "own_loss", "background_loss")
 
 
 def _score(key: str):
-    """Scores the documents of whole frames; each frame's pairs come first, in order."""
+    """Scores the documents of whole frames; each frame's words come first, in order."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, tables = None, []
@@ -219,9 +204,9 @@ def _score(key: str):
                 run = batch.slice(a, b - a)
                 if frame[a] != current:
                     current, tables = frame[a], [np.zeros((len(LOSSES), 0))]
-                pairs = len(run) - run.column("pair").null_count
-                tables.append(np.stack([run.column(c).slice(0, pairs).to_numpy(zero_copy_only=False) for c in LOSSES]))
-                docs = run.slice(pairs)
+                entries = len(run) - run.column("entry").null_count
+                tables.append(np.stack([run.column(c).slice(0, entries).to_numpy(zero_copy_only=False) for c in LOSSES]))
+                docs = run.slice(entries)
                 if not len(docs):
                     continue
                 tables = [np.concatenate(tables, axis=1)]
@@ -243,7 +228,7 @@ def score_documents(docs: DataFrame, target: DataFrame, key: str = "doc_id", tex
 
     ``target`` lists the keys of the target documents in its column ``key``.
     Returns one row per input row: the key, ``n_tokens`` (words, see
-    ``word_pairs``), ``target_loss`` and ``background_loss`` (mean bits a
+    ``text_words``), ``target_loss`` and ``background_loss`` (mean bits a
     word) and ``difference`` (target minus background; lower is closer to the
     target). Empty and NULL texts have no words and NULL losses. Without any
     target text both models know only spelling, the target model not even
@@ -257,10 +242,10 @@ def score_documents(docs: DataFrame, target: DataFrame, key: str = "doc_id", tex
     kind = rows.schema["key"].dataType.simpleString()
     frames = rows.mapInArrow(_frames(spelling), FRAME.format(kind))
     frames = written(frames, "frames")
-    used = frames.where("pair is not null").select("frame", "pair", "before", "word", "n", "of_target", "spelt_target", "spelt_background")
-    known = used.select("frame", "pair", "before", "word").join(pair_losses(used), ["before", "word"])
-    together = known.select("frame", "pair", *LOSSES).unionByName(
-        frames.where("pair is null").select("frame", "key", "chosen", "words"), allowMissingColumns=True)
-    ordered = together.repartition("frame").sortWithinPartitions("frame", F.asc_nulls_last("pair"))
+    used = frames.where("entry is not null")
+    known = used.select("frame", "entry", "word").join(word_losses(used), "word")
+    together = known.select("frame", "entry", *LOSSES).unionByName(
+        frames.where("entry is null").select("frame", "key", "chosen", "words"), allowMissingColumns=True)
+    ordered = together.repartition("frame").sortWithinPartitions("frame", F.asc_nulls_last("entry"))
     return ordered.mapInArrow(_score(key), f"`{key}` {kind}, n_tokens long, target_loss double, "
                                            "background_loss double, difference double")

@@ -301,19 +301,18 @@ def test_trigram_counts_equal_a_loop(spark):
     assert np.array_equal(everywhere, want[0]) and np.array_equal(chosen, want[1])
 
 
-def test_word_pairs_equal_a_loop():
+def test_words_equal_a_loop():
     texts = ["One two, one two.", None, "", "é 3!", " ", "one two", "x"]
     tables = [np.arange(lm_scoring.TRIGRAMS) % 7.0, np.ones(lm_scoring.TRIGRAMS)]
-    before, word, spelt, sizes = lm_scoring.word_pairs(pa.array(texts), tables)
+    word, spelt, sizes = lm_scoring.text_words(pa.array(texts), tables)
     want = [["One", " two", ", one", " two", "."], [], [], ["é", " 3", "!"], [" "], ["one", " two"], ["x"]]
     flat = [w for words in want for w in words]
     assert sizes.tolist() == [len(w) for w in want] and spelt[1].tolist() == [len(w.encode()) for w in flat]
     names = dict(zip(word.tolist(), flat))
     assert len(names) == len(set(flat)) and [names[w] for w in word.tolist()] == flat
-    assert [names.get(b) for b in before.tolist()] == [w for words in want for w in [None, *words[:-1]][: len(words)]]
 
 
-def test_losses_equal_a_loop_over_all_pairs(spark):
+def test_losses_equal_a_loop_over_all_words(spark):
     rng = random.Random(8)
     texts = [" ".join(rng.choice(["red", "green", "blue", "grey"]) for _ in range(rng.randrange(9))) for _ in range(60)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
@@ -321,22 +320,19 @@ def test_losses_equal_a_loop_over_all_pairs(spark):
 
     everywhere, chosen = lm_scoring.count_trigrams(docs, docs.where("doc_id < 20"), "doc_id", "text")
     tables = [lm_scoring.losses(chosen), lm_scoring.losses(everywhere * chosen.sum() / everywhere.sum())]
-    pairs = {i: list(zip(*[x.tolist() for x in lm_scoring.word_pairs(pa.array([t]), tables)[:2]])) for i, t in enumerate(texts)}
-    spelt = {i: lm_scoring.word_pairs(pa.array([t]), tables)[2] for i, t in enumerate(texts)}
-
-    def counts(ids):
-        both = [p for i in ids for p in pairs[i]]
-        return Counter(both), Counter(b for b, _ in both), Counter(w for _, w in both), len(both)
-
-    target, background = counts(range(20)), counts(range(60))
-    scale = target[3] / background[3]
-
-    def loss(model, pair, own, by, spelling):
-        both, first, word = ((max(c - own, 0)) * by for c in (model[0][pair], model[1][pair[0]], model[2][pair[1]]))
-        p = (word + 10 * 2.0**-spelling) / (target[3] + 10)
-        return -np.log2((both + 10 * p) / (first + 10))
-
-    for i, found in pairs.items():
-        want = [np.mean([loss(m, p, own, by, s) for p, s in zip(found, row)]) if found else None
-                for m, own, by, row in ((target, i < 20, 1, spelt[i][0]), (background, 1, scale, spelt[i][1]))]
-        assert [got[i]["target_loss"], got[i]["background_loss"]] == (pytest.approx(want) if found else want)
+    found = [lm_scoring.text_words(pa.array([t]), tables)[:2] for t in texts]
+    words = [w.tolist() for w, _ in found]
+    target, background = Counter(w for ws in words[:20] for w in ws), Counter(w for ws in words for w in ws)
+    scale = target.total() / background.total()
+    spelt = [Counter(), Counter()]
+    for w, costs in found:
+        for total, row in zip(spelt, costs):
+            for word, cost in zip(w.tolist(), row):
+                total[word] += cost / background[word]
+
+    def loss(word, count, side):
+        return -np.log2((max(count, 0) + 10 * 2.0 ** -spelt[side][word]) / (target.total() + 10))
+
+    for i, ws in enumerate(words):
+        want = [np.mean([loss(w, target[w] - (i < 20), 0) for w in ws]), np.mean([loss(w, (background[w] - 1) * scale, 1) for w in ws])] if ws else [None, None]
+        assert [got[i]["target_loss"], got[i]["background_loss"]] == (pytest.approx(want) if ws else want)
