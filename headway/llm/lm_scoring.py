@@ -8,7 +8,7 @@ under the background model reads like the target documents.
 
 Vocabulary and word counts grow with the corpus and never leave Spark tables.
 Documents are cut into frames of bounded size, each with a list of its
-distinct words; the losses of these words come back to the frame by a join.
+distinct words; the words' counts in all frames come back to each frame.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headway.llm.shared_tables import sized, written
@@ -121,7 +121,7 @@ def text_words(texts: pa.Array, spelling: Sequence[np.ndarray]) -> tuple[np.ndar
 
     symbols = SYMBOL[body]
     codes = (symbols[:-2] * SYMBOLS + symbols[1:-1]) * SYMBOLS + symbols[2:]
-    spelt = np.empty((len(spelling), len(start)))
+    spelt = np.empty((len(spelling), len(start)), np.float32)
     for row, table in zip(spelt, spelling):
         total = np.concatenate([np.zeros(1), np.cumsum(table[codes], dtype=np.float64)])
         row[:] = total[end - len(START)] - total[start - len(START)]
@@ -141,7 +141,8 @@ def _frames(spelling):
                 distinct, codes = np.unique(word, return_inverse=True)
                 entries = {"entry": np.arange(len(distinct), dtype=np.int32), "word": distinct.view(np.int64), "n": np.bincount(codes),
                            "of_target": np.bincount(codes, np.repeat(chosen, sizes)).astype(np.int64),
-                           "spelt_target": np.bincount(codes, spelt[0]), "spelt_background": np.bincount(codes, spelt[1])}
+                           "spelt_target": np.bincount(codes, spelt[0]).astype(np.float32),
+                           "spelt_background": np.bincount(codes, spelt[1]).astype(np.float32)}
                 data, ends = codes.astype(np.uint32).tobytes(), 4 * np.cumsum(sizes)
                 docs = {"key": part.column("key"), "chosen": chosen,
                         "words": [data[a:b] for a, b in zip((ends - 4 * sizes).tolist(), ends.tolist())]}
@@ -156,11 +157,11 @@ def _frames(spelling):
 
 FRAME_FIELDS = [
     ("frame", pa.int64()), ("entry", pa.int32()), ("word", pa.int64()), ("n", pa.int64()),
-    ("of_target", pa.int64()), ("spelt_target", pa.float64()), ("spelt_background", pa.float64()),
+    ("of_target", pa.int64()), ("spelt_target", pa.float32()), ("spelt_background", pa.float32()),
     ("key", None), ("chosen", pa.bool_()), ("words", pa.binary()),
 ]
-FRAME = ("frame long, entry int, word long, n long, of_target long, spelt_target double, "
-         "spelt_background double, key {}, chosen boolean, words binary")
+FRAME = ("frame long, entry int, word long, n long, of_target long, spelt_target float, "
+         "spelt_background float, key {}, chosen boolean, words binary")
 
 
 def _loss(count: Column, total: float, spelt: Column) -> Column:
@@ -169,22 +170,25 @@ def _loss(count: Column, total: float, spelt: Column) -> Column:
     return F.when(count > 0, -F.log2((count + SMOOTHING * F.pow(F.lit(2.0), -spelt)) / (total + SMOOTHING))).otherwise(unseen)
 
 
-def word_losses(used: DataFrame) -> DataFrame:
-    """The losses of each word, from its counts in all frames.
+def word_losses(entries: DataFrame) -> DataFrame:
+    """The losses of each frame's words, from their counts in all frames.
 
     Every word is predicted from all others: its own occurrence does not
     count. ``own_loss`` is the target model's loss in target documents,
     ``target_loss`` that in all others. A word's spelling costs what it does
-    on average where the word occurs.
+    on average where the word occurs. A word has one row a frame at most, so
+    one shuffle both adds up its counts and hands them back to the frames.
     """
-    words = written(used.groupBy("word").agg(*[F.sum(c).alias(c) for c in ("n", "of_target", "spelt_target", "spelt_background")]), "words")
-    total, of_target = (float(x or 0) for x in words.agg(F.sum("n"), F.sum("of_target")).first())
-    scale = of_target / max(total, 1.0)
-    spelt = [F.col(c) / F.col("n") for c in ("spelt_target", "spelt_background")]
-    return words.select(
-        "word", _loss(F.col("of_target"), of_target, spelt[0]).alias("target_loss"),
-        _loss(F.col("of_target") - 1, of_target, spelt[0]).alias("own_loss"),
-        _loss((F.col("n") - 1) * scale, of_target, spelt[1]).alias("background_loss"))
+    total, of_target = (float(x or 0) for x in entries.agg(F.sum("n"), F.sum("of_target")).first())
+    scale, everywhere = of_target / max(total, 1.0), Window.partitionBy("word")
+    n, t, *spelt = (F.sum(c).over(everywhere) for c in ("n", "of_target", "spelt_target", "spelt_background"))
+    counted = entries.select("frame", "entry", n.alias("n"), t.alias("t"), *[(x / n).alias(c) for x, c in zip(spelt, "ab")])
+    found = {
+        "target_loss": _loss(F.col("t"), of_target, F.col("a")),
+        "own_loss": _loss(F.col("t") - 1, of_target, F.col("a")),
+        "background_loss": _loss((F.col("n") - 1) * scale, of_target, F.col("b")),
+    }
+    return counted.select("frame", "entry", *[loss.cast("float").alias(name) for name, loss in found.items()])
 
 
 LOSSES = ("target_loss", "own_loss", "background_loss")
@@ -203,7 +207,7 @@ def _score(key: str):
                     continue
                 run = batch.slice(a, b - a)
                 if frame[a] != current:
-                    current, tables = frame[a], [np.zeros((len(LOSSES), 0))]
+                    current, tables = frame[a], [np.zeros((len(LOSSES), 0), np.float32)]
                 entries = len(run) - run.column("entry").null_count
                 tables.append(np.stack([run.column(c).slice(0, entries).to_numpy(zero_copy_only=False) for c in LOSSES]))
                 docs = run.slice(entries)
@@ -213,7 +217,7 @@ def _score(key: str):
                 words = docs.column("words").to_pylist()
                 sizes = np.array([len(w) // 4 for w in words])
                 codes, ends = np.frombuffer(b"".join(words), np.uint32), np.cumsum(sizes)
-                sums = np.concatenate([np.zeros((len(LOSSES), 1)), np.cumsum(tables[0][:, codes], axis=1)], axis=1)
+                sums = np.concatenate([np.zeros((len(LOSSES), 1)), np.cumsum(tables[0][:, codes], axis=1, dtype=np.float64)], axis=1)
                 target, own, background = (sums[:, ends] - sums[:, ends - sizes]) / np.maximum(sizes, 1)
                 target = np.where(docs.column("chosen").to_numpy(zero_copy_only=False), own, target)
                 means = [pa.array(m, mask=sizes == 0) for m in (target, background, target - background)]
@@ -242,9 +246,7 @@ def score_documents(docs: DataFrame, target: DataFrame, key: str = "doc_id", tex
     kind = rows.schema["key"].dataType.simpleString()
     frames = rows.mapInArrow(_frames(spelling), FRAME.format(kind))
     frames = written(frames, "frames")
-    used = frames.where("entry is not null")
-    known = used.select("frame", "entry", "word").join(word_losses(used), "word")
-    together = known.select("frame", "entry", *LOSSES).unionByName(
+    together = word_losses(frames.where("entry is not null")).unionByName(
         frames.where("entry is null").select("frame", "key", "chosen", "words"), allowMissingColumns=True)
     ordered = together.repartition("frame").sortWithinPartitions("frame", F.asc_nulls_last("entry"))
     return ordered.mapInArrow(_score(key), f"`{key}` {kind}, n_tokens long, target_loss double, "
