@@ -128,8 +128,18 @@ def text_words(texts: pa.Array, spelling: Sequence[np.ndarray]) -> tuple[np.ndar
     return word, spelt, np.bincount(text, minlength=len(texts))
 
 
+def packed(codes: np.ndarray) -> bytes:
+    """Codes below 2^32, compressed byte by byte of their place value."""
+    return pa.compress(np.ascontiguousarray(codes.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes(), "zstd", asbytes=True)
+
+
+def unpacked(data: bytes, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 4 * n, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, n).T).view("<u4").reshape(-1)
+
+
 def _frames(spelling):
-    """Cuts documents into frames: a row for each distinct word of a frame, and one for each document."""
+    """Cuts documents into frames: a row for each distinct word of a frame, then one with its documents."""
 
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
@@ -138,16 +148,18 @@ def _frames(spelling):
                 found = [text_words(piece.column("text"), spelling.value) for piece in slices(part, "text")]
                 word, spelt, sizes = (np.concatenate(x, axis=-1) for x in zip(*found))
                 chosen = part.column("chosen").is_valid().to_numpy(zero_copy_only=False)
-                distinct, codes = np.unique(word, return_inverse=True)
-                entries = {"entry": np.arange(len(distinct), dtype=np.int32), "word": distinct.view(np.int64), "n": np.bincount(codes),
+                distinct, codes, n = np.unique(word, return_inverse=True, return_counts=True)
+                common = np.argsort(-n, kind="stable")  # small numbers for common words compress well
+                place = np.empty(len(n), np.uint32)
+                place[common] = np.arange(len(n))
+                codes = place[codes]
+                entries = {"entry": np.arange(len(n), dtype=np.int32), "word": distinct[common].view(np.int64), "n": n[common],
                            "of_target": np.bincount(codes, np.repeat(chosen, sizes)).astype(np.int64),
                            "spelt_target": np.bincount(codes, spelt[0]).astype(np.float32),
                            "spelt_background": np.bincount(codes, spelt[1]).astype(np.float32)}
-                data, ends = codes.astype(np.uint32).tobytes(), 4 * np.cumsum(sizes)
-                docs = {"key": part.column("key"), "chosen": chosen,
-                        "words": [data[a:b] for a, b in zip((ends - 4 * sizes).tolist(), ends.tolist())]}
-                for rows, size in ((entries, len(distinct)), (docs, len(part))):
-                    fields = [(name, t or part.column(name).type) for name, t in FRAME_FIELDS]
+                docs = {"keys": [part.column("key").to_pylist()], "chosen": [chosen], "sizes": [sizes], "words": [packed(codes)]}
+                for rows, size in ((entries, len(n)), (docs, 1)):
+                    fields = [(name, t or pa.list_(part.column("key").type)) for name, t in FRAME_FIELDS]
                     columns = [pa.array(rows[name], t) if name in rows else pa.nulls(size, t) for name, t in fields[1:]]
                     yield pa.RecordBatch.from_arrays([pa.array(np.full(size, number)), *columns], schema=pa.schema(fields))
                 number += 1
@@ -158,10 +170,10 @@ def _frames(spelling):
 FRAME_FIELDS = [
     ("frame", pa.int64()), ("entry", pa.int32()), ("word", pa.int64()), ("n", pa.int64()),
     ("of_target", pa.int64()), ("spelt_target", pa.float32()), ("spelt_background", pa.float32()),
-    ("key", None), ("chosen", pa.bool_()), ("words", pa.binary()),
+    ("keys", None), ("chosen", pa.list_(pa.bool_())), ("sizes", pa.list_(pa.int64())), ("words", pa.binary()),
 ]
 FRAME = ("frame long, entry int, word long, n long, of_target long, spelt_target float, "
-         "spelt_background float, key {}, chosen boolean, words binary")
+         "spelt_background float, keys array<{}>, chosen array<boolean>, sizes array<long>, words binary")
 
 
 def _loss(count: Column, total: float, spelt: Column) -> Column:
@@ -185,7 +197,7 @@ def word_losses(entries: DataFrame) -> DataFrame:
     counted = entries.select("frame", "entry", n.alias("n"), t.alias("t"), *[(x / n).alias(c) for x, c in zip(spelt, "ab")])
     found = {
         "target_loss": _loss(F.col("t"), of_target, F.col("a")),
-        "own_loss": _loss(F.col("t") - 1, of_target, F.col("a")),
+        "own_loss": F.when(F.col("t") > 0, _loss(F.col("t") - 1, of_target, F.col("a"))).otherwise(0.0),  # no target document has it
         "background_loss": _loss((F.col("n") - 1) * scale, of_target, F.col("b")),
     }
     return counted.select("frame", "entry", *[loss.cast("float").alias(name) for name, loss in found.items()])
@@ -210,18 +222,19 @@ def _score(key: str):
                     current, tables = frame[a], [np.zeros((len(LOSSES), 0), np.float32)]
                 entries = len(run) - run.column("entry").null_count
                 tables.append(np.stack([run.column(c).slice(0, entries).to_numpy(zero_copy_only=False) for c in LOSSES]))
-                docs = run.slice(entries)
-                if not len(docs):
+                if entries == len(run):
                     continue
-                tables = [np.concatenate(tables, axis=1)]
-                words = docs.column("words").to_pylist()
-                sizes = np.array([len(w) // 4 for w in words])
-                codes, ends = np.frombuffer(b"".join(words), np.uint32), np.cumsum(sizes)
-                sums = np.concatenate([np.zeros((len(LOSSES), 1)), np.cumsum(tables[0][:, codes], axis=1, dtype=np.float64)], axis=1)
-                target, own, background = (sums[:, ends] - sums[:, ends - sizes]) / np.maximum(sizes, 1)
-                target = np.where(docs.column("chosen").to_numpy(zero_copy_only=False), own, target)
-                means = [pa.array(m, mask=sizes == 0) for m in (target, background, target - background)]
-                yield pa.RecordBatch.from_arrays([docs.column("key"), pa.array(sizes), *means],
+                keys, chosen, sizes = (run.column(c)[-1].values for c in ("keys", "chosen", "sizes"))
+                sizes = sizes.to_numpy()
+                ends, codes = np.cumsum(sizes), unpacked(run.column("words")[-1].as_py(), int(sizes.sum()))
+                means = []
+                for losses_of in np.concatenate(tables, axis=1):
+                    sums = np.concatenate([np.zeros(1), np.cumsum(losses_of[codes], dtype=np.float64)])
+                    means.append((sums[ends] - sums[ends - sizes]) / np.maximum(sizes, 1))
+                target, own, background = means
+                target = np.where(chosen.to_numpy(zero_copy_only=False), own, target)
+                columns = [pa.array(m, mask=sizes == 0) for m in (target, background, target - background)]
+                yield pa.RecordBatch.from_arrays([keys, pa.array(sizes), *columns],
                                                  names=[key, "n_tokens", "target_loss", "background_loss", "difference"])
 
     return score
@@ -247,7 +260,7 @@ def score_documents(docs: DataFrame, target: DataFrame, key: str = "doc_id", tex
     frames = rows.mapInArrow(_frames(spelling), FRAME.format(kind))
     frames = written(frames, "frames")
     together = word_losses(frames.where("entry is not null")).unionByName(
-        frames.where("entry is null").select("frame", "key", "chosen", "words"), allowMissingColumns=True)
+        frames.where("entry is null").select("frame", "keys", "chosen", "sizes", "words"), allowMissingColumns=True)
     ordered = together.repartition("frame").sortWithinPartitions("frame", F.asc_nulls_last("entry"))
     return ordered.mapInArrow(_score(key), f"`{key}` {kind}, n_tokens long, target_loss double, "
                                            "background_loss double, difference double")
