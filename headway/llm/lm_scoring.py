@@ -138,6 +138,14 @@ def unpacked(data: bytes, n: int) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(4, n).T).view("<u4").reshape(-1)
 
 
+def _stream(batch: pa.RecordBatch) -> bytes:
+    """A batch as one binary value, which Spark moves faster than nested columns."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema) as out:
+        out.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
 def _frames(spelling):
     """Cuts documents into frames: a row for each distinct word of a frame, then one with its documents."""
 
@@ -157,11 +165,11 @@ def _frames(spelling):
                            "of_target": np.bincount(codes, np.repeat(chosen, sizes)).astype(np.int64),
                            "spelt_target": np.bincount(codes, spelt[0]).astype(np.float32),
                            "spelt_background": np.bincount(codes, spelt[1]).astype(np.float32)}
-                docs = {"keys": [part.column("key").to_pylist()], "chosen": [chosen], "sizes": [sizes], "words": [packed(codes)]}
+                held = pa.RecordBatch.from_arrays([part.column("key"), pa.array(chosen), pa.array(sizes)], ["key", "chosen", "sizes"])
+                docs = {"documents": [_stream(held)], "words": [packed(codes)]}
                 for rows, size in ((entries, len(n)), (docs, 1)):
-                    fields = [(name, t or pa.list_(part.column("key").type)) for name, t in FRAME_FIELDS]
-                    columns = [pa.array(rows[name], t) if name in rows else pa.nulls(size, t) for name, t in fields[1:]]
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(size, number)), *columns], schema=pa.schema(fields))
+                    columns = [pa.array(rows[name], t) if name in rows else pa.nulls(size, t) for name, t in FRAME_FIELDS[1:]]
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(size, number)), *columns], schema=pa.schema(FRAME_FIELDS))
                 number += 1
 
     return frames
@@ -170,10 +178,10 @@ def _frames(spelling):
 FRAME_FIELDS = [
     ("frame", pa.int64()), ("entry", pa.int32()), ("word", pa.int64()), ("n", pa.int64()),
     ("of_target", pa.int64()), ("spelt_target", pa.float32()), ("spelt_background", pa.float32()),
-    ("keys", None), ("chosen", pa.list_(pa.bool_())), ("sizes", pa.list_(pa.int64())), ("words", pa.binary()),
+    ("documents", pa.binary()), ("words", pa.binary()),
 ]
 FRAME = ("frame long, entry int, word long, n long, of_target long, spelt_target float, "
-         "spelt_background float, keys array<{}>, chosen array<boolean>, sizes array<long>, words binary")
+         "spelt_background float, documents binary, words binary")
 
 
 def _loss(count: Column, total: float, spelt: Column) -> Column:
@@ -224,7 +232,7 @@ def _score(key: str):
                 tables.append(np.stack([run.column(c).slice(0, entries).to_numpy(zero_copy_only=False) for c in LOSSES]))
                 if entries == len(run):
                     continue
-                keys, chosen, sizes = (run.column(c)[-1].values for c in ("keys", "chosen", "sizes"))
+                keys, chosen, sizes = pa.ipc.open_stream(run.column("documents")[-1].as_buffer()).read_next_batch().columns
                 sizes = sizes.to_numpy()
                 ends, codes = np.cumsum(sizes), unpacked(run.column("words")[-1].as_py(), int(sizes.sum()))
                 means = []
@@ -257,10 +265,10 @@ def score_documents(docs: DataFrame, target: DataFrame, key: str = "doc_id", tex
 
     rows = _with_target(docs, target, key, text)
     kind = rows.schema["key"].dataType.simpleString()
-    frames = rows.mapInArrow(_frames(spelling), FRAME.format(kind))
+    frames = rows.mapInArrow(_frames(spelling), FRAME)
     frames = written(frames, "frames")
     together = word_losses(frames.where("entry is not null")).unionByName(
-        frames.where("entry is null").select("frame", "keys", "chosen", "sizes", "words"), allowMissingColumns=True)
+        frames.where("entry is null").select("frame", "documents", "words"), allowMissingColumns=True)
     ordered = together.repartition("frame").sortWithinPartitions("frame", F.asc_nulls_last("entry"))
     return ordered.mapInArrow(_score(key), f"`{key}` {kind}, n_tokens long, target_loss double, "
                                            "background_loss double, difference double")
