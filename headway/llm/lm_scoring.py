@@ -35,6 +35,7 @@ SYMBOL = np.array([0 if c in (9, 10, 13, 32) else 1 if c < 32 or c == 127 else c
 
 IN_WORD = np.array([c >= 128 or chr(c).isalnum() for c in range(256)])
 FRAME_BYTES = 16 << 20
+PIECE_BYTES = 1 << 20  # the words of a frame are found piece by piece, in little memory
 BASE = np.uint64(0x9E3779B97F4A7C15)
 UNBASE = np.uint64(pow(int(BASE), -1, 1 << 64))
 U32 = np.uint64(32)
@@ -153,7 +154,7 @@ def _frames(spelling):
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
             for part in slices(batch, "text", FRAME_BYTES):
-                found = [text_words(piece.column("text"), spelling.value) for piece in slices(part, "text")]
+                found = [text_words(piece.column("text"), spelling.value) for piece in slices(part, "text", PIECE_BYTES)]
                 word, spelt, sizes = (np.concatenate(x, axis=-1) for x in zip(*found))
                 chosen = part.column("chosen").is_valid().to_numpy(zero_copy_only=False)
                 distinct, codes, n = np.unique(word, return_inverse=True, return_counts=True)
