@@ -1,14 +1,16 @@
 """Cross-entropy difference of documents under a target and a background language model.
 
-Both are word models over one vocabulary, that of all documents, with the same
-smoothing: a word falls back to its spelling, for which there are trigram
-models over 128 symbols. Background counts are scaled to the size of the
-target text. A document whose words cost less under the target model than
-under the background model reads like the target documents.
-
-Vocabulary and word counts grow with the corpus and never leave Spark tables.
-Documents are cut into frames of bounded size, each with a list of its
-distinct words; the words' counts in all frames come back to each frame.
+Both are word bigram models over one vocabulary, that of all documents, with
+the same smoothing: a word pair falls back to the word, and the word to its
+spelling, for which there are trigram models over 128 symbols. Background
+counts are scaled to the size of the target text. A document whose words cost
+less under the target model than under the background model reads like the
+target documents.
+
+Vocabulary and pair counts grow with the corpus and never reach the driver.
+Documents are cut into frames of bounded size. Each frame sends the counts of
+its words and word pairs, packed by hash range, to the task that adds up the
+range, and gets the counts in all frames back in the same order.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headway.llm.shared_tables import sized, written
@@ -39,6 +41,8 @@ PIECE_BYTES = 1 << 20  # the words of a frame are found piece by piece, in littl
 BASE = np.uint64(0x9E3779B97F4A7C15)
 UNBASE = np.uint64(pow(int(BASE), -1, 1 << 64))
 U32 = np.uint64(32)
+LEAST_RANGE_BITS = 10
+RANGE_BYTES = 32 << 20  # text whose pairs one hash range holds, about
 
 
 def trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -95,6 +99,11 @@ def count_trigrams(docs: DataFrame, target: DataFrame, key: str, text: str) -> t
     return tables[0], tables[1]
 
 
+def _mixed(x: np.ndarray) -> np.ndarray:
+    x = (x ^ x >> U32) * BASE
+    return x ^ x >> U32
+
+
 def text_words(texts: pa.Array, spelling: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The words of all texts end to end, as hashes.
 
@@ -116,9 +125,7 @@ def text_words(texts: pa.Array, spelling: Sequence[np.ndarray]) -> tuple[np.ndar
     powers = np.full((2, len(body) + 1), [[BASE], [UNBASE]], np.uint64)  # odd numbers have inverses modulo 2^64
     np.multiply.accumulate(powers, axis=1, out=powers)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((body + np.uint64(1)) * powers[0, :-1], dtype=np.uint64)])
-    word = (sums[end] - sums[start]) * powers[1, start]
-    word = (word ^ word >> U32) * BASE
-    word ^= word >> U32
+    word = _mixed((sums[end] - sums[start]) * powers[1, start])
 
     symbols = SYMBOL[body]
     codes = (symbols[:-2] * SYMBOLS + symbols[1:-1]) * SYMBOLS + symbols[2:]
@@ -129,14 +136,15 @@ def text_words(texts: pa.Array, spelling: Sequence[np.ndarray]) -> tuple[np.ndar
     return word, spelt, np.bincount(text, minlength=len(texts))
 
 
-def packed(codes: np.ndarray) -> bytes:
-    """Codes below 2^32, compressed byte by byte of their place value."""
-    return pa.compress(np.ascontiguousarray(codes.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes(), "zstd", asbytes=True)
+def packed(values: np.ndarray) -> bytes:
+    """Numbers compressed byte by byte of their place value."""
+    return pa.compress(np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes(), "zstd", asbytes=True)
 
 
-def unpacked(data: bytes, n: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(data, 4 * n, "zstd", asbytes=True), np.uint8)
-    return np.ascontiguousarray(planes.reshape(4, n).T).view("<u4").reshape(-1)
+def unpacked(data: bytes, n: int, kind: np.dtype) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data, size * n, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(size, n).T).view(kind).reshape(-1)
 
 
 def _stream(batch: pa.RecordBatch) -> bytes:
@@ -147,8 +155,39 @@ def _stream(batch: pa.RecordBatch) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def _frames(spelling):
-    """Cuts documents into frames: a row for each distinct word of a frame, then one with its documents."""
+COUNTS = np.dtype([("n", "<i8"), ("of_target", "<i8"), ("spelt_target", "<f4"), ("spelt_background", "<f4")])
+SENT = np.dtype([("hash", "<u8"), *[(name, COUNTS[name]) for name in COUNTS.names]])
+
+
+class Grams:
+    """The distinct words, words before another and word pairs of some texts.
+
+    ``words`` are the hashes of distinct words and ``codes`` the texts' words
+    as places in it. The start of a text counts as a word before its first.
+    ``pair`` has the place of each word's pair, whose two words are ``first``
+    and ``second``. ``order`` sorts all grams by ``hashes``: words come
+    before the others.
+    """
+
+    def __init__(self, words: np.ndarray, codes: np.ndarray, sizes: np.ndarray):
+        self.n_words, self.codes = len(words), codes
+        before = np.concatenate([[len(words)], codes[:-1]]).astype(np.int64)[: len(codes)]
+        before[(np.cumsum(sizes) - sizes)[sizes > 0]] = len(words)
+        distinct, self.pair = np.unique(before * len(words) + codes, return_inverse=True)
+        self.first, self.second = np.divmod(distinct, max(len(words), 1))
+        contexts = np.append(words, np.uint64(0))
+        others = np.concatenate([_mixed(contexts + np.uint64(1)), _mixed(contexts[self.first] * UNBASE + words[self.second])])
+        self.hashes = np.concatenate([words >> np.uint64(1), others >> np.uint64(1) | np.uint64(1 << 63)])
+        self.order = np.argsort(self.hashes, kind="stable")
+
+    def counts(self, weights: np.ndarray | None = None) -> np.ndarray:
+        """How often each gram occurs, or the sum of the weights of the words that end it."""
+        pairs = np.bincount(self.pair, weights, len(self.first))
+        return np.concatenate([np.bincount(self.codes, weights, self.n_words), np.bincount(self.first, pairs, self.n_words + 1), pairs])
+
+
+def _frames(spelling, range_bits: int):
+    """Cuts documents into frames: a row for each hash range of a frame's grams, then one with its documents."""
 
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
@@ -156,19 +195,29 @@ def _frames(spelling):
             for part in slices(batch, "text", FRAME_BYTES):
                 found = [text_words(piece.column("text"), spelling.value) for piece in slices(part, "text", PIECE_BYTES)]
                 word, spelt, sizes = (np.concatenate(x, axis=-1) for x in zip(*found))
+                del found
                 chosen = part.column("chosen").is_valid().to_numpy(zero_copy_only=False)
                 distinct, codes, n = np.unique(word, return_inverse=True, return_counts=True)
                 common = np.argsort(-n, kind="stable")  # small numbers for common words compress well
                 place = np.empty(len(n), np.uint32)
                 place[common] = np.arange(len(n))
-                codes = place[codes]
-                entries = {"entry": np.arange(len(n), dtype=np.int32), "word": distinct[common].view(np.int64), "n": n[common],
-                           "of_target": np.bincount(codes, np.repeat(chosen, sizes)).astype(np.int64),
-                           "spelt_target": np.bincount(codes, spelt[0]).astype(np.float32),
-                           "spelt_background": np.bincount(codes, spelt[1]).astype(np.float32)}
+                codes, words = place[codes], distinct[common]
+                grams = Grams(words, codes, sizes)
+                sent = np.zeros(len(grams.order), SENT)
+                sent["hash"], sent["n"], sent["of_target"] = grams.hashes, grams.counts(), grams.counts(np.repeat(chosen, sizes))
+                for name, costs in zip(("spelt_target", "spelt_background"), spelt):
+                    sent[name][: len(words)] = np.bincount(codes, costs, len(words))
+                sent = sent[grams.order]
+                of_range = (sent["hash"] >> np.uint64(64 - range_bits)).astype(np.int32)
+                sent["hash"][1:] -= sent["hash"][:-1].copy()  # steps are shorter than hashes
+                cuts = np.flatnonzero(np.diff(of_range, prepend=-1, append=-1))
+                sent["hash"][cuts[:-1]] = grams.hashes[grams.order[cuts[:-1]]]
                 held = pa.RecordBatch.from_arrays([part.column("key"), pa.array(chosen), pa.array(sizes)], ["key", "chosen", "sizes"])
-                docs = {"documents": [_stream(held)], "words": [packed(codes)]}
-                for rows, size in ((entries, len(n)), (docs, 1)):
+                ranges = {"range": of_range[cuts[:-1]], "size": np.diff(cuts), "grams": [packed(sent[a:b]) for a, b in zip(cuts, cuts[1:])]}
+                docs = {"size": [len(words)], "grams": [packed(words)], "documents": [_stream(held)], "words": [packed(codes)],
+                        "n": [len(codes)], "of_target": [int(sizes[chosen].sum())]}
+                for rows in (ranges, docs):
+                    size = len(rows["size"])
                     columns = [pa.array(rows[name], t) if name in rows else pa.nulls(size, t) for name, t in FRAME_FIELDS[1:]]
                     yield pa.RecordBatch.from_arrays([pa.array(np.full(size, number)), *columns], schema=pa.schema(FRAME_FIELDS))
                 number += 1
@@ -177,68 +226,90 @@ def _frames(spelling):
 
 
 FRAME_FIELDS = [
-    ("frame", pa.int64()), ("entry", pa.int32()), ("word", pa.int64()), ("n", pa.int64()),
-    ("of_target", pa.int64()), ("spelt_target", pa.float32()), ("spelt_background", pa.float32()),
-    ("documents", pa.binary()), ("words", pa.binary()),
+    ("frame", pa.int64()), ("range", pa.int32()), ("size", pa.int32()), ("grams", pa.binary()),
+    ("documents", pa.binary()), ("words", pa.binary()), ("n", pa.int64()), ("of_target", pa.int64()),
 ]
-FRAME = ("frame long, entry int, word long, n long, of_target long, spelt_target float, "
-         "spelt_background float, documents binary, words binary")
-
-
-def _loss(count: Column, total: float, spelt: Column) -> Column:
-    """The loss in bits of a word that occurs ``count`` times among ``total`` words, smoothed by its spelling's."""
-    unseen = spelt - F.log2(F.lit(SMOOTHING / (total + SMOOTHING)))  # 2^-spelt may be too small for a double
-    return F.when(count > 0, -F.log2((count + SMOOTHING * F.pow(F.lit(2.0), -spelt)) / (total + SMOOTHING))).otherwise(unseen)
-
-
-def word_losses(entries: DataFrame) -> DataFrame:
-    """The losses of each frame's words, from their counts in all frames.
-
+FRAME = "frame long, range int, size int, grams binary, documents binary, words binary, n long, of_target long"
+
+
+def _added_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replaces the counts of each frame's grams by those in all frames; rows come sorted by range."""
+
+    def added(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
+        run = pa.Table.from_batches(rows).combine_chunks().to_batches()[0]
+        sizes = run.column("size").to_numpy()
+        sent = [unpacked(data.as_buffer(), n, SENT) for data, n in zip(run.column("grams"), sizes.tolist())]
+        hashes = np.concatenate([np.cumsum(s["hash"], dtype=np.uint64) for s in sent])
+        distinct, place = np.unique(hashes, return_inverse=True)
+        total = np.zeros(len(distinct), COUNTS)
+        for name in COUNTS.names:
+            total[name] = np.bincount(place, np.concatenate([s[name] for s in sent]), len(distinct))
+        for name in ("spelt_target", "spelt_background"):
+            total[name] /= np.maximum(total["n"], 1)
+        ends = np.cumsum(sizes)
+        data = [packed(total[place[a:b]]) for a, b in zip((ends - sizes).tolist(), ends.tolist())]
+        return run.set_column(run.schema.get_field_index("grams"), "grams", pa.array(data, pa.binary()))
+
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        of_range = batch.column("range").to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(of_range)) + 1).tolist(), len(of_range)]
+        for a, b in zip(cuts, cuts[1:]):
+            if a < b:
+                if held and held[0].column("range")[0].as_py() != of_range[a]:
+                    yield added(held)
+                    held = []
+                held.append(batch.slice(a, b - a))
+    if held:
+        yield added(held)
+
+
+def _smoothed(count: np.ndarray, of: np.ndarray | float, fallback: np.ndarray) -> np.ndarray:
+    """The loss in bits of what occurs ``count`` times among ``of``, smoothed by a loss known without them."""
+    with np.errstate(divide="ignore"):  # 2^-fallback may be too small for a double, its logarithm is not
+        return np.log2(of + SMOOTHING) - np.logaddexp2(np.log2(count), np.log2(SMOOTHING) - fallback)
+
+
+def pair_losses(grams: Grams, counts: np.ndarray, total: int, of_target: int) -> list[np.ndarray]:
+    """The losses of the second word of each pair, from the grams' counts in the corpus.
+
+    The first are the target model's in documents outside the target, the
+    second its losses in target documents, the third the background model's.
     Every word is predicted from all others: its own occurrence does not
-    count. ``own_loss`` is the target model's loss in target documents,
-    ``target_loss`` that in all others. A word's spelling costs what it does
-    on average where the word occurs. A word has one row a frame at most, so
-    one shuffle both adds up its counts and hands them back to the frames.
+    count. A word's spelling costs what it does on average where it occurs.
     """
-    total, of_target = (float(x or 0) for x in entries.agg(F.sum("n"), F.sum("of_target")).first())
-    scale, everywhere = of_target / max(total, 1.0), Window.partitionBy("word")
-    n, t, *spelt = (F.sum(c).over(everywhere) for c in ("n", "of_target", "spelt_target", "spelt_background"))
-    counted = entries.select("frame", "entry", n.alias("n"), t.alias("t"), *[(x / n).alias(c) for x, c in zip(spelt, "ab")])
-    found = {
-        "target_loss": _loss(F.col("t"), of_target, F.col("a")),
-        "own_loss": F.when(F.col("t") > 0, _loss(F.col("t") - 1, of_target, F.col("a"))).otherwise(0.0),  # no target document has it
-        "background_loss": _loss((F.col("n") - 1) * scale, of_target, F.col("b")),
-    }
-    return counted.select("frame", "entry", *[loss.cast("float").alias(name) for name, loss in found.items()])
+    words, contexts, pairs = np.split(counts, [grams.n_words, 2 * grams.n_words + 1])
+    words, contexts = words[grams.second], contexts[grams.first]
 
+    def loss(count, spelt: str) -> np.ndarray:
+        word = _smoothed(count(words), float(of_target), words[spelt].astype(np.float64))
+        return _smoothed(count(pairs), count(contexts), word)
 
-LOSSES = ("target_loss", "own_loss", "background_loss")
+    return [loss(lambda c: c["of_target"].astype(np.float64), "spelt_target"),
+            loss(lambda c: np.maximum(c["of_target"] - 1.0, 0), "spelt_target"),
+            loss(lambda c: (c["n"] - 1.0) * (of_target / max(total, 1)), "spelt_background")]
 
 
-def _score(key: str):
-    """Scores the documents of whole frames; each frame's words come first, in order."""
+def _score(key: str, total: int, of_target: int):
+    """Scores the documents of whole frames; the counts of each frame's grams come first, in order."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, tables = None, []
+        held = []
         for batch in batches:
-            frame = batch.column("frame").to_numpy()
-            cuts = [0, *(np.flatnonzero(np.diff(frame)) + 1).tolist(), len(frame)]
-            for a, b in zip(cuts, cuts[1:]):
-                if a == b:
-                    continue
-                run = batch.slice(a, b - a)
-                if frame[a] != current:
-                    current, tables = frame[a], [np.zeros((len(LOSSES), 0), np.float32)]
-                entries = len(run) - run.column("entry").null_count
-                tables.append(np.stack([run.column(c).slice(0, entries).to_numpy(zero_copy_only=False) for c in LOSSES]))
-                if entries == len(run):
+            for i, (of_range, size) in enumerate(zip(batch.column("range").to_pylist(), batch.column("size").to_pylist())):
+                data = batch.column("grams")[i].as_buffer()
+                if of_range is not None:
+                    held.append(unpacked(data, size, COUNTS))
                     continue
-                keys, chosen, sizes = pa.ipc.open_stream(run.column("documents")[-1].as_buffer()).read_next_batch().columns
+                keys, chosen, sizes = pa.ipc.open_stream(batch.column("documents")[i].as_buffer()).read_next_batch().columns
                 sizes = sizes.to_numpy()
-                ends, codes = np.cumsum(sizes), unpacked(run.column("words")[-1].as_py(), int(sizes.sum()))
-                means = []
-                for losses_of in np.concatenate(tables, axis=1):
-                    sums = np.concatenate([np.zeros(1), np.cumsum(losses_of[codes], dtype=np.float64)])
+                codes = unpacked(batch.column("words")[i].as_buffer(), int(sizes.sum()), np.dtype("<u4"))
+                grams = Grams(unpacked(data, size, np.dtype("<u8")), codes, sizes)
+                counts = np.empty(len(grams.order), COUNTS)
+                counts[grams.order] = np.concatenate(held)
+                held, ends, means = [], np.cumsum(sizes), []
+                for losses_of in pair_losses(grams, counts, total, of_target):
+                    sums = np.concatenate([np.zeros(1), np.cumsum(losses_of[grams.pair])])
                     means.append((sums[ends] - sums[ends - sizes]) / np.maximum(sizes, 1))
                 target, own, background = means
                 target = np.where(chosen.to_numpy(zero_copy_only=False), own, target)
@@ -266,10 +337,12 @@ def score_documents(docs: DataFrame, target: DataFrame, key: str = "doc_id", tex
 
     rows = _with_target(docs, target, key, text)
     kind = rows.schema["key"].dataType.simpleString()
-    frames = rows.mapInArrow(_frames(spelling), FRAME)
-    frames = written(frames, "frames")
-    together = word_losses(frames.where("entry is not null")).unionByName(
-        frames.where("entry is null").select("frame", "documents", "words"), allowMissingColumns=True)
-    ordered = together.repartition("frame").sortWithinPartitions("frame", F.asc_nulls_last("entry"))
-    return ordered.mapInArrow(_score(key), f"`{key}` {kind}, n_tokens long, target_loss double, "
-                                           "background_loss double, difference double")
+    range_bits = max(LEAST_RANGE_BITS, int(everywhere.sum() / RANGE_BYTES).bit_length() + 1)
+    frames = written(rows.mapInArrow(_frames(spelling, range_bits), FRAME), "frames")
+    total, of_target = (int(x or 0) for x in frames.agg(F.sum("n"), F.sum("of_target")).first())
+    ranges = frames.where("range is not null").select("frame", "range", "size", "grams")
+    counted = ranges.repartition("range").sortWithinPartitions("range").mapInArrow(_added_up, ranges.schema)
+    together = counted.unionByName(frames.where("range is null").drop("n", "of_target"), allowMissingColumns=True)
+    ordered = together.repartition("frame").sortWithinPartitions("frame", F.asc_nulls_last("range"))
+    return ordered.mapInArrow(_score(key, total, of_target), f"`{key}` {kind}, n_tokens long, target_loss double, "
+                                                             "background_loss double, difference double")

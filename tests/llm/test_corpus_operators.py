@@ -312,7 +312,7 @@ def test_words_equal_a_loop():
     assert len(names) == len(set(flat)) and [names[w] for w in word.tolist()] == flat
 
 
-def test_losses_equal_a_loop_over_all_words(spark):
+def test_losses_equal_a_loop_over_all_word_pairs(spark):
     rng = random.Random(8)
     texts = [" ".join(rng.choice(["red", "green", "blue", "grey"]) for _ in range(rng.randrange(9))) for _ in range(60)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
@@ -321,18 +321,39 @@ def test_losses_equal_a_loop_over_all_words(spark):
     everywhere, chosen = lm_scoring.count_trigrams(docs, docs.where("doc_id < 20"), "doc_id", "text")
     tables = [lm_scoring.losses(chosen), lm_scoring.losses(everywhere * chosen.sum() / everywhere.sum())]
     found = [lm_scoring.text_words(pa.array([t]), tables)[:2] for t in texts]
-    words = [w.tolist() for w, _ in found]
-    target, background = Counter(w for ws in words[:20] for w in ws), Counter(w for ws in words for w in ws)
-    scale = target.total() / background.total()
+    pairs = [list(zip([None, *w.tolist()], w.tolist())) for w, _ in found]
+
+    def counted(rows):
+        flat = [p for ps in rows for p in ps]
+        return Counter(flat), Counter(a for a, _ in flat), Counter(b for _, b in flat)
+
+    target, background = counted(pairs[:20]), counted(pairs)
+    total = target[2].total()
+    scale = total / background[2].total()
     spelt = [Counter(), Counter()]
     for w, costs in found:
-        for total, row in zip(spelt, costs):
+        for sums, row in zip(spelt, costs):
             for word, cost in zip(w.tolist(), row):
-                total[word] += cost / background[word]
-
-    def loss(word, count, side):
-        return -np.log2((max(count, 0) + 10 * 2.0 ** -spelt[side][word]) / (target.total() + 10))
-
-    for i, ws in enumerate(words):
-        want = [np.mean([loss(w, target[w] - (i < 20), 0) for w in ws]), np.mean([loss(w, (background[w] - 1) * scale, 1) for w in ws])] if ws else [None, None]
-        assert [got[i]["target_loss"], got[i]["background_loss"]] == (pytest.approx(want) if ws else want)
+                sums[word] += cost / background[2][word]
+
+    def loss(pair, counts, side, less, by=1.0):
+        both, before, word = (max(c[x] - less, 0) * by for c, x in zip(counts, (pair, *pair)))
+        alone = (word + 10 * 2.0 ** -spelt[side][pair[1]]) / (total + 10)
+        return -np.log2((both + 10 * alone) / (before + 10))
+
+    for i, ps in enumerate(pairs):
+        want = [np.mean([loss(p, target, 0, i < 20) for p in ps]), np.mean([loss(p, background, 1, 1, scale) for p in ps])] if ps else [None, None]
+        assert [got[i]["target_loss"], got[i]["background_loss"]] == (pytest.approx(want) if ps else want)
+
+
+def test_word_order_counts(spark):
+    rng = random.Random(9)
+    words = [f"w{i}" for i in range(12)]
+    texts = []
+    for i in range(120):
+        start = rng.randrange(12)
+        run = [words[(start + k) % 12] for k in range(24)]
+        texts.append(" ".join(run if i % 2 else run[::-1]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scores = lm_scoring.score_documents(docs, docs.where("doc_id % 2 = 1 and doc_id < 60")).where("doc_id >= 60").collect()
+    assert max(r["difference"] for r in scores if r["doc_id"] % 2) + 0.5 < min(r["difference"] for r in scores if r["doc_id"] % 2 == 0)
