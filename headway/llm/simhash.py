@@ -18,6 +18,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from headway.llm.bk_tree import linked
 from headway.llm.components import connected_components
@@ -62,7 +63,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3, key: str = "doc_id", t
                     [part.column("key"), pa.array(np.array(found, np.uint64).view(np.int64))], names=[key, "print"])
 
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    return rows.mapInArrow(prints, f"`{key}` {rows.schema['key'].dataType.simpleString()}, print long")
+    return rows.mapInArrow(prints, T.StructType([T.StructField(key, rows.schema["key"].dataType), T.StructField("print", T.LongType())]))
 
 
 def _signed(mask: int) -> int:
@@ -127,6 +128,17 @@ def print_links(prints: DataFrame, max_bits: int = 2, shard_prints: int = SHARD_
             return links
 
 
+def _print_groups(named: DataFrame, max_bits: int) -> DataFrame:
+    """Each ``print`` with the smallest key (``component_id``) and the smallest print (``least_print``) of its group."""
+    distinct = named.groupBy("print").agg(F.min("key").alias("first"))
+    components = connected_components(print_links(distinct, max_bits))
+    joined = distinct.join(components, distinct["print"] == components["node"]).select("print", "first", "component")
+    least = joined.groupBy("component").agg(F.min("first").alias("component_id"))
+    moved = joined.join(least, "component").select("print", "component_id", "component")
+    return distinct.join(moved, "print", "left").select(
+        "print", F.coalesce("component_id", "first").alias("component_id"), F.coalesce("component", "print").alias("least_print"))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
                           key: str = "doc_id", text: str = "text") -> DataFrame:
     """The near-duplicate group of every document.
@@ -138,21 +150,21 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
     not read.
     """
     named = written(fingerprints(docs, shingle_words, key, text), "prints").withColumnRenamed(key, "key")
-    distinct = named.groupBy("print").agg(F.min("key").alias("first"))
-    components = connected_components(print_links(distinct, max_bits))
-    joined = distinct.join(components, distinct["print"] == components["node"]).select("print", "first", "component")
-    least = joined.groupBy("component").agg(F.min("first").alias("component_id"))
-    moved = joined.join(least, "component").select("print", "component_id")
-    groups = distinct.join(moved, "print", "left").select("print", F.coalesce("component_id", "first").alias("component_id"))
-    return named.join(groups, "print").select(F.col("key").alias(key), "print", "component_id")
+    return named.join(_print_groups(named, max_bits), "print").select(F.col("key").alias(key), "print", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
                          key: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents with the smallest key of each near-duplicate group, all columns unchanged.
 
-    Rows with equal keys count as one document and stay or go together.
+    Rows with equal keys count as one document and stay or go together. Rows
+    without a key are documents of their own: a group that has no key at all
+    keeps one of them.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_bits, key, text)
-    kept = groups.where(F.col(key) == F.col("component_id")).select(key).distinct()
-    return docs.join(kept, key, "left_semi")
+    named = written(fingerprints(docs, shingle_words, key, text), "prints").withColumnRenamed(key, "key")
+    groups = written(_print_groups(named, max_bits), "groups")
+    kept = named.join(groups, "print").where("key = component_id").select(F.col("key").alias(key)).distinct()
+    keyless = docs.where(F.col(key).isNull()).select(F.struct("*").alias("row"), F.col(text).alias("text"))
+    alone = groups.where("component_id is null and print = least_print").select("print")
+    one_each = fingerprints(keyless, shingle_words, "row", "text").join(alone, "print", "left_semi").groupBy("print").agg(F.first("row").alias("row"))
+    return docs.join(kept, key, "left_semi").unionByName(one_each.select("row.*"))

@@ -357,3 +357,14 @@ def test_word_order_counts(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     scores = lm_scoring.score_documents(docs, docs.where("doc_id % 2 = 1 and doc_id < 60")).where("doc_id >= 60").collect()
     assert max(r["difference"] for r in scores if r["doc_id"] % 2) + 0.5 < min(r["difference"] for r in scores if r["doc_id"] % 2 == 0)
+
+
+def test_documents_without_keys_stay_once_a_group(spark):
+    base = " ".join(f"w{i}" for i in range(400))
+    texts = [(None, base), (None, base), (None, base + " more"), (None, "a text of its own"), (None, "named elsewhere"), (3, "named elsewhere"), (4, "x y")]
+    docs = spark.createDataFrame([(k, t, "s") for k, t in texts], "doc_id long, text string, print string")
+    assert (brute_print(base) ^ brute_print(base + " more")).bit_count() <= 2
+    kept = simhash.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    rows = [(r["doc_id"], r["text"].removesuffix(" more"), r["print"]) for r in kept.collect()]
+    assert sorted(rows, key=str) == sorted([(None, base, "s"), (None, "a text of its own", "s"), (3, "named elsewhere", "s"), (4, "x y", "s")], key=str)
