@@ -20,8 +20,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents of which benchmark passages cover a twentieth or more."""
-    return decontamination.drop_contaminated(docs, table(spark, folder, "benchmark"), window=13, least_share=0.05)
+    """Drops documents of which benchmark passages cover a twentieth or more; cuts passages over 50 words from the others."""
+    benchmark = table(spark, folder, "benchmark")
+    kept = decontamination.drop_contaminated(docs, benchmark, window=13, least_share=0.05)
+    return decontamination.cut_passages(kept, benchmark, window=13, longest=50, least_share=0.05)
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
