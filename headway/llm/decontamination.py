@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -109,36 +109,58 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13, l
 
 
 def cut_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13, longest: int = 50, least_share: float = 0.05,
-                 text: str = "text") -> DataFrame:
+                 text: str = "text", automaton_bytes: int = AUTOMATON_BYTES) -> DataFrame:
     """The documents with benchmark passages cut out of their texts, other columns unchanged.
 
     A passage goes if it covers more than ``longest`` words, or if all
     passages together cover at least ``least_share`` of the document. What
-    stood before and after it is joined by a space.
+    stood before and after it is joined by a space. Benchmarks beyond
+    ``automaton_bytes`` of text are searched in blocks of that size; both
+    limits apply to the passages of all blocks together.
     """
-    for shared in _automata(benchmark, window, "item_id", "text", AUTOMATON_BYTES):
-        def cut(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+    fields = [T.StructField(f.name, f.dataType, True) for f in docs.schema]
+    edges = max(docs.columns, key=len) + " edges"  # longer than any other name
+    blocks = list(_automata(benchmark, window, "item_id", "text", automaton_bytes))
+    for number, shared in enumerate(blocks, 1):
+        def search(batches: Iterator[pa.RecordBatch], shared=shared, first=number == 1, last=number == len(blocks)) -> Iterator[pa.RecordBatch]:
             automaton = _automaton(shared)
             for batch in batches:
-                at = batch.schema.get_field_index(text)
-                texts = [_without(t, automaton, longest, least_share) for t in batch.column(at).to_pylist()]
-                columns = batch.columns
-                columns[at] = pc.cast(pa.array(texts, pa.string()), batch.schema.field(at).type)
-                yield pa.RecordBatch.from_arrays(columns, schema=batch.schema)
-
-        docs = docs.mapInArrow(cut, T.StructType([T.StructField(f.name, f.dataType, True) for f in docs.schema]))
+                texts = batch.column(text).to_pylist()
+                found = [[x for span in automaton.matches(words_of(t))[0] for x in span] for t in texts]
+                if not first:
+                    found = [a + b for a, b in zip(batch.column(edges).to_pylist(), found)]
+                    batch = batch.drop_columns([edges])
+                if last:
+                    at = batch.schema.get_field_index(text)
+                    texts = [_without(t, _merged(zip(f[::2], f[1::2])), longest, least_share) for t, f in zip(texts, found)]
+                    yield batch.set_column(at, batch.schema.field(at), pc.cast(pa.array(texts, pa.string()), batch.schema.field(at).type))
+                else:
+                    yield batch.append_column(edges, pa.array(found, pa.list_(pa.int32())))
+
+        added = [] if number == len(blocks) else [T.StructField(edges, T.ArrayType(T.IntegerType()))]
+        docs = docs.mapInArrow(search, T.StructType(fields + added))
     return docs
 
 
-def _without(text: str | None, automaton: SuffixAutomaton, longest: int, least_share: float) -> str | None:
-    words = words_of(text)
-    spans, _ = automaton.matches(words)
-    share = sum(end - start for start, end in spans) >= least_share * len(words)
-    spans = [s for s in spans if share or s[1] - s[0] > longest]
+def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The spans in ascending order, those that touch or overlap made one."""
+    merged: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if merged and merged[-1][1] >= start:
+            start, end = merged[-1][0], max(end, merged.pop()[1])
+        merged.append((start, end))
+    return merged
+
+
+def _without(text: str | None, spans: list[tuple[int, int]], longest: int, least_share: float) -> str | None:
     if not spans:
         return text
     body = text.encode()
     at = [m.span() for m in re.finditer(rb"[^\x00-\x20]+", body.translate(WORD_BYTES))]
+    share = sum(end - start for start, end in spans) >= least_share * len(at)
+    spans = [s for s in spans if share or s[1] - s[0] > longest]
+    if not spans:
+        return text
     edges = [0, *(x for start, end in spans for x in (at[start][0], at[end - 1][1])), len(body)]
     kept = [body[a:b].decode().strip() for a, b in zip(edges[::2], edges[1::2])]
     return " ".join(k for k in kept if k)

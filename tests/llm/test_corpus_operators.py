@@ -368,3 +368,18 @@ def test_documents_without_keys_stay_once_a_group(spark):
     assert kept.columns == docs.columns
     rows = [(r["doc_id"], r["text"].removesuffix(" more"), r["print"]) for r in kept.collect()]
     assert sorted(rows, key=str) == sorted([(None, base, "s"), (None, "a text of its own", "s"), (3, "named elsewhere", "s"), (4, "x y", "s")], key=str)
+
+
+def test_cuts_do_not_depend_on_the_size_of_benchmark_blocks(spark):
+    items = [" ".join(f"{name}{i}" for i in range(15)) for name in "pqrstu"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    clean = " ".join(f"c{i}" for i in range(470))
+    half = " ".join(f"h{i}" for i in range(235))
+    docs = spark.createDataFrame([
+        (1, f"{items[0]} {clean} {items[1]} {half} {items[2]}"),  # each item alone covers less than a twentieth
+        (2, f"{clean} {clean} {clean} {clean} {' '.join(items)}"),  # one passage of 90 words
+        (3, f"{clean} {items[0]}"), (4, None)], "doc_id long, text string")
+    want = {1: f"{clean} {half}", 2: f"{clean} {clean} {clean} {clean}", 3: f"{clean} {items[0]}", 4: None}
+    for automaton_bytes in (1 << 20, 60):
+        cut = decontamination.cut_passages(docs, benchmark, automaton_bytes=automaton_bytes)
+        assert cut.columns == docs.columns and {r["doc_id"]: r["text"] for r in cut.collect()} == want
