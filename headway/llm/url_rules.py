@@ -8,8 +8,13 @@ same group of addresses holds an explicitly allowed one.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
+from html import unescape
+from html.entities import html5
+from urllib.parse import urljoin
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +26,8 @@ LINK_TAG = r"(?is)<link\b[^>]*\brel\s*=\s*[\"']?canonical\b[^>]*>"
 REFRESH_TAG = r"(?is)<meta\b[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b[^>]*>"
 HREF = r"(?is)\bhref\s*=\s*[\"']?([^\"'\s>]+)"
 REFRESH_URL = r"(?is)\burl\s*=\s*[\"']?([^\"'\s>]+)"
+ENTITY = re.compile(r"&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|([A-Za-z][A-Za-z0-9]*(?:;|(?![A-Za-z0-9=]))))")
+SCHEME = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*:")
 
 
 def url_host(url: Column) -> Column:
@@ -56,20 +63,40 @@ def address(url: Column) -> Column:
     return F.when(url.contains("://"), F.concat(scheme, F.lit("://"), url_host(url), path, query))
 
 
+def decoded(value: str) -> str:
+    """An HTML attribute's value without entities; ``&copy=1`` is a parameter, not a sign."""
+    return ENTITY.sub(lambda m: html5.get(m[1], m[0]) if m[1] else unescape(m[0]), value)
+
+
+def resolved(page: str, target: str) -> str | None:
+    """The full address of a link's target on a page, or None if it has none."""
+    target = decoded(target)
+    if SCHEME.match(target):
+        return target
+    try:
+        return urljoin(page, target)
+    except ValueError:  # such as an open bracket in the host
+        return None
+
+
+def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        full = [resolved(p, t) for p, t in zip(batch.column("page").to_pylist(), batch.column("target").to_pylist())]
+        yield pa.RecordBatch.from_arrays([batch.column("page"), pa.array(full, pa.string())], names=["page", "target"])
+
+
 def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """Edges (a, b) from each page to its canonical address and to the target of its redirect.
 
-    Relative targets are resolved against the page's host when they start
-    with ``/``; other relative targets are left out.
+    HTML entities in targets are decoded, and relative targets resolved
+    against the page's address.
     """
     page, body = F.col(url), F.col(html)
     targets = F.array(F.regexp_extract(F.regexp_extract(body, LINK_TAG, 0), HREF, 1),
                       F.regexp_extract(F.regexp_extract(body, REFRESH_TAG, 0), REFRESH_URL, 1))
-    found = pages.select(page.alias("page"), F.explode(targets).alias("target")).where("target <> ''")
-    to, scheme = F.col("target"), F.regexp_extract("page", ADDRESS, 1)
-    full = (F.when(to.contains("://"), to).when(to.startswith("//"), F.concat(scheme, F.lit(":"), to))
-            .when(to.startswith("/"), F.concat(scheme, F.lit("://"), url_host(F.col("page")), to)))
-    return found.select(address(F.col("page")).alias("a"), address(full).alias("b")).where("a <> b")
+    found = pages.select(page.alias("page"), F.explode(targets).alias("target")).where("target <> '' and page is not null")
+    full = found.mapInArrow(_resolve, "page string, target string")
+    return full.select(address(F.col("page")).alias("a"), address(F.col("target")).alias("b")).where("a <> b")
 
 
 def judge_pages(pages: DataFrame, links: DataFrame, rules: Sequence[tuple[str, str]],

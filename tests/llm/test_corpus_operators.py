@@ -383,3 +383,19 @@ def test_cuts_do_not_depend_on_the_size_of_benchmark_blocks(spark):
     for automaton_bytes in (1 << 20, 60):
         cut = decontamination.cut_passages(docs, benchmark, automaton_bytes=automaton_bytes)
         assert cut.columns == docs.columns and {r["doc_id"]: r["text"] for r in cut.collect()} == want
+
+
+def test_link_targets_are_decoded_and_resolved(spark):
+    page = "http://Ok.org/a/b/page.html?id=1"
+    targets = {
+        "page2.html": "http://ok.org/a/b/page2.html", "../x": "http://ok.org/a/x", "?id=3": "http://ok.org/a/b/page.html?id=3",
+        "./c/../d?u=http://bad.net/": "http://ok.org/a/b/d?u=http://bad.net/", "/e?x=1&amp;y=2": "http://ok.org/e?x=1&y=2",
+        "//Other.org": "http://other.org/", "https://other.org/?a=1&#38;copy=2&copy=3": "https://other.org/?a=1&copy=2&copy=3",
+        "#top": None, "mailto:a@ok.org": None, "//[open": None}
+    for form in ('<link rel="canonical" href="{}">', '<meta http-equiv="refresh" content="0; url={}">'):
+        pages = spark.createDataFrame([(page + f"&n={i}" if t[0] != "?" else page, form.format(t)) for i, t in enumerate(targets)], "url string, html string")
+        assert sorted(r["b"] for r in url_rules.page_links(pages).collect()) == sorted(t for t in targets.values() if t)
+    pages = spark.createDataFrame([(1, "http://ok.org/a/1", '<link rel="canonical" href="2?x=1&amp;y=2">'),
+                                   (2, "http://ok.org/a/2?x=1&y=2", '<link rel="canonical" href="http://bad.net/">')], "page_id long, url string, html string")
+    found = url_rules.judge_pages(pages, url_rules.page_links(pages), RULES).collect()
+    assert [r["verdict"] for r in found] == ["block", "block"]
