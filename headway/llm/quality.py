@@ -85,8 +85,9 @@ def train_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
 
     The sample is the ``max_rows`` labelled keys that come first by hash, of
     which texts over ``max_text_bytes`` are left out, so at most
-    ``max_rows * max_text_bytes / 512`` passages reach the driver. Rows with a
-    NULL label teach nothing.
+    ``max_rows * max_text_bytes / 512`` passages reach the driver. Of documents
+    with equal keys, one teaches each label. Rows with a NULL label teach
+    nothing.
     """
     sample = labels.select(F.col(key).alias("key"), F.col(label).cast("double").alias("label")).where("label is not null")
     sample = sample.orderBy(F.xxhash64("key"), "key", "label").limit(max_rows)
@@ -101,7 +102,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
                                              names=["key", "label", "passages"])
 
     kind = rows.schema["key"].dataType.simpleString()
-    bags = sorted(rows.mapInArrow(describe, f"key {kind}, label double, passages binary").collect(), key=lambda r: (r["key"], r["passages"]))
+    described = rows.mapInArrow(describe, f"key {kind}, label double, passages binary")
+    bags = sorted(described.groupBy("key", "label").agg(F.min("passages").alias("passages")).collect(), key=lambda r: (r["key"], r["passages"]))
     if not bags:
         return None
     passages = [np.frombuffer(r["passages"], np.float32).reshape(-1, N_FEATURES) for r in bags]

@@ -399,3 +399,11 @@ def test_link_targets_are_decoded_and_resolved(spark):
                                    (2, "http://ok.org/a/2?x=1&y=2", '<link rel="canonical" href="http://bad.net/">')], "page_id long, url string, html string")
     found = url_rules.judge_pages(pages, url_rules.page_links(pages), RULES).collect()
     assert [r["verdict"] for r in found] == ["block", "block"]
+
+
+def test_training_sample_is_bounded_when_keys_repeat(spark, monkeypatch):
+    taught = []
+    monkeypatch.setattr(quality.AttentionModel, "fit", lambda self, features, bounds, labels, steps: taught.append(len(labels)))
+    docs = spark.range(300).selectExpr("id % 3 as doc_id", "concat('text ', id) as text")
+    quality.train_quality(docs, spark.createDataFrame([(0, 1), (1, 0)], "doc_id long, quality int"))
+    assert taught == [2]
