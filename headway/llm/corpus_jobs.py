@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headway.llm import decontamination, exact_dedup, language, lm_scoring, mixing, quality, simhash, token_store, tokens, url_rules
+from headway.llm import decontamination, exact_dedup, language, lm_scoring, mixing, quality, simhash, token_store, tokens, toxicity, url_rules
 from headway.llm.shared_tables import new_path
 
 COUNT_TOKENIZER = "byte_bpe_50k.json"
@@ -96,3 +96,11 @@ def in_domain_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How much closer each document is to documents labelled good and not toxic than to the whole corpus."""
     good = table(spark, folder, "labels").where("quality = 1 and toxic = 0")
     return lm_scoring.score_documents(table(spark, folder, "documents"), good)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic every document is and where, learned from four fifths of the labels; the rest measures it."""
+    docs = table(spark, folder, "documents")
+    tagger = toxicity.train_tagger(docs, table(spark, folder, "labels").where(~held_out("doc_id", 5, 0)))
+    scores = toxicity.score_toxicity(docs, tagger)
+    return scores.select("doc_id", held_out("doc_id", 5, 0).alias("held_out"), "score", "predicted", "spans")
