@@ -7,10 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headway.llm import decontamination, exact_dedup, language, lm_scoring, mixing, quality, simhash, token_store, tokens, toxicity, url_rules
+from headway.llm import decontamination, exact_dedup, language, lm_scoring, mixing, quality, simhash, token_alignment, token_store, tokens, toxicity, url_rules
 from headway.llm.shared_tables import new_path
 
 COUNT_TOKENIZER = "byte_bpe_50k.json"
+SENTENCE_MODEL = "piece_bpe_32k.model"
 STORE_TOKENIZER = "word_bpe_49k.json"
 STORE_END_ID = 2
 URL_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
@@ -104,3 +105,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     tagger = toxicity.train_tagger(docs, table(spark, folder, "labels").where(~held_out("doc_id", 5, 0)))
     scores = toxicity.score_toxicity(docs, tagger)
     return scores.select("doc_id", held_out("doc_id", 5, 0).alias("held_out"), "score", "predicted", "spans")
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers align in every document, and how usual their pairs are in the corpus."""
+    return token_alignment.align_tokenizers(table(spark, folder, "documents"), tokenizer_file(COUNT_TOKENIZER), tokenizer_file(SENTENCE_MODEL))
