@@ -14,10 +14,11 @@ once for a batch of texts.
 from __future__ import annotations
 
 import hashlib
+import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from types import SimpleNamespace
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,29 +28,20 @@ from pyspark.sql import functions as F
 
 from headway.llm.shared_tables import written
 from headway.llm.text_batches import slices, utf8_view
-from headway.llm.tokens import PieceEncoder, piece_offsets
+from headway.llm.tokens import piece_offsets
 
 B_BITS = 15  # a link is one number: the first tokenizer's id, then the second's in so many bits
 BLOCK_LINKS = 4_000_000
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
+KEPT_PIECES = 300_000
+KEPT_LINKS = 4_000_000
 MERGE_LINKS = 4_000_000
 
 
-class SentenceModel:
-    """A SentencePiece model behind the calls that ``PieceEncoder`` makes; pieces come with the space before them."""
-
-    def __init__(self, model: bytes):
-        from sentencepiece import SentencePieceProcessor
-
-        self.model = SentencePieceProcessor(model_proto=model)
-
-    def encode_batch_fast(self, pieces: list[str], add_special_tokens: bool) -> list[SimpleNamespace]:
-        return [SimpleNamespace(ids=ids) for ids in self.model.encode([p[1:] for p in pieces], num_threads=1)]
-
-    def token_bytes(self) -> list[bytes]:
-        """The bytes each id stands for: ``<0xHH>`` is one byte, U+2581 a space."""
-        pieces = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
-        return [bytes([int(p[3:5], 16)]) if re.fullmatch("<0x[0-9A-F]{2}>", p) else p.replace("▁", " ").encode() for p in pieces]
+def sentence_token_bytes(model) -> list[bytes]:
+    """The bytes each id of a SentencePiece model stands for: ``<0xHH>`` is one byte, U+2581 a space."""
+    pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())]
+    return [bytes([int(p[3:5], 16)]) if re.fullmatch("<0x[0-9A-F]{2}>", p) else p.replace("▁", " ").encode() for p in pieces]
 
 
 def byte_level_token_bytes(tokenizer) -> list[bytes]:
@@ -75,33 +67,86 @@ def _segment_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([[0], np.cumsum(values, dtype=np.int64)])[bounds])
 
 
+class Rows:
+    """Numbers end to end with the bounds of each row, to which rows can be added."""
+
+    def __init__(self, kind: type):
+        self.values, self.bounds = np.zeros(0, kind), np.zeros(1, np.int64)
+
+    def add(self, values: np.ndarray, sizes: np.ndarray) -> None:
+        self.values = np.concatenate([self.values, values.astype(self.values.dtype)])
+        self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(sizes)])
+
+    def take(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the given rows end to end, and how many each has."""
+        sizes = np.diff(self.bounds)[rows]
+        return self.values[_repeat_ranges(self.bounds[:-1][rows], sizes)], sizes
+
+
 class Aligner:
-    """Two tokenizers and the alignment of their tokens for batches of texts."""
+    """Two tokenizers and the alignment of their tokens for batches of texts.
+
+    The alignments of pieces seen before are kept, up to ``KEPT_PIECES``
+    pieces and ``KEPT_LINKS`` links.
+    """
 
     def __init__(self, tokenizer_json: str, sentence_model: bytes):
-        self.a = PieceEncoder(tokenizer_json)
-        self.a.tokenizer.encode_special_tokens = True  # their strings in a text are plain text
-        self.b = PieceEncoder(tokenizer_json)
-        self.b.tokenizer = SentenceModel(sentence_model)
-        self.bytes_a = pa.array(byte_level_token_bytes(self.a.tokenizer), pa.large_binary())
-        self.bytes_b = pa.array(self.b.tokenizer.token_bytes(), pa.large_binary())
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task a core already
+        from sentencepiece import SentencePieceProcessor
+        from tokenizers import Tokenizer
+
+        self.a, self.b = Tokenizer.from_str(tokenizer_json), SentencePieceProcessor(model_proto=sentence_model)
+        self.a.no_truncation()
+        self.a.no_padding()
+        self.a.encode_special_tokens = True  # their strings in a text are plain text
+        self.bytes_a = pa.array(byte_level_token_bytes(self.a), pa.large_binary())
+        self.bytes_b = pa.array(sentence_token_bytes(self.b), pa.large_binary())
         if len(self.bytes_b) > 1 << B_BITS or len(self.bytes_a) > 1 << 32 - B_BITS:
             raise ValueError("links need vocabularies of at most 131,072 and 32,768 tokens")
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.measures = np.zeros((5, 0), np.int64)  # tokens of either side, groups, links, and 1 for a piece that a side changes
+        self.links, self.groups = Rows(np.uint32), Rows(np.uint8)
 
     @staticmethod
-    def _tokens(encoder: PieceEncoder, token_bytes: pa.Array, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    def _tokens(coded: list[list[int]], token_bytes: pa.Array, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Ids end to end, each id's end (piece number, then bytes in it), ids a piece, and which pieces they reproduce."""
-        coded = encoder._encode(pieces.to_pylist())
-        counts = np.array([len(c) // 4 for c in coded], np.int64)
-        ids = np.frombuffer(b"".join(coded), np.uint32).astype(np.int64)
+        counts = np.fromiter(map(len, coded), np.int64, len(coded))
         bounds = np.concatenate([[0], np.cumsum(counts)])
+        ids = np.fromiter(chain.from_iterable(coded), np.int64, bounds[-1])
         found = token_bytes.take(pa.array(ids))
         joined = pc.binary_join(pa.LargeListArray.from_arrays(pa.array(bounds), found), pa.scalar(b"", pa.large_binary()))
         whole = pc.equal(joined, pieces.cast(pa.large_binary())).to_numpy(zero_copy_only=False)
-        ends = np.cumsum(np.diff(np.frombuffer(found.buffers()[1], np.int64)[found.offset : found.offset + len(found) + 1]))
+        ends = np.cumsum(pc.binary_length(found).to_numpy())
         before = np.concatenate([[0], ends])[bounds[:-1]]
         return ids, (np.repeat(np.arange(len(pieces)), counts) << 32) + ends - np.repeat(before, counts), counts, whole
 
+    def _learn(self, pieces: list[str]) -> None:
+        """Aligns new pieces, each with the space before it, and keeps the result."""
+        n, column = len(pieces), pa.array(pieces, pa.large_string())
+        coded_a = [e.ids for e in self.a.encode_batch_fast(pieces, add_special_tokens=False)]
+        ids_a, end_a, n_a, whole_a = self._tokens(coded_a, self.bytes_a, column)
+        ids_b, end_b, n_b, whole_b = self._tokens(self.b.encode([p[1:] for p in pieces], num_threads=1), self.bytes_b, column)
+        whole = whole_a & whole_b
+        keep_a, keep_b = np.repeat(whole, n_a), np.repeat(whole, n_b)
+        ids_a, end_a, ids_b, end_b = ids_a[keep_a], end_a[keep_a], ids_b[keep_b], end_b[keep_b]
+        n_a, n_b = n_a * whole, n_b * whole
+
+        # between two neighbouring ends of either side lies the overlap of one pair of tokens
+        cuts = np.sort(np.concatenate([end_a, end_b]), kind="stable")
+        cuts = cuts[np.diff(cuts, prepend=-1) > 0]
+        at_a, at_b = np.searchsorted(end_a, cuts), np.searchsorted(end_b, cuts)
+        common = cuts[(end_a[at_a] == cuts) & (end_b[at_b] == cuts)]
+        n_link, n_group = (np.bincount(c >> 32, minlength=n) for c in (cuts, common))
+        groups, group_ends = self._group_texts(ids_a, end_a, ids_b, end_b, common)
+        group_sizes = np.diff(np.concatenate([[0], group_ends])[np.concatenate([[0], np.cumsum(n_a + n_b)])])
+        self.known.update(zip(pieces, range(len(self.known), len(self.known) + n)))
+        self.measures = np.concatenate([self.measures, np.stack([n_a, n_b, n_group, n_link, ~whole])], axis=1)
+        self.links.add(ids_a[at_a] << B_BITS | ids_b[at_b], n_link)
+        self.groups.add(groups, group_sizes)
+
     def align(self, texts: pa.Array) -> dict[str, np.ndarray | list]:
         """Measures and links of each text, read with a space before it; texts that a side can't reproduce have no tokens.
 
@@ -113,39 +158,27 @@ class Aligner:
         starts = piece_offsets(body, offsets)
         pieces = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(body)))
         pieces, bounds = pieces.dictionary_encode(), np.searchsorted(starts, offsets)
-        used = pieces.indices.to_numpy().astype(np.int64)
-        n = len(pieces.dictionary)
-        ids_a, end_a, n_a, whole_a = self._tokens(self.a, self.bytes_a, pieces.dictionary)
-        ids_b, end_b, n_b, whole_b = self._tokens(self.b, self.bytes_b, pieces.dictionary)
-        whole = whole_a & whole_b
-        keep_a, keep_b = np.repeat(whole, n_a), np.repeat(whole, n_b)
-        ids_a, end_a, ids_b, end_b = ids_a[keep_a], end_a[keep_a], ids_b[keep_b], end_b[keep_b]
-        n_a, n_b = n_a * whole, n_b * whole
-
-        # between two neighbouring ends of either side lies the overlap of one pair of tokens
-        cuts = np.union1d(end_a, end_b)
-        at_a, at_b = np.searchsorted(end_a, cuts), np.searchsorted(end_b, cuts)
-        link = ids_a[at_a] << B_BITS | ids_b[at_b]
-        common = cuts[(end_a[at_a] == cuts) & (end_b[at_b] == cuts)]
-        n_link, n_group = (np.bincount(c >> 32, minlength=n) for c in (cuts, common))
-        groups, group_ends = self._group_texts(ids_a, end_a, ids_b, end_b, common)
-        group_starts = np.concatenate([[0], group_ends])[np.concatenate([[0], np.cumsum(n_a + n_b)])]
-
-        good = _segment_sums(~whole[used], bounds) == 0
-        good &= pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False) > 0
-        result = {name: _segment_sums(c[used], bounds) * good for name, c in
-                  (("n_a", n_a), ("n_b", n_b), ("n_groups", n_group), ("n_links", n_link))}
-        size = np.diff(group_starts)[used]
-        text = groups[_repeat_ranges(group_starts[:-1][used], size)].tobytes()
-        ends = np.concatenate([[0], np.cumsum(size)])[bounds]
-        result["groups"] = [text[a : b - 1] if ok else b"" for a, b, ok in zip(ends, ends[1:], good)]
-
-        first = np.cumsum(n_link) - n_link
-        owner = np.repeat(np.repeat(np.arange(len(texts)), np.diff(bounds)), n_link[used])
-        links = owner << 32 | link[_repeat_ranges(first[used], n_link[used])]
-        links, times = np.unique(links[good[owner]], return_counts=True)
+        names = [p or " " for p in pieces.dictionary.to_pylist()]  # a text that is NULL is empty here, and has no tokens below
+        if len(self.known) > KEPT_PIECES or len(self.links.values) > KEPT_LINKS:
+            self._forget()
+        if new := [p for p in dict.fromkeys(names) if p not in self.known]:
+            self._learn(new)
+        used = np.fromiter(map(self.known.__getitem__, names), np.int64, len(names))[pieces.indices.to_numpy()]
+
+        *measures, changed = (_segment_sums(m[used], bounds) for m in self.measures)
+        good = (changed == 0) & (pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False) > 0)
+        result = {name: m * good for name, m in zip(MEASURES, measures)}
+        text, sizes = self.groups.take(used)
+        ends, text = np.concatenate([[0], np.cumsum(sizes)])[bounds].tolist(), memoryview(text)
+        result["groups"] = [text[a : b - 1] if ok else text[:0] for a, b, ok in zip(ends, ends[1:], good.tolist())]
+
+        links, sizes = self.links.take(used)
+        owner = np.repeat(np.arange(len(texts)), _segment_sums(sizes, bounds))
+        links = np.sort((owner << 32 | links)[good[owner]])
+        first = np.flatnonzero(np.diff(links, prepend=-1))
+        links, times = links[first], np.diff(first, append=len(links))
         result["link_bounds"] = np.searchsorted(links >> 32, np.arange(len(texts) + 1))
-        return result | {"links": (links & 0xFFFFFFFF).astype(np.uint32), "times": times.astype(np.uint32)}
+        return result | {"links": links.astype(np.uint32), "times": times.astype(np.uint32)}
 
     @staticmethod
     def _group_texts(ids_a, end_a, ids_b, end_b, common) -> tuple[np.ndarray, np.ndarray]:
@@ -207,7 +240,7 @@ def align_texts(docs: DataFrame, tokenizer_path: str, sentence_model_path: str,
             for part in slices(batch, "text", SLICE_BYTES):
                 found = both.align(part.column("text"))
                 at = found["link_bounds"]
-                digests = [hashlib.sha256(g).hexdigest() if g else "" for g in found["groups"]]
+                digests = [hashlib.sha256(g).hexdigest() if len(g) else "" for g in found["groups"]]
                 packed = [pack_links(found["links"][a:b], found["times"][a:b]) for a, b in zip(at, at[1:])]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("digest"), part.column("copies"), *(pa.array(found[c], pa.int64()) for c in MEASURES),
