@@ -90,7 +90,7 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def language_mix_rates(spark: SparkSession, folder: str) -> DataFrame:
     """How often to use each document so that languages get their shares of the corpus's tokens."""
     docs = table(spark, folder, "documents")
-    return mixing.mix(docs, docs, "lang", LANGUAGE_SHARES)
+    return mixing.mix(docs, docs, "lang", LANGUAGE_SHARES, tokenizer_file(COUNT_TOKENIZER))
 
 
 def in_domain_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,11 +24,13 @@ LETTERS = np.array([c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128
 
 def gram_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The buckets of all trigrams end to end, and where each text's trigrams start, with the end."""
-    padded = pc.binary_join_element_wise("", pc.fill_null(texts, ""), " ", " ")
+    padded = pc.binary_join_element_wise("", pc.fill_null(texts, ""), "", " ")
     body, offsets = utf8_view(padded)
     code = LETTERS[body]
     grams = code[:-2] * np.uint32(0x9E3779B1) + code[1:-1] * np.uint32(0x85EBCA6B) + code[2:] * np.uint32(0xC2B2AE35)
-    return grams >> np.uint32(18), np.minimum(offsets, len(grams))
+    inside = np.ones(len(body), bool)  # the last two bytes of a text begin no trigram of its own
+    inside[offsets[1:] - 1] = inside[offsets[1:] - 2] = False
+    return (grams >> np.uint32(18))[inside[:-2]], offsets - 2 * np.arange(len(offsets))
 
 
 def count_grams(labelled: DataFrame, label: str, text: str) -> dict[str, np.ndarray]:

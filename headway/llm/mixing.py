@@ -22,17 +22,21 @@ from pyspark.sql import functions as F
 from headway.llm.grams import count_grams, evidence
 from headway.llm.shared_tables import written
 from headway.llm.text_batches import slices
+from headway.llm.tokens import piece_encoder
 
 MAX_STEPS = 25
 TOLERANCE = 1e-4
 
 
-def domain_posteriors(docs: DataFrame, labelled: DataFrame, domain: str, key: str = "doc_id", text: str = "text") -> tuple[DataFrame, list[str]]:
-    """The key, ``n_tokens`` (words between white space) and ``p``, a probability for each domain, of every document.
+def domain_posteriors(docs: DataFrame, labelled: DataFrame, domain: str, tokenizer_path: str, key: str = "doc_id",
+                      text: str = "text") -> tuple[DataFrame, list[str]]:
+    """The key, ``n_tokens`` (of the tokenizer at that path) and ``p``, a probability for each domain, of every document.
 
     Learns from all rows of ``labelled`` (columns ``domain`` and ``text``)
     with a domain. Also returns the domains in the order of ``p``.
     """
+    with open(tokenizer_path, encoding="utf-8") as f:
+        tokenizer_json = f.read()
     counts = count_grams(labelled, domain, text)
     names = list(counts)
     weights = [np.log((c + 0.5) / (c.sum() + 0.5 * len(c))).astype(np.float32) for c in counts.values()]
@@ -45,9 +49,9 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, domain: str, key: st
                 logits = 8 * sums / (n + 8)[:, None]  # of the mean trigram: a mixed text keeps a mixed membership
                 odds = np.exp(logits - logits.max(axis=1, keepdims=True, initial=-np.inf))
                 p = odds / odds.sum(axis=1, keepdims=True)
-                words = [len(t.split()) for t in texts.to_pylist()]
+                n_tokens = piece_encoder(tokenizer_json, True).counts(texts)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("key"), pa.array(words, pa.int64()), pa.array(list(p), pa.list_(pa.float64()))],
+                    [part.column("key"), pa.array(n_tokens), pa.array(list(p), pa.list_(pa.float64()))],
                     names=[key, "n_tokens", "p"])
 
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
@@ -98,14 +102,14 @@ def fit_rates(posteriors: DataFrame, domains: list[str], targets: Mapping[str, f
     return posteriors.withColumn("rate", _rates(steps, least))
 
 
-def mix(docs: DataFrame, labelled: DataFrame, domain: str, targets: Mapping[str, float], least: float = 0.0,
-        key: str = "doc_id", text: str = "text") -> DataFrame:
+def mix(docs: DataFrame, labelled: DataFrame, domain: str, targets: Mapping[str, float], tokenizer_path: str,
+        least: float = 0.0, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rate of every document: the key, ``n_tokens``, ``membership`` (domain to probability) and ``rate``.
 
     One row per input row. NULL texts are empty and have no tokens. Without
     labelled documents every rate is 1.
     """
-    posteriors, domains = domain_posteriors(docs, labelled, domain, key, text)
+    posteriors, domains = domain_posteriors(docs, labelled, domain, tokenizer_path, key, text)
     fitted = fit_rates(written(posteriors, "posteriors"), domains, targets, least)
     names = F.array(*map(F.lit, domains)).cast("array<string>")
     return fitted.select(key, "n_tokens", F.map_from_arrays(names, "p").alias("membership"), "rate")

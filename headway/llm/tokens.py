@@ -22,14 +22,17 @@ from headway.llm.text_batches import slices, utf8_view
 MEMO_PIECES = 400_000
 MEMO_PIECE_CHARS = 64
 ENCODE_CHARS = 1 << 18
+CLASS = np.array([1 if 97 <= c | 32 <= 122 else 2 if c in b"!,.:;?" else 0 for c in range(256)], np.uint8)
 
 
-def piece_offsets(body: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def piece_offsets(body: np.ndarray, offsets: np.ndarray, marks: bool = False) -> np.ndarray:
     """Where the pieces start, with the end of the last: at text starts and before safe spaces.
 
     A space is safe between two visible characters. White space beyond ASCII
     starts with the bytes C2, E1, E2 or E3; a space next to a character that
-    starts so is left inside its piece.
+    starts so is left inside its piece. With ``marks``, for tokenizers whose
+    tokens hold letters or punctuation but never both, pieces also end
+    between an ASCII letter and one of ``!,.:;?``.
     """
     at = np.flatnonzero(body == 32)
     at = at[(at > 2) & (at < len(body) - 1)]
@@ -37,7 +40,11 @@ def piece_offsets(body: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     wide_after = (after == 0xC2) | ((after >= 0xE1) & (after <= 0xE3))
     wide_before = (last >= 0x80) & ((second == 0xC2) | ((third >= 0xE1) & (third <= 0xE3)))
     plain = (after > 32) & (after != 0x7F) & (last > 32) & (last != 0x7F)
-    return np.union1d(offsets, at[plain & ~wide_after & ~wide_before])
+    cuts = [offsets, at[plain & ~wide_after & ~wide_before]]
+    if marks:
+        cuts.append(np.flatnonzero((CLASS[body[:-1]] == 1) & (CLASS[body[1:]] == 2)) + 1)
+    cuts = np.sort(np.concatenate(cuts), kind="stable")
+    return cuts[np.diff(cuts, prepend=-1) > 0]
 
 
 class PieceEncoder:
@@ -77,7 +84,7 @@ class PieceEncoder:
 
     def _pieces(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         body, offsets = utf8_view(texts)
-        starts = piece_offsets(body, offsets)
+        starts = piece_offsets(body, offsets, marks=True)
         pieces = pa.LargeStringArray.from_buffers(
             len(starts) - 1, pa.py_buffer(starts.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(body)))
         return pieces.dictionary_encode(), np.searchsorted(starts, offsets)

@@ -18,11 +18,12 @@ from headway.llm import (decontamination, exact_dedup, language, lm_scoring, mix
                          tokens, url_rules)
 from headway.llm.bk_tree import Forest, linked
 from headway.llm.components import connected_components
+from headway.llm.grams import gram_buckets
 from headway.llm.id_coder import decode_block, encode_block
 from headway.llm.shared_tables import new_path
 
 ODD_TEXTS = [None, "", " ", "a  b ", " lead", "x　 y é à b", "<|endoftext|> hi <|endoftext|>there", "it's  \n\n ok \t x",
-             "word " * 3000, "y" * 4000, "word, word!", "a  b "]
+             "word " * 3000, "y" * 4000, "word, word! it's. 'll. Ok...no?! e.g. a:b", "a  b "]
 SCHEMA = "doc_id long, text string, lang string, n_tokens int, score string, print string, key string"
 
 
@@ -230,6 +231,16 @@ def test_exact_duplicates_equal_grouping(odd, empty):
     assert exact_dedup.exact_duplicates(empty).count() == 0
 
 
+def test_trigrams_of_a_text_do_not_depend_on_the_next_text():
+    texts = [None, "", "a", "ab", "the end", "é"]
+    alone = [gram_buckets(pa.array([t], pa.string()))[0].tolist() for t in texts]
+    assert [len(g) for g in alone] == [len((t or "").encode()) for t in texts]
+    for order in (texts, texts[::-1]):
+        buckets, bounds = gram_buckets(pa.array(order, pa.string()))
+        found = [buckets[a:b].tolist() for a, b in zip(bounds, bounds[1:])]
+        assert found == (alone if order is texts else alone[::-1])
+
+
 def test_language_of_held_out_texts(spark, odd, empty):
     rng, letters = random.Random(5), {"aa": "abcde", "bb": "fghij", "cc": "klmno"}
     rows = [(i, made_up_words(rng, letters[lang], 30), lang) for i, lang in enumerate(list(letters) * 40)]
@@ -267,12 +278,12 @@ def test_rates_meet_domain_targets(spark, odd, empty):
     rows = [(i, made_up_words(rng, "abcde" if i % 4 else "fghij", 20 + i % 50), "x" if i % 4 else "y") for i in range(400)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     for least, targets in ((0.0, {"x": 0.5, "y": 0.5}), (1.0, {"x": 0.5, "y": 0.5}), (0.0, {"y": 1.0})):
-        rates = mixing.mix(docs, docs, "lang", targets, least)
+        rates = mixing.mix(docs, docs, "lang", targets, tokenizer("byte_bpe_50k.json"), least)
         got = rates.selectExpr("sum(n_tokens * rate * membership['x']) x", "sum(n_tokens * rate * membership['y']) y", "min(rate) least").first()
         assert got["x"] / (got["x"] + got["y"]) == pytest.approx(targets.get("x", 0), abs=0.01) and got["least"] >= least
-    copies = mixing.apply_rates(docs, mixing.mix(docs, docs, "lang", {"x": 0.5, "y": 0.5}, 1.0))
+    copies = mixing.apply_rates(docs, mixing.mix(docs, docs, "lang", {"x": 0.5, "y": 0.5}, tokenizer("byte_bpe_50k.json"), 1.0))
     assert copies.columns == docs.columns and copies.select("doc_id").distinct().count() == 400 < copies.count()
-    plain = mixing.mix(odd, empty, "lang", {"x": 1.0})
+    plain = mixing.mix(odd, empty, "lang", {"x": 1.0}, tokenizer("byte_bpe_50k.json"))
     assert plain.where("rate = 1").count() == odd.count()
     assert mixing.apply_rates(odd, plain).count() == odd.count()
 
