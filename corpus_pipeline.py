@@ -28,7 +28,7 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def mix_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeats documents so that languages get their shares of the tokens; every document stays at least once."""
-    return mixing.apply_rates(docs, mixing.mix(docs, docs, "lang", LANGUAGE_SHARES, least=1.0))
+    return mixing.apply_rates(docs, mixing.mix(docs, docs, "lang", LANGUAGE_SHARES, tokenizer_file(STORE_TOKENIZER), least=1.0))
 
 
 def store_token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
