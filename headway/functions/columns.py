@@ -27,9 +27,9 @@ UNKNOWN_LABEL = "Unknown"
 LEGACY_PI = 3.14159
 
 # Strict wall-clock text: hour 00-23, minute 00-59.
-STRICT_CLOCK = r"^([01][0-9]|2[0-3]):[0-5][0-9]$"
+STRICT_CLOCK = r"^([01][0-9]|2[0-3]):[0-5][0-9]\z"
 # Service day text such as 06/Mar/23 (two-digit day and year).
-SERVICE_DAY_PATTERN = r"^[0-9]{2}/[A-Za-z]{3}/[0-9]{2}$"
+SERVICE_DAY_PATTERN = r"^[0-9]{2}/[A-Za-z]{3}/[0-9]{2}\z"
 
 
 def _col(c) -> Column:

@@ -213,23 +213,23 @@ def load_packed(packed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 # A number in a series text list: optional sign, digits with optional fraction
 # (or a leading-dot fraction), optional exponent; or nan in any case.
-SERIES_NUMBER = r"^\s*(?:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|[nN][aA][nN])\s*$"
+SERIES_NUMBER = r"^ *(?:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|[nN][aA][nN]) *\z"
 
 
 def parse_series_text(df: DataFrame, col: str = "target") -> DataFrame:
     """Parses bracketed number lists of any length into ``array<double>`` plus a ``valid`` flag.
 
     A text is valid when it is bracketed and every part between commas is a
-    number; ``nan`` becomes a NULL element and ``[]`` an empty array. Invalid
+    number, with nothing but spaces around it; ``nan`` becomes a NULL element and ``[]`` an empty array. Invalid
     texts give a NULL array.
     """
-    text = F.regexp_replace(F.col(col), r"^\s+|\s+$", "")
+    text = F.trim(F.col(col))
     inner = F.substring(text, F.lit(2), F.length(text) - 2)
-    empty = inner.rlike(r"^\s*$")
+    empty = F.trim(inner) == ""
     parts = F.split(inner, ",")
     bracketed = text.startswith("[") & text.endswith("]") & (F.length(text) >= 2)
     valid = F.coalesce(bracketed & (empty | F.forall(parts, lambda x: x.rlike(SERIES_NUMBER))), F.lit(False))
-    number = lambda x: F.when(F.lower(F.trim(x)) != "nan", F.regexp_replace(x, r"\s", "").try_cast("double"))
+    number = lambda x: F.when(F.lower(F.trim(x)) != "nan", F.trim(x).try_cast("double"))
     parsed = F.when(valid, F.when(empty, F.array().cast("array<double>")).otherwise(F.transform(parts, number)))
     return df.withColumn("valid", valid).withColumn(col, parsed)
 

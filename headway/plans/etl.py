@@ -24,6 +24,9 @@ FEATURE_SCHEMA = T.StructType([T.StructField(n, _TYPES[t], True) for n, t in FEA
 # Columns a model row must have filled (categories may be NULL: their own level).
 MODEL_REQUIRED = ["transit_stop_sequence", *SCALED_COLUMNS, "lateness_minutes"]
 
+# A trip: one run of a route variant on a service day.
+TRIP = ("calendar_date", "route_variant", "trip_code")
+
 SAMPLE_SIZES = (10_000, 50_000, 100_000)
 
 
@@ -51,23 +54,17 @@ def prepare_stop_events(spark: SparkSession, base_dir: str) -> DataFrame:
 def export_stratified_samples(spark: SparkSession, base_dir: str, sizes=SAMPLE_SIZES, seed: int = 42) -> DataFrame:
     """Writes one proportional sample per size and returns all of them with ``sample_size``.
 
-    The cleaned rows are counted once; each sample is then a single filter on
-    a per-row hash draw, so the three samples cost three narrow scans.
+    The cleaned rows are counted without numbering them; one pass then draws
+    all samples and writes each to its own folder.
     """
+    total = cleaned_stop_events(spark, base_dir).count()
     rows = cleaned_stop_events(spark, base_dir, keep=("row_id",))
-    total = rows.count()
-    out = None
-    for size in sizes:
-        sample = sampling.stratified_sample(rows, size, total, seed).select(
-            *FEATURES, F.lit(size).cast("int").alias("sample_size")
-        )
-        path = output_path(spark, "samples", f"sample_size={size}")
-        sample.drop("sample_size").write.mode("overwrite").parquet(path)
-        written = spark.read.schema(FEATURE_SCHEMA).parquet(path).select(
-            *FEATURES, F.lit(size).cast("int").alias("sample_size")
-        )
-        out = written if out is None else out.unionByName(written)
-    return out
+    drawn = F.filter(F.array(*[F.when(sampling.in_sample(size, total, seed), F.lit(size)) for size in sizes]), F.isnotnull)
+    samples = rows.select(*FEATURES, F.explode(drawn).alias("sample_size"))
+    path = output_path(spark, "samples")
+    samples.write.mode("overwrite").partitionBy("sample_size").parquet(path)
+    schema = T.StructType([*FEATURE_SCHEMA.fields, T.StructField("sample_size", T.IntegerType())])
+    return spark.read.schema(schema).parquet(path).select(*FEATURES, "sample_size")
 
 
 def model_rows(spark: SparkSession, base_dir: str, keep=("row_id",)) -> DataFrame:
@@ -80,6 +77,13 @@ def train_test_split(spark: SparkSession, base_dir: str, seed: int = 42) -> Data
     return sampling.train_test_split(model_rows(spark, base_dir), 0.3, seed).select(*FEATURES, "split")
 
 
+def hold_out_whole_trips(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
+    """Model rows with 30% of the trips, to the trip, held out as 'test'; a trip's stops all share its split."""
+    rows = model_rows(spark, base_dir, keep=("trip_code",))
+    split = sampling.hold_out_groups(rows, TRIP, 0.3, seed)
+    return split.select(*FEATURES, "trip_code", "split")
+
+
 def assign_folds(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
     """Training rows with a reproducible fold number 0..4."""
     split = sampling.train_test_split(model_rows(spark, base_dir), 0.3, seed)

@@ -10,8 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from headway.operators import analytics as A
+from headway.operators import service
 from headway.operators import stats as S
+from headway.operators.bootstrap import rank_confidence
+from headway.operators.daily_summaries import summarize_days, trailing_summary
 from headway.plans.inputs import cleaned_stop_events
+from headway.plans.workspace import output_path
 
 
 def delay_by_route(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -220,3 +224,33 @@ def stop_delay_hotspots(spark: SparkSession, base_dir: str) -> DataFrame:
 def segment_delay_gain(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where buses lose time: change in delay between neighbouring stops of a trip."""
     return A.segment_delay_gain(cleaned_stop_events(spark, base_dir, keep=("trip_code",)))
+
+
+LOAD_SHARES = {"low": 0.25, "medium": 0.5, "high": 0.75}
+
+
+def route_load_factors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean passenger load per route, to find routes that need larger or more frequent buses."""
+    return service.load_factors(cleaned_stop_events(spark, base_dir), LOAD_SHARES)
+
+
+def excess_waiting_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much longer passengers wait than the timetable implies because buses run unevenly."""
+    return service.excess_waiting_time(cleaned_stop_events(spark, base_dir))
+
+
+def retime_routes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A timetable shift per route variant and hour from the earlier weeks, tested on the end-of-year week."""
+    return service.retime(cleaned_stop_events(spark, base_dir), test_batch="eoy")
+
+
+def route_ranking_confidence(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
+    """Bootstrap intervals of each route's mean delay, and how often it ranks among the worst 20."""
+    return rank_confidence(cleaned_stop_events(spark, base_dir, keep=("trip_code",)), top=20, seed=seed)
+
+
+def trailing_week_delay_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delay quantiles and distinct stops per route over every trailing week, from stored daily summaries."""
+    path = output_path(spark, "daily_summaries")
+    summarize_days(cleaned_stop_events(spark, base_dir)).write.mode("overwrite").parquet(path)
+    return trailing_summary(spark.read.parquet(path), days=7)

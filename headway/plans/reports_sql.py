@@ -430,6 +430,40 @@ GROUP BY 1, 2, 3
 )""")
 
 
+ROUTE_LOAD_FACTORS = with_cleaned("""
+SELECT route, count(*) AS rows, count(share) AS load_rows, avg(share) AS mean_load, avg(share * total_capacity) AS mean_passengers,
+       count(*) FILTER (WHERE capacity_bucket = 'high') / nullif(count(share), 0) AS share_high,
+       avg(lateness_minutes) FILTER (WHERE capacity_bucket = 'high') - avg(lateness_minutes) FILTER (WHERE capacity_bucket = 'low') AS high_low_gap
+FROM loads GROUP BY route
+""", """loads AS (SELECT *, CASE capacity_bucket WHEN 'low' THEN 0.25 WHEN 'medium' THEN 0.5 WHEN 'high' THEN 0.75 END::DOUBLE AS share
+  FROM cleaned)""")
+
+EXCESS_WAITING_TIME = with_cleaned("""
+SELECT route_variant, direction, count(planned) AS gaps, sum(planned * planned) / nullif(2 * sum(planned), 0) AS scheduled_wait,
+       sum(driven * driven) / nullif(2 * sum(driven), 0) AS actual_wait,
+       sum(driven * driven) / nullif(2 * sum(driven), 0) - sum(planned * planned) / nullif(2 * sum(planned), 0) AS excess_wait
+FROM gaps GROUP BY 1, 2 HAVING count(planned) > 0
+""", """visits AS (SELECT DISTINCT route_variant, direction, transit_stop, timetable_time, lateness_minutes,
+    epoch(timetable_time) / 60 AS t, epoch(timetable_time) / 60 + lateness_minutes AS a FROM cleaned
+  WHERE route_variant IS NOT NULL AND direction IS NOT NULL AND transit_stop IS NOT NULL AND timetable_time IS NOT NULL
+    AND abs(lateness_minutes) < 60)""",
+"""gaps AS (SELECT route_variant, direction, t - lag(t) OVER (stop ORDER BY t) AS planned, a - lag(a) OVER (stop ORDER BY a) AS driven
+  FROM visits WINDOW stop AS (PARTITION BY route_variant, direction, transit_stop, CAST(timetable_time AS DATE)))""")
+
+RETIME_ROUTES = with_cleaned("""
+SELECT route_variant, hour, fit_rows, shift, count(m) AS test_rows,
+       avg(CAST(m > -1 AND m <= 1 AS INT)) AS on_time_before, avg(CAST(m - shift > -1 AND m - shift <= 1 AS INT)) AS on_time_after,
+       avg(abs(m)) AS mae_before, avg(abs(m - shift)) AS mae_after
+FROM best LEFT JOIN (SELECT route_variant, hour, m FROM known WHERE dataset = 'eoy') USING (route_variant, hour)
+GROUP BY ALL
+""", """known AS (SELECT route_variant, CAST(hour(timetable_time) AS INT) AS hour, lateness_minutes AS m, dataset FROM cleaned
+  WHERE route_variant IS NOT NULL AND timetable_time IS NOT NULL AND lateness_minutes IS NOT NULL AND dataset IS NOT NULL)""",
+"""costs AS (SELECT route_variant, hour, CAST(s AS INT) AS s, count(*) AS fit_rows, sum(abs(m - s)) AS cost
+  FROM known, range(-60, 61) r(s) WHERE dataset <> 'eoy' GROUP BY 1, 2, 3)""",
+"""best AS (SELECT route_variant, hour, fit_rows, s AS shift FROM costs
+  QUALIFY row_number() OVER (PARTITION BY route_variant, hour ORDER BY cost, abs(s)) = 1)""")
+
+
 def all_sql() -> dict[str, str]:
     """Query name to DuckDB SQL for every report stated in SQL."""
     return {
@@ -469,4 +503,7 @@ def all_sql() -> dict[str, str]:
         "delay_by_depot": DELAY_BY_DEPOT,
         "stop_delay_hotspots": STOP_DELAY_HOTSPOTS,
         "segment_delay_gain": SEGMENT_DELAY_GAIN,
+        "route_load_factors": ROUTE_LOAD_FACTORS,
+        "excess_waiting_time": EXCESS_WAITING_TIME,
+        "retime_routes": RETIME_ROUTES,
     }
