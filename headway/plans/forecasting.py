@@ -9,8 +9,10 @@ from headway.functions.columns import tail_values
 from headway.operators import analytics as A
 from headway.operators import forecast as FC
 from headway.operators import forecast_eval as FE
+from headway.operators import quantile_forecaster as QF
 from headway.operators import series as TS
 from headway.operators import stats as ST
+from headway.operators.predictors import forecast_with_best
 from headway.plans.inputs import cleaned_stop_events
 from headway.plans.workspace import output_path
 from headway.sources.series import read_external_forecasts, read_series_packed
@@ -134,3 +136,27 @@ def compare_forecasters(spark: SparkSession, base_dir: str) -> DataFrame:
         "item_id", "model", F.col("cutoff").alias("forecast_start"), "history", F.col("forecast").alias("_q"),
         F.col("actuals").alias("_y")))
     return FE.evaluate(scored)
+
+
+def choose_forecaster_per_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forecasts the next 12 values of each series with the predictor that did best on its own last 12, and saves them."""
+    series, _ = TS.load_packed(read_series_packed(spark, table_path(base_dir, "series_packed")))
+    starts = series.select("item_id", "start_time")
+    rows = forecast_with_best(series).join(starts, "item_id").select(
+        "item_id", "step", TS.add_minutes("start_time", TS.BIN_MINUTES * (F.col("length") + F.col("step") - 1)).alias("bin_start"),
+        "model", "forecast", "backtest_mae")
+    path = output_path(spark, "forecasts", "best_per_series")
+    rows.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def train_quantile_forecaster(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trains one forecaster on the quantile loss of all training series, stores it and scores it next to the last value."""
+    series = _split_series(spark, base_dir)
+    windows = TS.training_windows(series, 96, 12, 60).join(series.select("item_id", "split"), "item_id")
+    path = output_path(spark, "forecasters", "quantile")
+    QF.describe_windows(windows).write.mode("overwrite").parquet(f"{path}/windows")
+    described = spark.read.parquet(f"{path}/windows")
+    weights = QF.fit_quantiles(described.where("split = 'train'"))
+    QF.weights_table(spark, weights).write.mode("overwrite").parquet(f"{path}/model")
+    return QF.score_quantiles(described, QF.read_weights(spark.read.parquet(f"{path}/model")))

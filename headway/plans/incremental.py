@@ -12,11 +12,11 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from headway.plans.etl import FEATURE_SCHEMA
-from headway.plans.inputs import batch_files, raw_stop_events
+from headway.plans.inputs import batch_files, cleaned_stop_events, raw_stop_events
 from headway.plans.workspace import output_path
 from headway.operators.cleaning import FEATURES
 from headway.sources.stop_events import stop_events_path
-from headway.streaming import ingest
+from headway.streaming import ingest, series_updates
 from headway.streaming import stop_events as stream
 
 
@@ -61,3 +61,10 @@ def ingest_new_batch_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest.ingest_new_files(
         spark, raw_stop_events(spark, base_dir), batch_files(spark, base_dir), f"{root}/table", f"{root}/ledger"
     )
+
+
+def update_series_on_landing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Brings the stored 15-minute series up to date with newly landed files; returns what each file changed."""
+    cleaned = cleaned_stop_events(spark, base_dir, keep=("source_file",))
+    root = _state_dir(spark, "update_series_on_landing", base_dir)
+    return series_updates.update_series(spark, cleaned, batch_files(spark, base_dir), root)
