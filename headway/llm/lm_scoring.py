@@ -36,11 +36,12 @@ SYMBOL = np.array([0 if c in (9, 10, 13, 32) else 1 if c < 32 or c == 127 else c
                   np.int32)
 
 IN_WORD = np.array([c >= 128 or chr(c).isalnum() for c in range(256)])
-FRAME_BYTES = 16 << 20
+FRAME_BYTES = 8 << 20
 PIECE_BYTES = 1 << 20  # the words of a frame are found piece by piece, in little memory
 BASE = np.uint64(0x9E3779B97F4A7C15)
 UNBASE = np.uint64(pow(int(BASE), -1, 1 << 64))
 U32 = np.uint64(32)
+HASH_BITS = np.uint64(0xFFFFFFFFFFFF << 16)  # 48 bits tell grams apart; the rest would only cost space
 LEAST_RANGE_BITS = 10
 RANGE_BYTES = 32 << 20  # text whose pairs one hash range holds, about
 
@@ -177,7 +178,7 @@ class Grams:
         self.first, self.second = np.divmod(distinct, max(len(words), 1))
         contexts = np.append(words, np.uint64(0))
         others = np.concatenate([_mixed(contexts + np.uint64(1)), _mixed(contexts[self.first] * UNBASE + words[self.second])])
-        self.hashes = np.concatenate([words >> np.uint64(1), others >> np.uint64(1) | np.uint64(1 << 63)])
+        self.hashes = np.concatenate([words >> np.uint64(1), others >> np.uint64(1) | np.uint64(1 << 63)]) & HASH_BITS
         self.order = np.argsort(self.hashes, kind="stable")
 
     def counts(self, weights: np.ndarray | None = None) -> np.ndarray:
@@ -203,11 +204,12 @@ def _frames(spelling, range_bits: int):
                 place[common] = np.arange(len(n))
                 codes, words = place[codes], distinct[common]
                 grams = Grams(words, codes, sizes)
-                sent = np.zeros(len(grams.order), SENT)
-                sent["hash"], sent["n"], sent["of_target"] = grams.hashes, grams.counts(), grams.counts(np.repeat(chosen, sizes))
+                sent = np.zeros(len(grams.order), SENT)  # filled in order, column by column
+                sent["hash"], sent["n"] = grams.hashes[grams.order], grams.counts()[grams.order]
+                sent["of_target"] = grams.counts(np.repeat(chosen, sizes))[grams.order]
                 for name, costs in zip(("spelt_target", "spelt_background"), spelt):
-                    sent[name][: len(words)] = np.bincount(codes, costs, len(words))
-                sent = sent[grams.order]
+                    sent[name][: len(words)] = np.bincount(codes, costs, len(words))[grams.order[: len(words)]]
+                del word, spelt, distinct, common, place
                 of_range = (sent["hash"] >> np.uint64(64 - range_bits)).astype(np.int32)
                 sent["hash"][1:] -= sent["hash"][:-1].copy()  # steps are shorter than hashes
                 cuts = np.flatnonzero(np.diff(of_range, prepend=-1, append=-1))
