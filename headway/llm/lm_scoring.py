@@ -15,16 +15,16 @@ range, and gets the counts in all frames back in the same order.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headway.llm.shared_tables import sized, written
+from headway.llm.shared_tables import BROADCAST_ROWS, written
 from headway.llm.text_batches import slices, utf8_view
 
 SYMBOLS = 128
@@ -67,19 +67,26 @@ def losses(counts: np.ndarray) -> np.ndarray:
 
 def _with_target(docs: DataFrame, target: DataFrame, key: str, text: str) -> DataFrame:
     """``key``, ``text`` and ``chosen``, which is 1 for target documents and else NULL."""
-    keys = sized(written(target.select(F.col(key).alias("key")).distinct(), "target"))
-    return docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(keys.withColumn("chosen", F.lit(1)), "key", "left")
+    keys = written(target.select(F.col(key).alias("key")).distinct(), "target").withColumn("chosen", F.lit(1))
+    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    if keys.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(keys), "key", "left")
+    return written(rows.join(keys, "key", "left"), "documents")  # a shuffle gives rows in another order each time
 
 
 def count_trigrams(docs: DataFrame, target: DataFrame, key: str, text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Trigram counts of all documents and of those whose key is in ``target``, over whole texts.
+    """Trigram counts of all documents and of those whose key is in ``target``, over whole texts."""
+    return tuple(_count(_with_target(docs, target, key, text))[:, :TRIGRAMS])
 
-    Tasks add up their own rows first; at most ``TRIGRAMS`` sums reach the driver.
+
+def _count(rows: DataFrame) -> np.ndarray:
+    """How often each trigram occurs in all documents and in the chosen ones, and last the number of words.
+
+    Tasks add up their own rows first; at most ``TRIGRAMS`` + 1 sums reach the driver.
     """
-    rows = _with_target(docs, target, key, text)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((2, TRIGRAMS), np.int64)
+        totals = np.zeros((2, TRIGRAMS + 1), np.int64)
         for batch in batches:
             chosen = batch.column("chosen").is_valid().to_numpy(zero_copy_only=False)
             for of_target in (False, True):
@@ -88,16 +95,17 @@ def count_trigrams(docs: DataFrame, target: DataFrame, key: str, text: str) -> t
                     own = np.ones(len(codes), bool)
                     over = (begin + sizes)[:-1]  # two trigrams reach from each text into the next
                     own[over], own[over + 1] = False, False
-                    totals[int(of_target)] += np.bincount(codes[own], minlength=TRIGRAMS)
+                    totals[int(of_target), :-1] += np.bincount(codes[own], minlength=TRIGRAMS)
+                    totals[int(of_target), -1] += word_starts(*utf8_view(pc.binary_join_element_wise(START, pc.fill_null(part.column("text"), ""), ""))).sum()
         used = np.flatnonzero(totals.any(axis=0))
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(totals[:, used].sum(axis=0)), pa.array(totals[1, used])],
                                          names=["code", "everywhere", "chosen"])
 
     partial = rows.select("text", "chosen").mapInArrow(count, "code long, everywhere long, chosen long")
     sums = partial.groupBy("code").agg(F.sum("everywhere").alias("everywhere"), F.sum("chosen").alias("chosen")).toArrow()
-    tables = np.zeros((2, TRIGRAMS))
+    tables = np.zeros((2, TRIGRAMS + 1))
     tables[:, sums["code"].to_numpy()] = sums["everywhere"].to_numpy(), sums["chosen"].to_numpy()
-    return tables[0], tables[1]
+    return tables
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -105,6 +113,15 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ x >> U32
 
 
+def word_starts(body: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Whether a word begins at each byte of texts that have ``START`` before them."""
+    in_word, begins = IN_WORD[body], np.zeros(len(body), bool)
+    begins[1:] = in_word[:-1] & ~in_word[1:]
+    begins[offsets[:-1]] = False
+    begins[offsets[:-1][np.diff(offsets) > len(START)] + len(START)] = True
+    return begins
+
+
 def text_words(texts: pa.Array, spelling: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The words of all texts end to end, as hashes.
 
@@ -115,11 +132,7 @@ def text_words(texts: pa.Array, spelling: Sequence[np.ndarray]) -> tuple[np.ndar
     """
     padded = pc.binary_join_element_wise(START, pc.fill_null(texts, ""), "")
     body, offsets = utf8_view(padded)
-    in_word, begins = IN_WORD[body], np.zeros(len(body), bool)
-    begins[1:] = in_word[:-1] & ~in_word[1:]
-    begins[offsets[:-1]] = False
-    begins[offsets[:-1][np.diff(offsets) > len(START)] + len(START)] = True
-    start = np.flatnonzero(begins)
+    start = np.flatnonzero(word_starts(body, offsets))
     text = np.searchsorted(offsets, start, side="right") - 1
     end = np.minimum(np.append(start[1:], len(body)), offsets[text + 1])[: len(start)]
 
@@ -187,14 +200,20 @@ class Grams:
         return np.concatenate([np.bincount(self.codes, weights, self.n_words), np.bincount(self.first, pairs, self.n_words + 1), pairs])
 
 
-def _frames(spelling, range_bits: int):
-    """Cuts documents into frames: a row for each hash range of a frame's grams, then one with its documents."""
+def _frames(spelling, range_bits: int, documents: bool):
+    """Cuts documents into frames: a row for each hash range of a frame's grams or, with ``documents``, one for its documents.
+
+    Both kinds come from passes of their own over the same rows, which costs
+    less than storing one while the other is used. ``check`` shows whether
+    the passes saw the same frame.
+    """
 
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId() << 32
+        number = None
         for batch in batches:
             for part in slices(batch, "text", FRAME_BYTES):
-                found = [text_words(piece.column("text"), spelling.value) for piece in slices(part, "text", PIECE_BYTES)]
+                number = part.column("part")[0].as_py() << 32 if number is None else number + 1
+                found = [text_words(piece.column("text"), [] if documents else spelling.value) for piece in slices(part, "text", PIECE_BYTES)]
                 word, spelt, sizes = (np.concatenate(x, axis=-1) for x in zip(*found))
                 del found
                 chosen = part.column("chosen").is_valid().to_numpy(zero_copy_only=False)
@@ -203,35 +222,35 @@ def _frames(spelling, range_bits: int):
                 place = np.empty(len(n), np.uint32)
                 place[common] = np.arange(len(n))
                 codes, words = place[codes], distinct[common]
-                grams = Grams(words, codes, sizes)
-                sent = np.zeros(len(grams.order), SENT)  # filled in order, column by column
-                sent["hash"], sent["n"] = grams.hashes[grams.order], grams.counts()[grams.order]
-                sent["of_target"] = grams.counts(np.repeat(chosen, sizes))[grams.order]
-                for name, costs in zip(("spelt_target", "spelt_background"), spelt):
-                    sent[name][: len(words)] = np.bincount(codes, costs, len(words))[grams.order[: len(words)]]
-                del word, spelt, distinct, common, place
-                of_range = (sent["hash"] >> np.uint64(64 - range_bits)).astype(np.int32)
-                sent["hash"][1:] -= sent["hash"][:-1].copy()  # steps are shorter than hashes
-                cuts = np.flatnonzero(np.diff(of_range, prepend=-1, append=-1))
-                sent["hash"][cuts[:-1]] = grams.hashes[grams.order[cuts[:-1]]]
-                held = pa.RecordBatch.from_arrays([part.column("key"), pa.array(chosen), pa.array(sizes)], ["key", "chosen", "sizes"])
-                ranges = {"range": of_range[cuts[:-1]], "size": np.diff(cuts), "grams": [packed(sent[a:b]) for a, b in zip(cuts, cuts[1:])]}
-                docs = {"size": [len(words)], "grams": [packed(words)], "documents": [_stream(held)], "words": [packed(codes)],
-                        "n": [len(codes)], "of_target": [int(sizes[chosen].sum())]}
-                for rows in (ranges, docs):
-                    size = len(rows["size"])
-                    columns = [pa.array(rows[name], t) if name in rows else pa.nulls(size, t) for name, t in FRAME_FIELDS[1:]]
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(size, number)), *columns], schema=pa.schema(FRAME_FIELDS))
-                number += 1
+                check = zlib.crc32(codes)
+                if documents:
+                    held = pa.RecordBatch.from_arrays([part.column("key"), pa.array(chosen), pa.array(sizes)], ["key", "chosen", "sizes"])
+                    rows = {"size": [len(words)], "grams": [packed(words)], "documents": [_stream(held)], "words": [packed(codes)]}
+                else:
+                    grams = Grams(words, codes, sizes)
+                    sent = np.zeros(len(grams.order), SENT)  # filled in order, column by column
+                    sent["hash"], sent["n"] = grams.hashes[grams.order], grams.counts()[grams.order]
+                    sent["of_target"] = grams.counts(np.repeat(chosen, sizes))[grams.order]
+                    for name, costs in zip(("spelt_target", "spelt_background"), spelt):
+                        sent[name][: len(words)] = np.bincount(codes, costs, len(words))[grams.order[: len(words)]]
+                    of_range = (sent["hash"] >> np.uint64(64 - range_bits)).astype(np.int32)
+                    sent["hash"][1:] -= sent["hash"][:-1].copy()  # steps are shorter than hashes
+                    cuts = np.flatnonzero(np.diff(of_range, prepend=-1, append=-1))
+                    sent["hash"][cuts[:-1]] = grams.hashes[grams.order[cuts[:-1]]]
+                    rows = {"range": of_range[cuts[:-1]], "size": np.diff(cuts), "grams": [packed(sent[a:b]) for a, b in zip(cuts, cuts[1:])]}
+                size = len(rows["size"])
+                rows |= {"frame": np.full(size, number), "check": np.full(size, check)}
+                yield pa.RecordBatch.from_arrays([pa.array(rows[name], t) if name in rows else pa.nulls(size, t) for name, t in FRAME_FIELDS],
+                                                 schema=pa.schema(FRAME_FIELDS))
 
     return frames
 
 
 FRAME_FIELDS = [
-    ("frame", pa.int64()), ("range", pa.int32()), ("size", pa.int32()), ("grams", pa.binary()),
-    ("documents", pa.binary()), ("words", pa.binary()), ("n", pa.int64()), ("of_target", pa.int64()),
+    ("frame", pa.int64()), ("check", pa.int64()), ("range", pa.int32()), ("size", pa.int32()), ("grams", pa.binary()),
+    ("documents", pa.binary()), ("words", pa.binary()),
 ]
-FRAME = "frame long, range int, size int, grams binary, documents binary, words binary, n long, of_target long"
+FRAME = "frame long, check long, range int, size int, grams binary, documents binary, words binary"
 
 
 def _added_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -296,13 +315,17 @@ def _score(key: str, total: int, of_target: int):
     """Scores the documents of whole frames; the counts of each frame's grams come first, in order."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
+        held, checks = [], set()
         for batch in batches:
             for i, (of_range, size) in enumerate(zip(batch.column("range").to_pylist(), batch.column("size").to_pylist())):
                 data = batch.column("grams")[i].as_buffer()
+                checks.add(batch.column("check")[i].as_py())
                 if of_range is not None:
                     held.append(unpacked(data, size, COUNTS))
                     continue
+                if len(checks) > 1:
+                    raise RuntimeError("the documents changed their order between two passes: store them first")
+                checks = set()
                 keys, chosen, sizes = pa.ipc.open_stream(batch.column("documents")[i].as_buffer()).read_next_batch().columns
                 sizes = sizes.to_numpy()
                 codes = unpacked(batch.column("words")[i].as_buffer(), int(sizes.sum()), np.dtype("<u4"))
@@ -331,20 +354,21 @@ def score_documents(docs: DataFrame, target: DataFrame, key: str = "doc_id", tex
     word) and ``difference`` (target minus background; lower is closer to the
     target). Empty and NULL texts have no words and NULL losses. Without any
     target text both models know only spelling, the target model not even
-    that. Other columns are not read.
+    that. Other columns are not read. ``docs`` is read several times and has
+    to keep its order, as stored tables do; else the job stops with an error.
     """
-    everywhere, chosen = count_trigrams(docs, target, key, text)
+    rows = _with_target(docs, target, key, text)
+    counts = _count(rows)
+    (everywhere, chosen), (total, of_target) = counts[:, :-1], counts[:, -1].astype(int).tolist()
     scale = chosen.sum() / max(everywhere.sum(), 1)
     spelling = docs.sparkSession.sparkContext.broadcast(np.stack([losses(chosen), losses(everywhere * scale)]))
 
-    rows = _with_target(docs, target, key, text)
     kind = rows.schema["key"].dataType.simpleString()
     range_bits = max(LEAST_RANGE_BITS, int(everywhere.sum() / RANGE_BYTES).bit_length() + 1)
-    frames = written(rows.mapInArrow(_frames(spelling, range_bits), FRAME), "frames")
-    total, of_target = (int(x or 0) for x in frames.agg(F.sum("n"), F.sum("of_target")).first())
-    ranges = frames.where("range is not null").select("frame", "range", "size", "grams")
+    numbered = rows.withColumn("part", F.spark_partition_id())
+    ranges = numbered.mapInArrow(_frames(spelling, range_bits, False), FRAME).select("frame", "check", "range", "size", "grams")
     counted = ranges.repartition("range").sortWithinPartitions("range").mapInArrow(_added_up, ranges.schema)
-    together = counted.unionByName(frames.where("range is null").drop("n", "of_target"), allowMissingColumns=True)
+    together = counted.unionByName(numbered.mapInArrow(_frames(spelling, range_bits, True), FRAME), allowMissingColumns=True)
     ordered = together.repartition("frame").sortWithinPartitions("frame", F.asc_nulls_last("range"))
     return ordered.mapInArrow(_score(key, total, of_target), f"`{key}` {kind}, n_tokens long, target_loss double, "
                                                              "background_loss double, difference double")
