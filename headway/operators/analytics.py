@@ -372,8 +372,9 @@ def service_frequency(df: DataFrame, keys: Sequence[str] = ("route_variant", "di
     """
     keys = list(keys)
     need = keys + ["transit_stop", "calendar_date", "timetable_time"]
-    visits = df.select(*need).dropna(subset=need).distinct()
-    w = Window.partitionBy(*keys, "transit_stop", "calendar_date").orderBy("timetable_time")
+    stop_day = [*keys, "transit_stop", "calendar_date"]
+    visits = df.select(*need).dropna(subset=need).repartition(*stop_day).distinct()  # one shuffle serves the window, too
+    w = Window.partitionBy(*stop_day).orderBy("timetable_time")
     gaps = visits.withColumn(
         "headway",
         F.timestamp_diff("SECOND", F.lag("timetable_time").over(w), F.col("timetable_time")).cast("double") / 60.0,

@@ -90,19 +90,6 @@ PRESETS = {
 }
 
 
-def lowercase_columns(df: DataFrame) -> DataFrame:
-    return df.toDF(*[c.lower() for c in df.columns])
-
-
-def drop_unused(df: DataFrame, cols: Iterable[str] = UNUSED_COLUMNS) -> DataFrame:
-    return df.drop(*cols)
-
-
-def keep_observed(df: DataFrame, col: str = "actual_time") -> DataFrame:
-    """Keeps rows whose raw observed time is present (before any parsing)."""
-    return df.filter(F.col(col).isNotNull())
-
-
 # When a derived feature is NULL: it follows the column named here (None: never NULL).
 NULL_BASIS = {
     "is_weekend": None,
@@ -139,14 +126,6 @@ def complete_cases(df: DataFrame, cols: Iterable[str] | None = None) -> DataFram
     return df.dropna(how="any", subset=null_checks(cols if cols is not None else df.columns))
 
 
-def normalize_strings(df: DataFrame, exclude: Iterable[str] = ()) -> DataFrame:
-    """Trims spaces (not tabs) and lower-cases every string column in one projection."""
-    skip = set(exclude)
-    names = [f.name for f in df.schema.fields
-             if isinstance(f.dataType, T.StringType) and f.name not in skip]
-    return df.withColumns({n: F.lower(F.trim(F.col(n))) for n in names})
-
-
 def select_by_type(df: DataFrame, kind: str) -> DataFrame:
     """Picks the string or the numeric columns."""
     if kind == "string":
@@ -158,14 +137,6 @@ def select_by_type(df: DataFrame, kind: str) -> DataFrame:
     return df.select(*keep)
 
 
-def select_features(df: DataFrame, preset: str = "features") -> DataFrame:
-    return df.select(*PRESETS[preset])
-
-
-def tag_batch(df: DataFrame, label: str, col: str = "dataset") -> DataFrame:
-    return df.withColumn(col, F.lit(label))
-
-
 def attach_batch_label(df: DataFrame, batch_files: DataFrame, col: str = "dataset") -> DataFrame:
     """Labels each row with its extract file's batch; files not registered get NULL."""
     register = batch_files.select(

@@ -8,14 +8,7 @@ from pyspark.sql import functions as F
 from headway.functions.columns import STRICT_CLOCK
 from headway.operators.cleaning import service_days
 from headway.operators.lookup import broadcast_if_small
-
-
-def _stack(entries: list[tuple[str, list[Column]]], names: list[str]) -> Column:
-    args: list[Column] = [F.lit(len(entries))]
-    for label, cols in entries:
-        args.append(F.lit(label))
-        args.extend(cols)
-    return F.stack(*args).alias(*names)
+from headway.operators.stats import stack_rows
 
 
 def malformed_flags(raw: DataFrame, batch_files: DataFrame, date_format: str = "dd/MMM/yy") -> dict[str, Column]:
@@ -57,7 +50,7 @@ def validation_report(flagged: DataFrame, columns: list[str], checked: list[str]
         (c, [F.col("_rows"), F.col(f"_n{i}"), F.col(f"_m{i}") if c in checked else F.lit(0).cast("bigint")])
         for i, c in enumerate(columns)
     ]
-    return wide.select(_stack(entries, ["column_name", "rows", "nulls", "malformed"]))
+    return wide.select(stack_rows(entries, ["column_name", "rows", "nulls", "malformed"]))
 
 
 def duplicate_rows_report(raw: DataFrame, file_col: str = "source_file") -> DataFrame:
@@ -117,7 +110,7 @@ def missing_actuals_test(raw: DataFrame, attributes: list[str] = MISSINGNESS_ATT
     tasks fold to one row per level before the shuffle.
     """
     level = [(a, [F.lower(F.trim(F.col(a)))]) for a in attributes]
-    counts = raw.select("ACTUAL_TIME", _stack(level, ["attribute", "level"])).groupBy("attribute", "level").agg(
+    counts = raw.select("ACTUAL_TIME", stack_rows(level, ["attribute", "level"])).groupBy("attribute", "level").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("ACTUAL_TIME").isNull()).alias("u"))
     of = Window.partitionBy("attribute")
     share = F.sum("u").over(of) / F.sum("n").over(of)

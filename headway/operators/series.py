@@ -243,6 +243,11 @@ def tail_context(series: DataFrame, n: int = 48, minutes: int = BIN_MINUTES) ->
     return out.select("item_id", start.alias("context_start"), "context", "size")
 
 
+def first_series(series: DataFrame, n: int = 10) -> DataFrame:
+    """The first ``n`` series in the order of their ids, for a quick look."""
+    return series.orderBy("item_id").limit(n)
+
+
 def backtest_windows(series: DataFrame, horizon: int = 12, minutes: int = BIN_MINUTES) -> DataFrame:
     """History and the held-out last ``horizon`` values of each long-enough series."""
     n = F.size("target")

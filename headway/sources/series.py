@@ -52,15 +52,3 @@ def read_series_export(spark: SparkSession, path: str, fmt: str = "parquet") ->
 def read_external_forecasts(spark: SparkSession, path: str) -> DataFrame:
     """Quantile forecasts made outside: one row per series, model, origin and step."""
     return _conform(spark.read.parquet(path), FORECAST_SCHEMA)
-
-
-def write_series_parquet(series: DataFrame, path: str) -> None:
-    series.write.mode("overwrite").parquet(path)
-
-
-def write_series_csv(series: DataFrame, path: str) -> None:
-    """Series as headed CSV with the value list as JSON text (CSV cannot hold arrays)."""
-    out = series.withColumn("target", F.to_json("target"))
-    if "start_dt" not in out.columns:
-        out = out.withColumn("start_dt", F.col("start"))
-    out.write.mode("overwrite").option("header", True).csv(path)

@@ -7,6 +7,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from headway.operators.cleaning import select_by_type
+from headway.operators.series import first_series
 from headway.operators import series as TS
 from headway.operators import stats as S
 
@@ -128,3 +130,9 @@ def test_load_packed_rejects_ambiguous_and_unusable(spark):
     assert (e["length"], e["nulls"]) == (2, 1)
     assert dict((r["item_id"], r["reason"]) for r in rejected.collect()) == {
         "b": "conflicting_rows", "c": "null_start", "d": "empty_target"}
+
+
+def test_first_series_and_columns_by_type(spark):
+    df = spark.createDataFrame([(f"s{i}", float(i), None) for i in range(5)], "item_id string, x double, day date")
+    assert [r["item_id"] for r in first_series(df.repartition(3), 2).collect()] == ["s0", "s1"]
+    assert select_by_type(df, "string").columns == ["item_id"] and select_by_type(df, "numeric").columns == ["x"]
