@@ -11,6 +11,7 @@ import pytest
 import xxhash
 
 from headway.llm import corpus_jobs as jobs
+from headway.llm import quality
 
 
 @pytest.fixture(scope="module")
@@ -78,3 +79,16 @@ def test_fingerprints_of_shingles(spark, folder):
     bits = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
     assert found[7]["fingerprint"] == f"{bits:016x}" and found[240]["fingerprint"] == "0" * 16
     assert found[241]["component_id"] == 240
+
+
+def test_quality_hears_the_wording(spark):
+    """Good and bad made-up text differ in some words only: not in characters, lengths or repeats."""
+    rng = random.Random(12)
+    common, lures = (["".join(rng.sample("abcdefghij", 6)) for _ in range(n)] for n in (300, 12))
+    docs = [(i, " ".join(rng.choice(lures) if i % 3 == 0 and rng.random() < 0.3 else rng.choice(common) for _ in range(rng.randint(60, 200))))
+            for i in range(600)]
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(450)], "doc_id long, quality int")
+    scores = quality.score_quality(table, quality.train_quality(table, labels), threshold=0.5).where("doc_id >= 450").collect()
+    right = [r["predicted"] == (r["doc_id"] % 3 > 0) for r in scores]
+    assert len(right) == 150 and sum(right) >= 0.95 * len(right)
