@@ -41,9 +41,6 @@ def _automaton(shared) -> SuffixAutomaton:
     return _BUILT["automaton"]
 
 
-FOUND = "row long, key {}, n_words long, starts array<int>, ends array<int>, items array<string>"
-
-
 def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13, key: str = "doc_id", text: str = "text",
                   item: str = "item_id", item_text: str = "text", automaton_bytes: int = AUTOMATON_BYTES) -> DataFrame:
     """Where documents repeat ``window`` consecutive words of a test item, or a whole shorter item.
@@ -55,36 +52,40 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13, key:
     items, sorted as strings, each once). NULL texts have no words; items
     without words never occur, and items without an id cover words but are
     not named. Benchmarks beyond ``automaton_bytes`` of text are searched in
-    blocks of that size.
+    blocks of that size, one after the other in the same tasks.
     """
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.col(text).alias("text"))
+    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
-    found, blocks = None, 0
-    for shared in _automata(benchmark, window, item, item_text, automaton_bytes):
-        def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+    blocks = list(_automata(benchmark, window, item, item_text, automaton_bytes))
+    for number, shared in enumerate(blocks, 1):
+        def search(batches: Iterator[pa.RecordBatch], shared=shared, first=number == 1, last=number == len(blocks)) -> Iterator[pa.RecordBatch]:
             automaton = _automaton(shared)
             for batch in batches:
-                n_words, starts, ends, items = [], [], [], []
+                n_words, edges, items = [], [], []
                 for value in batch.column("text"):
                     words = words_of(value.as_py())
                     spans, names = automaton.matches(words)
                     n_words.append(len(words))
-                    starts.append([s for s, _ in spans])
-                    ends.append([e for _, e in spans])
-                    items.append(sorted(n for n in names if n is not None))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("row"), batch.column("key"), pa.array(n_words, pa.int64()), pa.array(starts, pa.list_(pa.int32())),
-                     pa.array(ends, pa.list_(pa.int32())), pa.array(items, pa.list_(pa.string()))],
-                    names=["row", "key", "n_words", "starts", "ends", "items"])
-
-        part = rows.mapInArrow(search, FOUND.format(kind))
-        found, blocks = part if found is None else found.unionByName(part), blocks + 1
+                    edges.append([x for span in spans for x in span])
+                    items.append([n for n in names if n is not None])
+                if not first:
+                    edges = [a + b for a, b in zip(batch.column("edges").to_pylist(), edges)]
+                    items = [a + b for a, b in zip(batch.column("items").to_pylist(), items)]
+                found = {"key": batch.column("key"), "n_words": pa.array(n_words, pa.int64())}
+                if last:
+                    spans = [sorted(zip(e[::2], e[1::2])) for e in edges]
+                    found["starts"] = pa.array([[s for s, _ in x] for x in spans], pa.list_(pa.int32()))
+                    found["ends"] = pa.array([[e for _, e in x] for x in spans], pa.list_(pa.int32()))
+                    items = [sorted(set(x)) for x in items]
+                else:
+                    found |= {"text": batch.column("text"), "edges": pa.array(edges, pa.list_(pa.int32()))}
+                found["items"] = pa.array(items, pa.list_(pa.string()))
+                yield pa.RecordBatch.from_pydict(found)
+
+        carried = "starts array<int>, ends array<int>" if number == len(blocks) else "text string, edges array<int>"
+        rows = rows.mapInArrow(search, f"key {kind}, n_words long, {carried}, items array<string>")
     spans = F.arrays_zip(F.col("starts").alias("start"), F.col("ends").alias("end"))
-    found = found.select("row", "key", "n_words", spans.alias("spans"), "items")
-    if blocks > 1:
-        found = found.groupBy("row", "key", "n_words").agg(
-            F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+    found = rows.select("key", "n_words", spans.alias("spans"), "items")
     # spans come in ascending order: count each word once where spans of different blocks overlap
     covered = F.aggregate("spans", F.struct(F.lit(0).alias("end"), F.lit(0).alias("n")), lambda a, s: F.struct(
         F.greatest(a["end"], s["end"]).alias("end"),

@@ -44,6 +44,9 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", c
 
 
 def drop_exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents to keep, all columns unchanged; rows with equal keys stay or go together."""
+    """The documents to keep, all columns unchanged.
+
+    Rows with equal keys stay or go together; a row without a key stays.
+    """
     dropped = exact_duplicates(docs, key, text).where("not kept").select(key).distinct()
     return docs.join(dropped, key, "left_anti")

@@ -96,10 +96,11 @@ def train_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            features, bounds = describe_passages(batch.column("text"))
-            packed = [features[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("label"), pa.array(packed, pa.binary())],
-                                             names=["key", "label", "passages"])
+            for part in slices(batch, "text"):
+                features, bounds = describe_passages(part.column("text"))
+                packed = [features[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
+                yield pa.RecordBatch.from_arrays([part.column("key"), part.column("label"), pa.array(packed, pa.binary())],
+                                                 names=["key", "label", "passages"])
 
     kind = rows.schema["key"].dataType.simpleString()
     described = rows.mapInArrow(describe, f"key {kind}, label double, passages binary")
@@ -138,6 +139,9 @@ def score_quality(docs: DataFrame, model: AttentionModel | None, threshold: floa
 
 def drop_low_quality(docs: DataFrame, model: AttentionModel | None, threshold: float = 0.3, key: str = "doc_id",
                      text: str = "text") -> DataFrame:
-    """The documents predicted to be good, all columns unchanged; rows with equal keys go if one of them is bad."""
+    """The documents predicted to be good, all columns unchanged.
+
+    Rows with equal keys go if one of them is bad; a row without a key stays.
+    """
     bad = score_quality(docs, model, threshold, key, text).where("predicted = 0").select(key).distinct()
     return docs.join(bad, key, "left_anti")

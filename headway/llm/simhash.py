@@ -114,10 +114,13 @@ def print_links(prints: DataFrame, max_bits: int = 2, shard_prints: int = SHARD_
         finer = F.create_map(*[x for m in fixed for x in (
             F.lit(_signed(m)).cast("long"), F.array(*[F.lit(_signed(r)).cast("long") for r in _ranges(m, parts)]))])
         keyed = source.select("print", F.explode(finer[F.col("mask")]).alias("mask"))
+        finest = [r for m in fixed for r in _ranges(m, parts)]
+        fixed = list(dict.fromkeys(finest))
+        if len(fixed) < len(finest):  # different masks can have a finer one in common
+            keyed = keyed.distinct()
         keyed = keyed.withColumn("value", F.col("print").bitwiseAND(F.col("mask")))
         sizes = keyed.groupBy("mask", "value").agg(F.count("*").alias("n")).where("n > 1")
         rows = written(keyed.join(sizes, ["mask", "value"]), "shards")
-        fixed = [r for m in fixed for r in _ranges(m, parts)]
         last = min(bin(m).count("1") for m in fixed) >= 40  # then a shard has 2^24 members at most
         small = rows if last else rows.where(F.col("n") <= shard_prints)
         found = (small.select("mask", "value", "print").repartition("mask", "value")

@@ -183,13 +183,13 @@ def test_bk_trees_find_all_near_pairs():
     assert linked(np.zeros(len(prints), np.int64), np.array(prints, np.uint64), 2).tolist() == groups_of(len(prints), sorted(near))
 
 
-@pytest.mark.parametrize("shard_prints", [1 << 15, 4])
-def test_links_survive_sharding(spark, shard_prints):
+@pytest.mark.parametrize(("max_bits", "shard_prints"), [(2, 1 << 15), (2, 4), (3, 1)])
+def test_links_survive_sharding(spark, max_bits, shard_prints):
     prints = close_prints(random.Random(4), 200)
     signed = [p - (1 << 64) if p >> 63 else p for p in prints]
-    links = simhash.print_links(spark.createDataFrame([(p,) for p in signed], "print long"), 2, shard_prints)
+    links = simhash.print_links(spark.createDataFrame([(p,) for p in signed], "print long"), max_bits, shard_prints)
     at = {p: i for i, p in enumerate(signed)}
-    near = [(a, b) for a in range(len(prints)) for b in range(a + 1, len(prints)) if (prints[a] ^ prints[b]).bit_count() <= 2]
+    near = [(a, b) for a in range(len(prints)) for b in range(a + 1, len(prints)) if (prints[a] ^ prints[b]).bit_count() <= max_bits]
     got = groups_of(len(prints), [(at[r["a"]], at[r["b"]]) for r in links.collect()])
     assert got == groups_of(len(prints), near)
 
