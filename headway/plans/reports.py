@@ -8,12 +8,14 @@ projection) and returns the report as a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from headway.operators import analytics as A
 from headway.operators import service
 from headway.operators import stats as S
 from headway.operators.bootstrap import rank_confidence
 from headway.operators.daily_summaries import summarize_days, trailing_summary
+from headway.operators.effects import additive_effects
 from headway.plans.inputs import cleaned_stop_events
 from headway.plans.workspace import output_path
 
@@ -244,6 +246,17 @@ def retime_routes(spark: SparkSession, base_dir: str) -> DataFrame:
     return service.retime(cleaned_stop_events(spark, base_dir), test_batch="eoy")
 
 
+def delay_effects(spark: SparkSession, base_dir: str, shrinkage: float = 10.0) -> DataFrame:
+    """Minutes of delay that each stop, route variant, hour, weekday, depot and vehicle type adds by itself.
+
+    A stop that only slow routes serve has a high mean delay but a small effect.
+    """
+    factors = {c: c for c in ("transit_stop", "route_variant", "depot", "bus_configuration")}
+    factors |= {"hour": "hour(timetable_time)", "weekday": "date_format(calendar_date, 'EEEE')"}
+    found = additive_effects(cleaned_stop_events(spark, base_dir), factors, "lateness_minutes", shrinkage)
+    return found.select("factor", "level", F.col("n").alias("records"), F.col("mean").alias("mean_delay"), F.col("effect").alias("added_delay"))
+
+
 def route_ranking_confidence(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
     """Bootstrap intervals of each route's mean delay, and how often it ranks among the worst 20."""
     return rank_confidence(cleaned_stop_events(spark, base_dir, keep=("trip_code",)), top=20, seed=seed)
