@@ -173,7 +173,7 @@ def derive_features(
     weekend flag mark Friday and Saturday. ``compat=False`` takes gaps beyond
     twelve hours across midnight and starts the week on Monday.
 
-    Written as three SQL projections, so building the plan costs a handful
+    Written as a few SQL projections, so building the plan costs a handful
     of calls into the JVM however many features there are.
     """
     date = C.parse_service_date_sql("calendar_date", date_format)
@@ -184,6 +184,9 @@ def derive_features(
         f"{C.clock_minutes_sql('timetable_time')} AS _tm",
         f"{C.clock_minutes_sql('actual_time')} AS _am",
     )
+    # Filters are not moved below a generator, so one on a feature reads the
+    # parsed values instead of parsing the texts over and over in its condition.
+    df = df.selectExpr(*rest, "inline(array(struct(calendar_date, _tm, _am)))")
     # Both clock times sit on the service day, so the delay is the difference
     # of their minutes of the day; with rollover a gap beyond 12 hours is
     # taken across midnight.

@@ -44,3 +44,14 @@ def test_regression_designs_are_not_cached(spark, landed):
     assert train.count() + test.count() == 1200
     assert spark.sparkContext._jsc.getPersistentRDDs().size() == before
     assert "row_id" not in train.columns
+
+
+@pytest.mark.parametrize("report", [
+    lambda df: effects.level_pairs(df, {"stop": "transit_stop"}, "lateness_minutes"),
+    lambda df: analytics.latest_n(df, 96),
+    lambda df: stats.complete_rows(df).select("lateness_minutes"),
+    lambda df: service.excess_waiting_time(df),
+], ids=["effects", "latest records", "complete rows", "waiting time"])
+def test_filters_on_delays_do_not_parse_texts_again(spark, landed, report):
+    plan = report(inputs.cleaned_stop_events(spark, landed))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 3  # the date and both clock times
