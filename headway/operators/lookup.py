@@ -9,6 +9,8 @@ check reads plan statistics only and runs no job.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +39,18 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES,
     return F.broadcast(df) if small else df
 
 
+def bring_together(df: DataFrame, keys: Sequence[str], part_bytes: int = 2 * 1024 * 1024) -> DataFrame:
+    """Deals rows with equal ``keys`` to the same task, in parts that stay small however large the table is.
+
+    A part stands for ``part_bytes`` of the stored table, which may take a
+    hundred times as much memory. A later grouping by the keys and any other
+    columns needs no further shuffle, and rows that are stored next to each
+    other stay so, which keeps the shuffled data small.
+    """
+    size = estimated_bytes(df)
+    return df.repartition(*keys) if size is None else df.repartition(size // part_bytes + 1, *keys)
+
+
 def lookup_join(
     big: DataFrame,
     small: DataFrame,

@@ -55,3 +55,11 @@ def test_regression_designs_are_not_cached(spark, landed):
 def test_filters_on_delays_do_not_parse_texts_again(spark, landed, report):
     plan = report(inputs.cleaned_stop_events(spark, landed))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("RLIKE") == 3  # the date and both clock times
+
+
+def test_parts_stay_small_as_tables_grow(spark, landed):
+    raw = inputs.raw_stop_events(spark, landed)
+    parts = bring_together(raw, ["TRIP_CODE"], part_bytes=1000)
+    assert parts.rdd.getNumPartitions() > 8
+    places = parts.select("TRIP_CODE", F.spark_partition_id().alias("part")).distinct()
+    assert places.count() == 20  # each trip in one part
