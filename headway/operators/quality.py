@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from headway.functions.columns import STRICT_CLOCK
 from headway.operators.cleaning import service_days
-from headway.operators.lookup import broadcast_if_small
+from headway.operators.lookup import bring_together, broadcast_if_small
 from headway.operators.stats import stack_rows
+from headway.sources.stop_events import TRIP_COLUMNS
 
 
 def malformed_flags(raw: DataFrame, batch_files: DataFrame, date_format: str = "dd/MMM/yy") -> dict[str, Column]:
@@ -56,11 +57,10 @@ def validation_report(flagged: DataFrame, columns: list[str], checked: list[str]
 def duplicate_rows_report(raw: DataFrame, file_col: str = "source_file") -> DataFrame:
     """Rows, distinct rows, extra copies and repeated rows per extract file.
 
-    Copies are collapsed by a grouping on every column; partial aggregation
-    folds the copies of a row inside each task before the shuffle, so even a
-    row repeated across a third of the table costs one record per task.
+    Copies are collapsed by a grouping on every column, trip by trip, so that
+    a task holds the rows of a few trips only.
     """
-    copies = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    copies = bring_together(raw, TRIP_COLUMNS).groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
     return copies.groupBy(file_col).agg(
         F.sum("_copies").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),

@@ -63,3 +63,13 @@ def test_parts_stay_small_as_tables_grow(spark, landed):
     assert parts.rdd.getNumPartitions() > 8
     places = parts.select("TRIP_CODE", F.spark_partition_id().alias("part")).distinct()
     assert places.count() == 20  # each trip in one part
+
+
+def test_copies_are_found_within_trips(spark, landed):
+    raw = inputs.raw_stop_events(spark, landed)
+    assert [tuple(r) for r in duplicate_rows_report(raw).collect()] == [("week.csv", 1200, 600, 600, 600)]
+    records = consolidate_records(raw, inputs.batch_files(spark, landed))
+    assert records.count() == 600
+    for found in (duplicate_rows_report(raw), records):
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        assert "RepartitionByExpression [CALENDAR_DATE" in plan
