@@ -73,3 +73,11 @@ def test_copies_are_found_within_trips(spark, landed):
     for found in (duplicate_rows_report(raw), records):
         plan = found._jdf.queryExecution().optimizedPlan().toString()
         assert "RepartitionByExpression [CALENDAR_DATE" in plan
+
+
+def test_long_csv_tables_are_split_into_files(spark, tmp_path):
+    path = str(tmp_path / "numbers")
+    spark.range(600_000).coalesce(1).write.options(**CSV_WRITE).csv(path)
+    written = spark.read.options(**CSV_READ).schema("id long").csv(path)
+    assert len(written.inputFiles()) == 2
+    assert written.agg(F.count("id"), F.sum("id")).first() == (600_000, 600_000 * 599_999 // 2)
