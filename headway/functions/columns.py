@@ -286,18 +286,21 @@ def _poly(coefs, x: Column) -> Column:
 
 
 def normal_quantile(p) -> Column:
-    """Standard normal quantile of p in (0, 1) as a column expression (AS 241)."""
-    p = _col(p).cast("double")
-    q = p - F.lit(0.5)
-    r_central = F.lit(0.180625) - q * q
-    central = q * _poly(_AS241_A, r_central) / _poly(_AS241_B, r_central)
-    r_tail = F.sqrt(-F.log(F.least(p, F.lit(1.0) - p)))
-    inter = _poly(_AS241_C, r_tail - F.lit(1.6)) / _poly(_AS241_D, r_tail - F.lit(1.6))
-    far = _poly(_AS241_E, r_tail - F.lit(5.0)) / _poly(_AS241_F, r_tail - F.lit(5.0))
-    tail = F.when(r_tail <= 5.0, inter).otherwise(far)
-    signed_tail = F.when(q < 0, -tail).otherwise(tail)
-    return (
-        F.when(p.isNull() | (p <= 0) | (p >= 1), F.lit(None).cast("double"))
-        .when(F.abs(q) <= 0.425, central)
-        .otherwise(signed_tail)
-    )
+    """Standard normal quantile of p in (0, 1) as a column expression (AS 241).
+
+    The polynomials name their argument many times. As the variable of a
+    lambda it is computed once a row, and the generated code stays small.
+    """
+
+    def from_argument(q: Column, r: Column) -> Column:
+        inter = _poly(_AS241_C, r - F.lit(1.6)) / _poly(_AS241_D, r - F.lit(1.6))
+        far = _poly(_AS241_E, r - F.lit(5.0)) / _poly(_AS241_F, r - F.lit(5.0))
+        tail = F.when(r <= 5.0, inter).otherwise(far)
+        return F.when(F.abs(q) <= 0.425, q * _poly(_AS241_A, r) / _poly(_AS241_B, r)).when(q < 0, -tail).otherwise(tail)
+
+    def quantile(p: Column) -> Column:
+        q = p - F.lit(0.5)
+        r = F.when(F.abs(q) <= 0.425, F.lit(0.180625) - q * q).otherwise(F.sqrt(-F.log(F.least(p, F.lit(1.0) - p))))
+        return F.when((p > 0) & (p < 1), F.transform(F.array(r), lambda r: from_argument(q, r))[0])
+
+    return F.transform(F.array(_col(p).cast("double")), quantile)[0]
