@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from headway.functions.columns import normal_quantile
 from headway.operators import regression as R
 from headway.operators import sampling
+from headway.operators.cleaning import LABEL, ONE_HOT_COLUMNS, ORDINAL_COLUMN, SCALED_COLUMNS
 
 ONE = ["cat"]
 
@@ -140,3 +144,37 @@ def test_split_and_folds_are_disjoint_and_complete(spark):
     n = counts["train"]
     assert sorted(fc) == [0, 1, 2, 3, 4] and sum(fc.values()) == n
     assert all(abs(c - n / 5) <= 4 * (0.16 * n) ** 0.5 for c in fc.values())
+
+
+@pytest.mark.parametrize("alpha", [0.0, 1.0])
+def test_fit_from_sums_equals_fit_on_encoded_rows(spark, alpha):
+    n = 600
+    rng = np.random.default_rng(5)
+    # the first suburb and one route variant occur once, and direction follows from the route variant
+    variants = ["rare", *rng.choice(["a", "b", "c"], n - 1).tolist()]
+    data = [(None if v == "a" else v[0], ["long", "short"][i % 2], v, "first" if i == 7 else ["x", "y", None][i % 3], int(i % 9 + 1),
+             *map(float, rng.normal(size=9)), float(rng.normal() + i % 5)) for i, v in enumerate(variants)]
+    names = [*ONE_HOT_COLUMNS, ORDINAL_COLUMN, *SCALED_COLUMNS, LABEL]
+    kinds = ["string"] * 4 + ["int"] + ["double"] * 10
+    rows = spark.createDataFrame(data, ", ".join(map(" ".join, zip(names, kinds))))
+    enc, model = R.fit_rows(rows, alpha)
+    want = R.fit_encoders(rows)
+    assert (enc.one_hot, enc.ordinal) == (want.one_hot, want.ordinal)
+    assert np.allclose([enc.scaler[c] for c in SCALED_COLUMNS], [want.scaler[c] for c in SCALED_COLUMNS])
+    unseen = rows.limit(1).withColumns({"suburb": F.lit("new"), ORDINAL_COLUMN: F.lit(99)})
+    encoded = R.encode(rows.unionByName(unseen), want).collect()
+    x, y = np.array([r["features"].toArray() for r in encoded]), np.array([r[LABEL] for r in encoded])
+    xs, ys = x[:-1] - x[:-1].mean(axis=0), y[:-1] - y[:-1].mean()
+    w = np.linalg.solve(xs.T @ xs / n + np.eye(x.shape[1]), xs.T @ ys / n) if alpha else np.linalg.lstsq(xs, ys, rcond=1e-10)[0]
+    expected = (x - x[:-1].mean(axis=0)) @ w + y[:-1].mean()
+    got = [r["prediction"] for r in R.predict(rows.unionByName(unseen), enc, model).collect()]
+    assert np.allclose(got[:-1], expected[:-1], atol=1e-8)
+    if alpha:  # least squares has one answer for the rows that it was fitted to only
+        assert got[-1] == pytest.approx(expected[-1], abs=1e-8)
+        assert np.allclose(model.coefficients.toArray(), w, atol=1e-9)
+
+
+def test_normal_quantile_takes_one_logarithm(spark):
+    points = spark.range(3).select(normal_quantile(F.col("id") / 7.0 + 0.1).alias("z"))
+    plan = points._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"\b(?:ln|log)\(", plan, re.IGNORECASE)) == 1
