@@ -391,8 +391,8 @@ def service_frequency(df: DataFrame, keys: Sequence[str] = ("route_variant", "di
     )
 
 
-def latest_n(df: DataFrame, n: int = 96) -> DataFrame:
-    """The n latest records across all routes, numbered from the oldest.
+def latest_rows(df: DataFrame, n: int = 96) -> DataFrame:
+    """The n latest records across all routes, latest first.
 
     Each task keeps only its own n latest rows (TakeOrderedAndProject), so
     only n rows per task ever reach the final merge.
@@ -401,13 +401,22 @@ def latest_n(df: DataFrame, n: int = 96) -> DataFrame:
         "timetable_time", "route_variant", "suburb", DELAY
     )
     desc = [F.desc("timetable_time"), F.desc(DELAY), F.desc_nulls_last("route_variant"), F.desc_nulls_last("suburb")]
+    return rows.orderBy(*desc).limit(n)
+
+
+def number_from_oldest(latest: DataFrame) -> DataFrame:
+    """Adds each record's ``position``, counted from the oldest; for few records, as one task sorts them."""
     asc = [F.asc("timetable_time"), F.asc(DELAY), F.asc_nulls_first("route_variant"), F.asc_nulls_first("suburb")]
-    latest = rows.orderBy(*desc).limit(n)
     return latest.withColumn("position", F.row_number().over(Window.orderBy(*asc)).cast("int")).select(
         "position", "timetable_time", "route_variant", "suburb", DELAY
     )
 
 
+def latest_n(df: DataFrame, n: int = 96) -> DataFrame:
+    """The n latest records across all routes, numbered from the oldest."""
+    return number_from_oldest(latest_rows(df, n))
+
+
 def delay_by_depot(df: DataFrame) -> DataFrame:
     """Mean delay and lateness shares per batch and depot."""
     d = F.col(DELAY)

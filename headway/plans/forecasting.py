@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from headway.functions.columns import tail_values
@@ -84,14 +84,18 @@ def forecast_pooled_recent(spark: SparkSession, base_dir: str, context: int = 96
     """Standardises all delays, forecasts the next 12 values of the 96 latest records pooled, in minutes.
 
     The 96 latest records are found with a per-task top-k; their standardised
-    delays, oldest first, form one context array (bounded at 96 values).
+    delays, oldest first, form one context array (bounded at 96 values). Mean
+    and spread of all delays are observed in the same pass over the records.
     """
-    cleaned = cleaned_stop_events(spark, base_dir)
-    mean, sd = ST.zscore_params(cleaned, "lateness_minutes")
+    delays = Observation("delays")
+    cleaned = cleaned_stop_events(spark, base_dir).observe(delays, *ST.zscore_aggregates("lateness_minutes"))
+    found = A.latest_rows(cleaned, context).withColumn("timetable_time", F.unix_micros("timetable_time"))
+    latest = spark.createDataFrame(found.collect(), found.schema).withColumn("timetable_time", F.timestamp_micros("timetable_time"))
+    mean, sd = delays.get["m"], delays.get["s"]
     if mean is None:
         return spark.createDataFrame([], "step int, q10 double, q50 double, q90 double, mean double, context_end timestamp")
     scale = sd if sd else 1.0
-    latest = A.latest_n(cleaned, context).withColumn("z", (F.col("lateness_minutes") - F.lit(mean)) / F.lit(scale))
+    latest = A.number_from_oldest(latest).withColumn("z", (F.col("lateness_minutes") - F.lit(mean)) / F.lit(scale))
     ctx = latest.agg(
         F.transform(F.sort_array(F.collect_list(F.struct("position", "z"))), lambda s: s["z"]).alias("context"),
         F.max("timetable_time").alias("context_end"),

@@ -12,7 +12,7 @@ from headway.operators import analytics, effects, service, stats
 from headway.operators.cleaning import consolidate_records
 from headway.operators.lookup import bring_together
 from headway.operators.quality import duplicate_rows_report
-from headway.plans import inputs, regression
+from headway.plans import forecasting, inputs, regression
 from headway.sources.csv_format import CSV_READ, CSV_WRITE
 from headway.sources.stop_events import BATCH_FILES_SCHEMA, LANDED_SCHEMA
 
@@ -57,6 +57,26 @@ def test_filters_on_delays_do_not_parse_texts_again(spark, landed, report):
     assert plan.count("RLIKE") == 3  # the date and both clock times
 
 
+@pytest.mark.parametrize("plan, job", [
+    (forecasting, "forecast_pooled_recent"),
+], ids=lambda x: x if isinstance(x, str) else "")
+def test_records_are_cleaned_once(spark, landed, monkeypatch, plan, job):
+    cleaned = spark.sparkContext.accumulator(0)
+
+    def note(batches):
+        for batch in batches:
+            cleaned.add(batch.num_rows)
+            yield batch
+
+    def noted(*args, **kwargs):
+        rows = inputs.cleaned_stop_events(*args, **kwargs).fillna("x").fillna(1)
+        return rows.mapInArrow(note, rows.schema)
+
+    monkeypatch.setattr(plan, "cleaned_stop_events", noted)
+    assert getattr(plan, job)(spark, landed).count() > 0
+    assert cleaned.value == 1200
+
+
 def test_parts_stay_small_as_tables_grow(spark, landed):
     raw = inputs.raw_stop_events(spark, landed)
     parts = bring_together(raw, ["TRIP_CODE"], part_bytes=1000)
