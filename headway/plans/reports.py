@@ -196,7 +196,7 @@ def screen_predictors(spark: SparkSession, base_dir: str) -> DataFrame:
 def delay_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     """Histogram of capped delay in 40 equal-width bins over complete rows."""
     df = S.complete_rows(cleaned_stop_events(spark, base_dir))
-    return S.histogram(df, "lateness_minutes", 40)
+    return S.histogram(df, "lateness_minutes", 40, few_values=True)
 
 
 def delay_kernel_density(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from headway.operators import analytics, effects, service, stats
 from headway.operators.cleaning import consolidate_records
 from headway.operators.lookup import bring_together
 from headway.operators.quality import duplicate_rows_report
-from headway.plans import forecasting, inputs, regression
+from headway.plans import forecasting, inputs, regression, reports
 from headway.sources.csv_format import CSV_READ, CSV_WRITE
 from headway.sources.stop_events import BATCH_FILES_SCHEMA, LANDED_SCHEMA
 
@@ -58,7 +58,7 @@ def test_filters_on_delays_do_not_parse_texts_again(spark, landed, report):
 
 
 @pytest.mark.parametrize("plan, job", [
-    (forecasting, "forecast_pooled_recent"),
+    (reports, "delay_histogram"), (forecasting, "forecast_pooled_recent"),
 ], ids=lambda x: x if isinstance(x, str) else "")
 def test_records_are_cleaned_once(spark, landed, monkeypatch, plan, job):
     cleaned = spark.sparkContext.accumulator(0)
