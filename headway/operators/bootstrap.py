@@ -33,26 +33,28 @@ def poisson_draws(unit: np.ndarray, replicates: int) -> np.ndarray:
 
 
 def _totals(batches: Iterator[pa.RecordBatch], replicates: int) -> Iterator[pa.RecordBatch]:
-    """Adds up the redrawn trips of each group; a task's rows come sorted by group."""
+    """Adds up the trips of each group, first as they are and then as redrawn; a task's rows come sorted by group."""
     held: list[tuple] = []
 
     def rows() -> pa.RecordBatch:
-        names, sums, counts = zip(*held)
-        return pa.RecordBatch.from_arrays([pa.array(names, pa.string()), *(pa.array([a.tobytes() for a in c], pa.binary()) for c in (sums, counts))],
-                                          names=["group", "sums", "counts"])
+        names, trips, sums, counts = zip(*held)
+        return pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(trips, pa.int64()),
+                                           *(pa.array([a.tobytes() for a in c], pa.binary()) for c in (sums, counts))],
+                                          names=["group", "trips", "sums", "counts"])
 
     for batch in batches:
         for start in range(0, len(batch), CHUNK):
             part = batch.slice(start, CHUNK)
             group = part.column("group").to_pylist()
-            draws = poisson_draws(part.column("trip").to_numpy(), replicates).astype(np.float64)
+            draws = np.ones((len(part), 1 + replicates))
+            draws[:, 1:] = poisson_draws(part.column("trip").to_numpy(), replicates)
             first = [i for i, name in enumerate(group) if i == 0 or name != group[i - 1]]
             sums, counts = (np.add.reduceat(draws * part.column(c).to_numpy()[:, None], first) for c in ("delay", "n"))
-            for i, s, n in zip(first, sums, counts):
+            for i, trips, s, n in zip(first, np.diff([*first, len(part)]).tolist(), sums, counts):
                 if held and held[-1][0] == group[i]:
-                    held[-1] = (group[i], held[-1][1] + s, held[-1][2] + n)
+                    held[-1] = (group[i], held[-1][1] + trips, held[-1][2] + s, held[-1][3] + n)
                 else:
-                    held.append((group[i], s, n))
+                    held.append((group[i], trips, s, n))
             if len(held) > CHUNK:
                 last = held.pop()
                 yield rows()
@@ -74,25 +76,26 @@ def bootstrap_means(df: DataFrame, by: str = "route", delay: str = "lateness_min
     trips = known.groupBy(by, *trip).agg(F.sum(delay).alias("delay"), F.count("*").cast("double").alias("n"))
     named = trips.select(F.col(by).alias("group"), F.xxhash64(F.lit(seed), *trip).alias("trip"), "delay", "n")
     spread = named.repartition("group", F.pmod("trip", F.lit(PARTS))).sortWithinPartitions("group")
-    drawn = spread.mapInArrow(lambda batches: _totals(batches, replicates), "group string, sums binary, counts binary")
+    schema = "group string, trips long, sums binary, counts binary"
+    drawn = spread.mapInArrow(lambda batches: _totals(batches, replicates), schema)
 
     def add(rows: pa.Table) -> pa.Table:  # at most PARTS rows
         sums, counts = (np.sum([np.frombuffer(x.as_buffer()) for x in rows[c]], axis=0) for c in ("sums", "counts"))
-        return pa.table({"group": rows["group"][:1], "sums": pa.array([sums.tobytes()], pa.binary()), "counts": pa.array([counts.tobytes()], pa.binary())})
-
-    total = drawn.groupBy("group").applyInArrow(add, "group string, sums binary, counts binary")
-    plain = named.groupBy("group").agg(F.count("*").alias("trips"), F.sum("n").cast("long").alias("rows"), (F.sum("delay") / F.sum("n")).alias("mean_delay"))
+        return pa.table({"group": rows["group"][:1], "trips": pa.array([sum(rows["trips"].to_pylist())], pa.int64()),
+                         "sums": pa.array([sums.tobytes()], pa.binary()), "counts": pa.array([counts.tobytes()], pa.binary())})
 
     def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            means = []
-            for mean, s, n in zip(batch.column("mean_delay").to_pylist(), batch.column("sums"), batch.column("counts")):
+            rows, mean_delay, means = [], [], []
+            for s, n in zip(batch.column("sums"), batch.column("counts")):
                 sums, counts = np.frombuffer(s.as_buffer()), np.frombuffer(n.as_buffer())
-                means.append(np.where(counts > 0, sums / np.maximum(counts, 1), mean).tobytes())
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("group", "trips", "rows", "mean_delay")), pa.array(means, pa.binary())],
-                                             names=["group", "trips", "rows", "mean_delay", "means"])
+                rows.append(int(counts[0]))
+                mean_delay.append(float(sums[0] / counts[0]))
+                means.append(np.where(counts > 0, sums / np.maximum(counts, 1), mean_delay[-1])[1:].tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column("group"), batch.column("trips"), pa.array(rows, pa.int64()), pa.array(mean_delay, pa.float64()),
+                                              pa.array(means, pa.binary())], names=["group", "trips", "rows", "mean_delay", "means"])
 
-    found = plain.join(total, "group").mapInArrow(divide, "group string, trips long, rows long, mean_delay double, means binary")
+    found = drawn.groupBy("group").applyInArrow(add, schema).mapInArrow(divide, "group string, trips long, rows long, mean_delay double, means binary")
     return found.withColumnRenamed("group", by)
 
 

@@ -58,7 +58,7 @@ def test_filters_on_delays_do_not_parse_texts_again(spark, landed, report):
 
 
 @pytest.mark.parametrize("plan, job", [
-    (reports, "delay_histogram"), (forecasting, "forecast_pooled_recent"),
+    (reports, "delay_histogram"), (reports, "route_ranking_confidence"), (forecasting, "forecast_pooled_recent"),
 ], ids=lambda x: x if isinstance(x, str) else "")
 def test_records_are_cleaned_once(spark, landed, monkeypatch, plan, job):
     cleaned = spark.sparkContext.accumulator(0)
