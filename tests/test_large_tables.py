@@ -12,7 +12,7 @@ from headway.operators import analytics, effects, service, stats
 from headway.operators.cleaning import consolidate_records
 from headway.operators.lookup import bring_together
 from headway.operators.quality import duplicate_rows_report
-from headway.plans import forecasting, inputs, regression, reports
+from headway.plans import etl, forecasting, inputs, regression, reports
 from headway.sources.csv_format import CSV_READ, CSV_WRITE
 from headway.sources.stop_events import BATCH_FILES_SCHEMA, LANDED_SCHEMA
 
@@ -77,6 +77,17 @@ def test_records_are_cleaned_once(spark, landed, monkeypatch, plan, job):
     assert cleaned.value == 1200
 
 
+def test_records_are_numbered_and_compared_in_one_narrow_shuffle(spark, landed):
+    split = etl.train_test_split(spark, landed)
+    assert split.count() == 1200
+    for found in (split,):
+        plan = found._jdf.queryExecution().optimizedPlan()
+        shuffles = [line for line in plan.toString().splitlines() if "RepartitionByExpression" in line]
+        assert len(shuffles) == 1
+        below = plan.toString().split("RepartitionByExpression", 1)[1].splitlines()[1]
+        assert "Project" in below and "xxhash64" in below
+
+
 def test_parts_stay_small_as_tables_grow(spark, landed):
     raw = inputs.raw_stop_events(spark, landed)
     parts = bring_together(raw, ["TRIP_CODE"], part_bytes=1000)
