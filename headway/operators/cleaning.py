@@ -254,10 +254,15 @@ def consolidate_records(raw: DataFrame, batch_files: DataFrame) -> DataFrame:
     Rows equal in all source columns are one record, whichever files hold
     them. ``dataset`` is NULL for records without a date or outside every
     registered week. Rows are compared trip by trip, so that a task holds the
-    rows of a few trips only.
+    rows of a few trips only. Columns that the feature table does not hold are
+    compared by a 128-bit hash of their values, which keeps the shuffle small.
     """
     observed = raw.drop("source_file").filter("ACTUAL_TIME IS NOT NULL")
-    records = bring_together(observed, TRIP_COLUMNS).distinct()
+    unused = [c for c in observed.columns if c.lower() in UNUSED_COLUMNS and c not in TRIP_COLUMNS]
+    values = [x for c in unused for x in (F.col(c), F.isnull(c))]  # the hash passes over NULLs
+    hashes = [F.xxhash64(F.lit(part), *values).alias(f"_hash{part}") for part in (1, 2)]
+    narrow = observed.select(*[c for c in observed.columns if c not in unused], *hashes)
+    records = bring_together(narrow, TRIP_COLUMNS).distinct().drop("_hash1", "_hash2")
     return attach_service_week(_clean(records), batch_files).select(*FEATURES)
 
 

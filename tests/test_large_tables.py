@@ -80,7 +80,7 @@ def test_records_are_cleaned_once(spark, landed, monkeypatch, plan, job):
 def test_records_are_numbered_and_compared_in_one_narrow_shuffle(spark, landed):
     split = etl.train_test_split(spark, landed)
     assert split.count() == 1200
-    for found in (split,):
+    for found in (split, consolidate_records(inputs.raw_stop_events(spark, landed), inputs.batch_files(spark, landed))):
         plan = found._jdf.queryExecution().optimizedPlan()
         shuffles = [line for line in plan.toString().splitlines() if "RepartitionByExpression" in line]
         assert len(shuffles) == 1
@@ -88,6 +88,12 @@ def test_records_are_numbered_and_compared_in_one_narrow_shuffle(spark, landed):
         assert "Project" in below and "xxhash64" in below
 
 
+def test_hashed_columns_tell_records_apart(spark):
+    made = {"CALENDAR_DATE": "'06/Mar/23'", "ACTUAL_TIME": "'07:05'", "VEHICLETRIP": "IF(id = 0, 'a', NULL)", "TRIP_POINT": "IF(id = 1, 'a', NULL)"}
+    raw = spark.range(3).selectExpr(*[f"CAST({made.get(f.name, 'NULL')} AS {f.dataType.simpleString()}) AS {f.name}" for f in LANDED_SCHEMA])
+    assert consolidate_records(raw.unionAll(raw), spark.createDataFrame([], BATCH_FILES_SCHEMA)).count() == 3
+
+
 def test_parts_stay_small_as_tables_grow(spark, landed):
     raw = inputs.raw_stop_events(spark, landed)
     parts = bring_together(raw, ["TRIP_CODE"], part_bytes=1000)
