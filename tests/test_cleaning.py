@@ -141,6 +141,13 @@ def test_normal_quantile_matches_standard_library(spark):
         assert z == pytest.approx(NormalDist().inv_cdf(p), abs=1e-12)
 
 
+def test_draws_below_a_share_need_no_number(spark):
+    df, shares = spark.range(2000).select("id", C.uniform_draw("s", 42, "id").alias("u")), (0.0, 1e-12, 0.3, 1 - 1e-12, 1.0)
+    shares += tuple(r["u"] for r in df.take(20))
+    differ = [F.when(C.draw_below(share, "s", 42, "id") != (F.col("u") < share), 1).otherwise(0) for share in shares]
+    assert df.agg(F.sum(sum(differ, F.lit(0)))).first()[0] == 0
+
+
 def test_uniform_draw_depends_only_on_the_row(spark):
     df = spark.range(2000).withColumn("k", F.col("id").cast("string"))
     a = df.select("id", C.uniform_draw("s", 42, "k").alias("u"))

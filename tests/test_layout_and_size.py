@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from headway.operators import forecast, forecast_eval, regression
 from headway.operators.series import parse_series_text
 from headway.plans import etl, forecasting, incremental, series
-from headway.sources.stop_events import number_rows
+from headway.sources.stop_events import draw_rows, number_rows
 
 
 @pytest.fixture(scope="module")
@@ -54,6 +54,17 @@ def test_copies_get_ids_of_their_own(spark):
     assert ids.count() == 26 == ids.select("row_id").distinct().count()
 
 
+def test_rows_are_drawn_by_the_ids_of_their_copies(spark, tmp_path):
+    made = spark.createDataFrame([("a", None)] * 25 + [("b", i % 50) for i in range(100)], "x string, y int")
+    made.repartition(3).write.parquet(f"{tmp_path}/rows")
+    rows = spark.read.parquet(f"{tmp_path}/rows")
+    sizes = [F.when(F.crc32("row_id") % n == 0, n) for n in (2, 3)]
+    draws = F.filter(F.array(*sizes), F.isnotnull)
+    expected = number_rows(rows).select("x", "y", F.explode(draws).alias("n"))
+    for few in (True, False):
+        assert_same(draw_rows(rows, draws, "n", few), expected)
+
+
 def test_streams_read_folder_tables_and_resume(spark, layouts):
     folder = layouts[1]
     batch = etl.prepare_stop_events(spark, folder)
